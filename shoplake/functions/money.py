@@ -20,6 +20,9 @@ QUANTITY_TYPE = "decimal(12,3)"
 PRICE_TYPE = "decimal(14,4)"
 DISCOUNT_TYPE = "decimal(9,4)"
 COUNT_TYPE = "decimal(20,0)"
+# Cents (and sums of cents) carry 11 decimal places; quotients are whole numbers.
+EXACT_TYPE = "decimal(38,11)"
+QUOTIENT_TYPE = "decimal(27,0)"
 
 
 
@@ -48,11 +51,15 @@ def div_half_up(num: Column, den: Column) -> Column:
     checked with exact multiplication and moved by one when it is off.
     Null when either side is null or the denominator is zero.
     """
-    a = F.abs(num)
-    b = F.abs(den)
-    q0 = F.round(F.try_divide(a, b), 0)
-    q = (F.when(a < b * (q0 - _half()), q0 - 1)
-         .when(a >= b * (q0 + _half()), q0 + 1)
+    # Comparing decimals of different scales makes Spark round the finer one,
+    # so both sides of each comparison are cast to one exact type first.
+    a = F.abs(num).cast(EXACT_TYPE)
+    b = F.abs(den).cast(EXACT_TYPE)
+    q0 = F.round(F.try_divide(a, b), 0).cast(QUOTIENT_TYPE)
+    low = (b * (q0 - _half())).cast(EXACT_TYPE)
+    high = (b * (q0 + _half())).cast(EXACT_TYPE)
+    q = (F.when(a < low, q0 - 1)
+         .when(a >= high, q0 + 1)
          .otherwise(q0))
     negative = (num < 0) != (den < 0)
     return F.when(b != 0, F.when(negative, -q).otherwise(q))

@@ -1,0 +1,20 @@
+-- strict_load_counts: continues the WITH clause of plans/warehouse.sql.
+,
+blocking AS (
+  SELECT (SELECT count(*) - count(DISTINCT customer_id) FROM clean_customers)
+       + (SELECT count(*) FROM clean_customers WHERE customer_name IS NULL)
+       + (SELECT count(*) FROM clean_customers WHERE customer_type IS NOT NULL AND customer_type NOT IN ('REGULAR', 'PREMIUM', 'VIP'))
+       + (SELECT count(*) - count(DISTINCT product_id) FROM clean_products)
+       + (SELECT count(*) FROM clean_products WHERE product_name IS NULL)
+       + (SELECT count(*) - count(DISTINCT order_id) FROM clean_orders)
+       + (SELECT count(*) FROM clean_orders WHERE status IS NOT NULL AND status NOT IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED', 'RETURNED'))
+       + (SELECT count(*) - count(DISTINCT item_id) FROM clean_order_items)
+       + (SELECT count(*) FILTER (WHERE order_id IS NULL) + count(*) FILTER (WHERE product_id IS NULL) FROM clean_order_items) AS n
+),
+counts AS (
+  SELECT 'customers' AS "table", (SELECT count(*) FROM clean_customers) AS row_count
+  UNION ALL SELECT 'products', (SELECT count(*) FROM clean_products)
+  UNION ALL SELECT 'orders', (SELECT count(*) FROM clean_orders)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM clean_order_items)
+)
+SELECT "table", row_count FROM counts WHERE (SELECT n FROM blocking) = 0
