@@ -287,3 +287,59 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_profile(_wh(spark, data_dir))
+
+
+# ----------------------------------------------------- defects and SQL
+
+def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage the warehouse tables with known defects and report what validation finds."""
+    from shoplake.operators.defects import inject_defects as _inject
+    return validation.validate_raw_tables(_inject(_wh(spark, data_dir), DEFAULT_AS_OF), DEFAULT_AS_OF)
+
+
+# Default statement of the ad hoc SQL job: orders and revenue per order status.
+STATUS_SUMMARY_SQL = """
+SELECT o.status, count(DISTINCT o.order_id) AS orders,
+       round(sum(i.quantity * i.unit_price * (1 - i.discount_percent / 100)), 2) AS gross_revenue
+FROM orders o LEFT JOIN order_items i ON i.order_id = o.order_id AND i.quantity > 0
+GROUP BY o.status
+"""
+
+
+def ad_hoc_sql(spark: SparkSession, data_dir: str, statements: str | list[str] = STATUS_SUMMARY_SQL) -> DataFrame:
+    """Run SQL statements against the warehouse tables registered under their names."""
+    from shoplake.plans.adhoc import run_sql
+    return run_sql(spark, _wh(spark, data_dir), statements)
+
+
+# ------------------------------------------------------------ streaming
+
+def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    return f"{output_root(spark, data_dir)}/streams/{job}"
+
+
+def _feeds(data_dir: str, names) -> dict[str, str]:
+    from shoplake.streaming.feeds import feed_glob
+    return {n: feed_glob(data_dir, n) for n in names}
+
+
+def stream_clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read lines, orders and products of ``data_dir`` as streams; return the published cleaned lines."""
+    from shoplake.streaming import jobs as streaming
+    return streaming.stream_clean_order_items(
+        spark, _feeds(data_dir, ("order_items_raw", "orders_raw", "products_raw")),
+        _stream_root(spark, data_dir, "clean_order_items"))
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplake.streaming import jobs as streaming
+    return streaming.stream_monthly_revenue(
+        spark, _feeds(data_dir, ("orders_raw", "order_items_raw", "products_raw")),
+        _stream_root(spark, data_dir, "monthly_revenue"))
+
+
+def stream_validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplake.streaming import jobs as streaming
+    return streaming.stream_validate_raw_tables(
+        spark, _feeds(data_dir, ("customers_raw", "products_raw", "orders_raw", "order_items_raw")),
+        _stream_root(spark, data_dir, "validation"))

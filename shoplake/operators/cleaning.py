@@ -168,14 +168,25 @@ def product_ids(raw_products: DataFrame) -> DataFrame:
     return raw_products.select("product_id").distinct()
 
 
+def clean_newest_lines(newest: DataFrame, known_orders: DataFrame, known_products: DataFrame) -> DataFrame:
+    """Cleaning steps 2-6 on the newest record of each line.
+
+    ``known_orders`` and ``known_products`` hold the ``order_id`` and
+    ``product_id`` values that exist; they are semi-joined, so a line is kept
+    or dropped without duplicating it.
+    """
+    parsed = parse_line_numbers(newest)
+    usable = parsed.filter(F.col("_quantity").isNotNull() & F.col("_discount").isNotNull())
+    known = (usable.join(known_orders.select("order_id"), "order_id", "left_semi")
+             .join(known_products.select("product_id"), "product_id", "left_semi"))
+    return _shape_items(known)
+
+
 def clean_order_items(raw_items: DataFrame, raw_orders: DataFrame,
                       raw_products: DataFrame) -> DataFrame:
     """One row per surviving line: newest record, parsed numbers, known order and product."""
-    parsed = parse_line_numbers(latest_order_items(raw_items))
-    usable = parsed.filter(F.col("_quantity").isNotNull() & F.col("_discount").isNotNull())
-    known = (usable.join(order_ids(raw_orders), "order_id", "left_semi")
-             .join(product_ids(raw_products), "product_id", "left_semi"))
-    return _shape_items(known)
+    return clean_newest_lines(latest_order_items(raw_items), order_ids(raw_orders),
+                              product_ids(raw_products))
 
 
 def line_fates(raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_FOLDERS = (_HERE.parent / "operators", _HERE)
+_FOLDERS = (_HERE.parent / "operators", _HERE, _HERE.parent / "sources")
 
 # Job name -> reference statement file, where the two names differ.
 _FILE_FOR = {
@@ -26,6 +26,7 @@ _FILE_FOR = {
     "stream_validate_raw_tables": "validate_raw_tables",
     "incremental_orders_merge": "clean_orders",
     "incremental_warehouse_refresh": "warehouse_load_counts",
+    "ingest_raw_files": "raw_row_counts",
 }
 
 
