@@ -1,8 +1,9 @@
 """Date parsing and calendar keys.
 
-Dates are parsed by pattern into zone-less timestamps with
-``try_make_timestamp_ntz``, so the result never depends on the session time
-zone, and an impossible date (31-02-2024) is null rather than an error.
+Each format is recognised by one pattern check and then converted with a
+cast to ``timestamp_ntz`` (or ``try_make_timestamp_ntz`` for day-first text).
+Zone-less conversions never depend on the session time zone, and an
+impossible date (31-02-2024) becomes null rather than an error.
 """
 
 from __future__ import annotations
@@ -19,34 +20,31 @@ _DAY_FIRST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).cast("int")
-
-
 def _matches(s: Column, pattern: str) -> Column:
     return F.coalesce(s.rlike(pattern), F.lit(False))
 
 
 def parse_iso_timestamp(s: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as timestamp_ntz; null when absent or impossible."""
-    p = _ISO_TIMESTAMP
-    return F.when(_matches(s, p), F.try_make_timestamp_ntz(
-        _part(s, p, 1), _part(s, p, 2), _part(s, p, 3),
-        _part(s, p, 4), _part(s, p, 5), _part(s, p, 6)))
+    """``yyyy-MM-dd HH:mm:ss`` text as timestamp_ntz; null when absent or impossible.
+
+    The pattern is checked first, then the text is cast; a cast to a
+    zone-less timestamp involves no time zone and rejects impossible dates.
+    """
+    return F.when(_matches(s, _ISO_TIMESTAMP), s.try_cast("timestamp_ntz"))
 
 
 def parse_day_first(s: Column) -> Column:
     """``d-M-yyyy`` text (day first) as midnight timestamp_ntz."""
-    p = _DAY_FIRST
-    return F.when(_matches(s, p), F.try_make_timestamp_ntz(
-        _part(s, p, 3), _part(s, p, 2), _part(s, p, 1), F.lit(0), F.lit(0), F.lit(0)))
+    day = F.substring_index(s, "-", 1).cast("int")
+    month = F.substring_index(F.substring_index(s, "-", 2), "-", -1).cast("int")
+    year = F.substring_index(s, "-", -1).cast("int")
+    return F.when(_matches(s, _DAY_FIRST), F.try_make_timestamp_ntz(
+        year, month, day, F.lit(0), F.lit(0), F.lit(0)))
 
 
 def parse_iso_date(s: Column) -> Column:
     """``yyyy-MM-dd`` text as midnight timestamp_ntz."""
-    p = _ISO_DATE
-    return F.when(_matches(s, p), F.try_make_timestamp_ntz(
-        _part(s, p, 1), _part(s, p, 2), _part(s, p, 3), F.lit(0), F.lit(0), F.lit(0)))
+    return F.when(_matches(s, _ISO_DATE), s.try_cast("date").cast("timestamp_ntz"))
 
 
 def repair_order_date(c: Column) -> Column:

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from shoplake.schema import EMAIL_PATTERN, NULL_TOKENS
 
-# (?U) makes \s match every Unicode whitespace character (tabs, no-break spaces, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _INTEGER_ID = r"^[+-]?[0-9]+(\.0)?$"
 
@@ -22,13 +26,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode whitespace (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def has_edge_space(c: Column | str) -> Column:
     """True when the text starts or ends with whitespace."""
-    return _col(c).rlike(r"(?U)^\s|\s$")
+    return _col(c) != strip(c)
 
 
 def is_null_text(c: Column | str) -> Column:

@@ -41,12 +41,18 @@ DISCOUNT_CAP = 100.0
 
 @dataclass(frozen=True)
 class CleanTables:
-    """The four cleaned tables."""
+    """The four cleaned tables.
+
+    ``unique_keys`` names the tables known to hold one row per key (cleaning
+    keeps only the newest record of each order and line), so loads need not
+    search them for repeated keys.
+    """
 
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
     order_items: DataFrame
+    unique_keys: tuple[str, ...] = ()
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -238,6 +244,7 @@ def clean_tables(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF) ->
         products=clean_products(raw.products),
         orders=clean_orders(raw.orders, as_of),
         order_items=clean_order_items(raw.order_items, raw.orders, raw.products),
+        unique_keys=("orders", "order_items"),
     )
 
 

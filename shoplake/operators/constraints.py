@@ -116,16 +116,21 @@ def primary_key_conflicts(clean: CleanTables) -> DataFrame:
     return out
 
 
-def classify_rows(df: DataFrame, table: str) -> DataFrame:
+def classify_rows(df: DataFrame, table: str, key_is_unique: bool = False) -> DataFrame:
     """Adds ``reason``: null for a row that loads, else why the warehouse rejects it.
 
     A key that is null or on more than one row rejects every row carrying it;
     then missing required values; then values outside the allowed lists.
+    ``key_is_unique`` skips the repeated-key search for a table whose
+    producer already guarantees one row per key.
     """
     key = TABLE_KEYS[table]
-    repeated = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
-                .filter(F.col("_n") > 1).select(key, F.lit(True).alias("_repeated")))
-    marked = df.join(repeated, key, "left")
+    if key_is_unique:
+        marked = df.withColumn("_repeated", F.lit(None).cast("boolean"))
+    else:
+        repeated = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+                    .filter(F.col("_n") > 1).select(key, F.lit(True).alias("_repeated")))
+        marked = df.join(repeated, key, "left")
     reason = (F.when(F.col(key).isNull(), F.lit(NULL_KEY))
               .when(F.col("_repeated").isNotNull(), F.lit(DUPLICATE_KEY)))
     nn = _not_null_violation(table)

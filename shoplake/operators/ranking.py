@@ -32,11 +32,13 @@ def _partitions(df: DataFrame) -> int:
 
 def positions(df: DataFrame, order_by: list[Column], partition_by: list[str] | None = None,
               weight: Column | None = None, name: str = "position",
-              num_partitions: int | None = None) -> DataFrame:
+              num_partitions: int | None = None, size_name: str | None = None) -> DataFrame:
     """Adds ``name``: 1-based running count (or running ``weight`` sum) in ``order_by`` order.
 
     ``order_by`` must be a total order within each group (append a unique key
     to break ties). With ``partition_by``, numbering restarts in each group.
+    ``size_name`` also adds each group's total weight. The input is
+    evaluated once, into the checkpoint; everything returned reads from it.
     """
     groups = list(partition_by or [])
     n = num_partitions or _partitions(df)
@@ -63,8 +65,20 @@ def positions(df: DataFrame, order_by: list[Column], partition_by: list[str] | N
     for i, g in enumerate(groups):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{i}"))
     joined = local.join(F.broadcast(offsets), cond, "left")
-    return joined.select(*df.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
-                         .cast("bigint").alias(name))
+    out = joined.select(*df.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
+                        .cast("bigint").alias(name))
+    if size_name is None:
+        return out
+    if not groups:
+        total = per_part.agg(F.sum("_cnt").cast("bigint").alias(size_name))
+        return out.crossJoin(F.broadcast(total))
+    sizes = (per_part.groupBy(*groups).agg(F.sum("_cnt").cast("bigint").alias(size_name))
+             .select(*[F.col(g).alias(f"_s_{i}") for i, g in enumerate(groups)], size_name))
+    cond = None
+    for i, g in enumerate(groups):
+        c = F.col(g).eqNullSafe(F.col(f"_s_{i}"))
+        cond = c if cond is None else cond & c
+    return out.join(sizes, cond, "left").select(*out.columns, size_name)
 
 
 def ntile_bucket(position: Column, n: Column, buckets: int) -> Column:
@@ -80,23 +94,11 @@ def ntile_bucket(position: Column, n: Column, buckets: int) -> Column:
             .otherwise(m + F.floor((position - 1 - big) / F.greatest(q, F.lit(1))) + 1)).cast("bigint")
 
 
-def group_sizes(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """Rows per group (one row in total when there are no groups)."""
-    groups = list(partition_by or [])
-    return (df.groupBy(*groups) if groups else df.groupBy()).agg(F.count("*").alias("_n"))
-
-
 def ntile(df: DataFrame, order_by: list[Column], buckets: int, name: str,
           partition_by: list[str] | None = None) -> DataFrame:
     """Adds ``name``: the equal-count bucket (1..buckets) of each row in ``order_by`` order."""
-    groups = list(partition_by or [])
-    pos = positions(df, order_by, groups, name="_pos")
-    sizes = group_sizes(df, groups)
-    if groups:
-        joined = pos.join(sizes, groups)
-    else:
-        joined = pos.crossJoin(F.broadcast(sizes))
-    return joined.withColumn(name, ntile_bucket(F.col("_pos"), F.col("_n"), buckets)).drop("_pos", "_n")
+    pos = positions(df, order_by, partition_by, name="_pos", size_name="_n")
+    return pos.withColumn(name, ntile_bucket(F.col("_pos"), F.col("_n"), buckets)).drop("_pos", "_n")
 
 
 def rank_by_value(df: DataFrame, value: str, name: str, descending: bool = True,
@@ -105,20 +107,21 @@ def rank_by_value(df: DataFrame, value: str, name: str, descending: bool = True,
 
     ``dense=False`` gives ``rank`` (1 + rows with a better value, gaps
     follow ties); ``dense=True`` gives ``dense_rank`` (1 + distinct better
-    values).
+    values). Ranks are positions over the distinct values (weighted by
+    their row counts for ``rank``), joined back to the rows by value.
     """
     groups = list(partition_by or [])
+    rows = reliable_checkpoint(df)
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    counts = df.groupBy(*groups, value).agg(F.count("*").alias("_rows"))
+    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("_rows"))
     weight = F.lit(1).cast("bigint") if dense else F.col("_rows")
     ranked = positions(counts, [order], groups, weight=weight, name="_upto")
     rank = F.col("_upto") if dense else F.col("_upto") - F.col("_rows") + 1
-    ranked = ranked.select(*groups, value, rank.alias("_rank"))
     keys = groups + [value]
-    ranked = ranked.select(*[F.col(k).alias(f"_r_{i}") for i, k in enumerate(keys)], "_rank")
+    ranked = ranked.select(*[F.col(k).alias(f"_r_{i}") for i, k in enumerate(keys)], rank.alias("_rank"))
     cond = None
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"_r_{i}"))
         cond = c if cond is None else cond & c
-    return (df.join(ranked, cond, "left")
+    return (rows.join(ranked, cond, "left")
             .select(*df.columns, F.col("_rank").cast("bigint").alias(name)))

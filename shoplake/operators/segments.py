@@ -101,22 +101,25 @@ def rfm_label(r: Column, f: Column, m: Column) -> Column:
 
 
 def _rfm_scored_exact(wh: Warehouse) -> DataFrame:
+    """RFM metrics with scores; the metrics travel with the stacked rows, so they are computed once."""
     metrics = _rfm_exact(wh)
     value_type = "decimal(38,11)"
-    stacked = metrics.select("customer_id", F.explode(F.array(
+    stacked = metrics.select("customer_id", "recency_days", "frequency", "cents", F.explode(F.array(
         F.struct(F.lit("r").alias("metric"), F.col("recency_days").cast(value_type).alias("value")),
         F.struct(F.lit("f").alias("metric"), F.col("frequency").cast(value_type).alias("value")),
         F.struct(F.lit("m").alias("metric"), F.col("cents").cast(value_type).alias("value")),
-    )).alias("s")).select("customer_id", "s.metric", "s.value")
+    )).alias("s")).select("customer_id", "recency_days", "frequency", "cents", "s.metric", "s.value")
     order = [F.col("value").asc_nulls_first(), F.col("customer_id").asc()]
     buckets = ntile(stacked, order, 5, "bucket", partition_by=["metric"])
     scores = (buckets.groupBy("customer_id")
-              .agg(F.max(F.when(F.col("metric") == "r", F.col("bucket"))).alias("r_bucket"),
+              .agg(F.first("recency_days").alias("recency_days"),
+                   F.first("frequency").alias("frequency"),
+                   F.first("cents").alias("cents"),
+                   F.max(F.when(F.col("metric") == "r", F.col("bucket"))).alias("r_bucket"),
                    F.max(F.when(F.col("metric") == "f", F.col("bucket"))).alias("f_score"),
                    F.max(F.when(F.col("metric") == "m", F.col("bucket"))).alias("m_score")))
-    r = (F.lit(6) - F.col("r_bucket")).cast("bigint")
-    return (metrics.join(scores, "customer_id")
-            .withColumn("r_score", r)
+    return (scores
+            .withColumn("r_score", (F.lit(6) - F.col("r_bucket")).cast("bigint"))
             .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("bigint"))
             .withColumn("rfm_segment", rfm_label(F.col("r_score"), F.col("f_score"), F.col("m_score"))))
 

@@ -81,7 +81,8 @@ def incremental_warehouse_refresh(raw: RawTables, store: TableStore,
     items = clean_newest_lines(lines_newest, orders_newest.select("order_id"),
                                raw.products.select("product_id").distinct())
     clean = CleanTables(customers=clean_customers(raw.customers), products=clean_products(raw.products),
-                        orders=shape_orders(orders_newest, as_of), order_items=items)
+                        orders=shape_orders(orders_newest, as_of), order_items=items,
+                        unique_keys=("orders", "order_items"))
     wh, rejected = split_for_load(clean)
     tables = dict(wh.as_dict())
     tables.update({"rejected_rows": rejected, "orders_newest": orders_newest, "lines_newest": lines_newest})

@@ -31,7 +31,7 @@ def split_for_load(clean: CleanTables) -> tuple[Warehouse, DataFrame]:
     loaded = {}
     rejected = None
     for table, df in clean.as_dict().items():
-        classified = classify_rows(df, table)
+        classified = classify_rows(df, table, table in clean.unique_keys)
         cols = [f.name for f in CLEAN_SCHEMAS[table].fields]
         loaded[table] = classified.filter(F.col("reason").isNull()).select(cols)
         rej = (classified.filter(F.col("reason").isNotNull())
@@ -40,7 +40,7 @@ def split_for_load(clean: CleanTables) -> tuple[Warehouse, DataFrame]:
                        "reason",
                        F.to_json(F.struct(*cols)).alias("record")))
         rejected = rej if rejected is None else rejected.unionByName(rej)
-    return Warehouse(**loaded), rejected
+    return Warehouse(**loaded, unique_keys=clean.unique_keys), rejected
 
 
 def lenient_warehouse(clean: CleanTables) -> Warehouse:
@@ -57,7 +57,7 @@ def load_counts(clean: CleanTables) -> DataFrame:
     """Per table, rows loaded and rows rejected by the lenient load."""
     out = None
     for table, df in clean.as_dict().items():
-        part = (classify_rows(df, table)
+        part = (classify_rows(df, table, table in clean.unique_keys)
                 .agg(F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
                      F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
                 .select(F.lit(table).alias("table"),

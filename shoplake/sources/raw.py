@@ -41,11 +41,24 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster has cores.
+
+    A landing file written as one large row group is read by one task, which
+    would then parse and pre-aggregate alone. A large data set spans many
+    files and row groups and is returned untouched, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw landing table, stored as ``<data_dir>/<name>.parquet``."""
+    """One raw landing table, stored as ``<data_dir>/<name>.parquet``, read with its declared schema."""
     schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return _conform(df, schema)
+    df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(_conform(df, schema))
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
