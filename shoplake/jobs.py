@@ -109,8 +109,10 @@ def warehouse_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse (lenient), then materialise the eight reports from the published tables."""
     st = refresh.stores(spark, output_root(spark, data_dir))
-    return refresh.export_reports(_wh(spark, data_dir), st["reports"])
+    refresh.load_warehouse_lenient(_clean(spark, data_dir), st["warehouse"])
+    return refresh.export_reports(refresh.read_warehouse(st["warehouse"]), st["reports"])
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,16 +65,25 @@ class CleanTables:
 
 # ---------------------------------------------------------------- customers
 
+def drop_exact_duplicates(df: DataFrame) -> DataFrame:
+    """Remove copies of a full row (nulls compare equal), before any value is changed."""
+    return df.dropDuplicates()
+
+
+def flag_emails(customers: DataFrame) -> DataFrame:
+    """Adds ``email_valid``; the stored email is unchanged."""
+    return customers.withColumn("email_valid", email_is_valid("email"))
+
+
 def clean_customers(raw_customers: DataFrame) -> DataFrame:
     """One row per distinct raw row, with ``email_valid`` and a parsed registration date.
 
     Rows sharing a ``customer_id`` but differing elsewhere all stay; names,
     emails and types are kept exactly as received.
     """
-    return (raw_customers.dropDuplicates()
+    return (raw_customers.transform(drop_exact_duplicates).transform(flag_emails)
             .select(
-                "customer_id", "customer_name", "email",
-                email_is_valid("email").alias("email_valid"),
+                "customer_id", "customer_name", "email", "email_valid",
                 parse_iso_timestamp(strip("registration_date")).alias("registration_date"),
                 "customer_type"))
 
@@ -86,11 +95,15 @@ def normalize_product_name(name: Column | str) -> Column:
     return title_case(strip(name))
 
 
+def normalize_product_names(products: DataFrame) -> DataFrame:
+    """Names stripped and title-cased; null names stay null."""
+    return products.withColumn("product_name", normalize_product_name("product_name"))
+
+
 def clean_products(raw_products: DataFrame) -> DataFrame:
     """One row per distinct raw row (chosen before names change), names normalised."""
-    return (raw_products.dropDuplicates()
-            .select("product_id", normalize_product_name("product_name").alias("product_name"),
-                    "category", "subcategory", "cost_price"))
+    return (raw_products.transform(drop_exact_duplicates).transform(normalize_product_names)
+            .select("product_id", "product_name", "category", "subcategory", "cost_price"))
 
 
 def _products_with_change_flag(raw_products: DataFrame) -> DataFrame:
@@ -109,24 +122,36 @@ def latest_orders(raw_orders: DataFrame) -> DataFrame:
             .select("order_id", "r.*"))
 
 
+def flag_missing_customer(orders: DataFrame) -> DataFrame:
+    """Customer id text parsed to a number (blank, null tokens and junk give null), and flagged."""
+    return (orders.withColumn("customer_id", parse_integer_id("customer_id"))
+            .withColumn("customer_id_missing", F.col("customer_id").isNull()))
+
+
+def repair_order_dates(orders: DataFrame) -> DataFrame:
+    """Order date text read by the first fitting format; ``_date_fixed`` marks fallback formats."""
+    repaired = repair_order_date(F.col("order_date"))
+    return (orders.withColumn("_date", repaired)
+            .withColumn("order_date", F.col("_date.ts"))
+            .withColumn("_date_fixed", F.col("_date.fixed"))
+            .drop("_date"))
+
+
+def flag_future_orders(orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+    """Adds ``is_future_dated``: the order date is strictly after ``as_of`` (false for no date)."""
+    return orders.withColumn("is_future_dated",
+                             F.coalesce(F.col("order_date") > ts_literal(as_of), F.lit(False)))
+
+
 def shape_orders(latest: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
                  keep_fix_flag: bool = False) -> DataFrame:
     """Parse customer ids and dates of newest order records into the cleaned layout."""
-    repaired = repair_order_date(F.col("order_date"))
-    out = (latest
-           .withColumn("_date", repaired)
-           .withColumn("_customer", parse_integer_id("customer_id")))
-    cols = [
-        "order_id",
-        F.col("_customer").alias("customer_id"),
-        F.col("_customer").isNull().alias("customer_id_missing"),
-        F.col("_date.ts").alias("order_date"),
-        F.coalesce(F.col("_date.ts") > ts_literal(as_of), F.lit(False)).alias("is_future_dated"),
-        "status",
-        "region_code",
-    ]
+    out = (latest.transform(flag_missing_customer).transform(repair_order_dates)
+           .transform(lambda df: flag_future_orders(df, as_of)))
+    cols = ["order_id", "customer_id", "customer_id_missing", "order_date", "is_future_dated",
+            "status", "region_code"]
     if keep_fix_flag:
-        cols.append(F.col("_date.fixed").alias("_date_fixed"))
+        cols.append("_date_fixed")
     return out.select(cols)
 
 
@@ -174,18 +199,45 @@ def product_ids(raw_products: DataFrame) -> DataFrame:
     return raw_products.select("product_id").distinct()
 
 
+def coerce_numerics(items: DataFrame) -> DataFrame:
+    """Quantity and discount read as numbers (every ``%`` removed first); null when unreadable."""
+    return (items.withColumn("quantity", parse_number("quantity"))
+            .withColumn("discount_percent", parse_percent("discount_percent")))
+
+
+def drop_unparseable(items: DataFrame) -> DataFrame:
+    """Drop lines whose quantity or discount is null after :func:`coerce_numerics`."""
+    return items.filter(F.col("quantity").isNotNull() & F.col("discount_percent").isNotNull())
+
+
+def drop_orphan_items(items: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """Keep lines whose ``order_id`` exists (a semi-join: lines are never duplicated)."""
+    return items.join(known_orders.select("order_id"), "order_id", "left_semi")
+
+
+def drop_unknown_products(items: DataFrame, known_products: DataFrame) -> DataFrame:
+    """Keep lines whose ``product_id`` exists."""
+    return items.join(known_products.select("product_id"), "product_id", "left_semi")
+
+
+def cap_discount(items: DataFrame, cap: float = DISCOUNT_CAP) -> DataFrame:
+    """Discounts above ``cap`` become ``cap``; negative discounts and quantities stay."""
+    d = F.col("discount_percent")
+    return items.withColumn("discount_percent", F.when(d > cap, F.lit(float(cap))).otherwise(d))
+
+
 def clean_newest_lines(newest: DataFrame, known_orders: DataFrame, known_products: DataFrame) -> DataFrame:
     """Cleaning steps 2-6 on the newest record of each line.
 
     ``known_orders`` and ``known_products`` hold the ``order_id`` and
-    ``product_id`` values that exist; they are semi-joined, so a line is kept
-    or dropped without duplicating it.
+    ``product_id`` values that exist.
     """
-    parsed = parse_line_numbers(newest)
-    usable = parsed.filter(F.col("_quantity").isNotNull() & F.col("_discount").isNotNull())
-    known = (usable.join(known_orders.select("order_id"), "order_id", "left_semi")
-             .join(known_products.select("product_id"), "product_id", "left_semi"))
-    return _shape_items(known)
+    return (newest.transform(coerce_numerics)
+            .transform(drop_unparseable)
+            .transform(lambda df: drop_orphan_items(df, known_orders))
+            .transform(lambda df: drop_unknown_products(df, known_products))
+            .transform(cap_discount)
+            .select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount_percent"))
 
 
 def clean_order_items(raw_items: DataFrame, raw_orders: DataFrame,
@@ -200,8 +252,11 @@ def line_fates(raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataFr
 
     Raw rows get a row number at the scan so that, among identical copies of
     the newest record, exactly one is kept and the rest are ``superseded``.
-    The kept row is found with aggregates and joins only, so a key with a
-    huge number of copies is still spread over many tasks.
+    The number comes from the scan's split and position, which a recomputed
+    task reproduces; ``raw_items`` must therefore be a file scan (as
+    :func:`shoplake.sources.raw.read_raw_table` returns), not the output of a
+    shuffle. The kept row is found with aggregates and joins only, so a key
+    with a huge number of copies is still spread over many tasks.
     """
     rows = raw_items.withColumn("_row", F.monotonically_increasing_id())
     keep = (rows.groupBy("item_id")

@@ -9,11 +9,12 @@ many orders a customer places.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import cents_to_amount, ratio_percent
-from shoplake.operators.sales import exact_order_totals, known_orders, with_anchor
+from shoplake.operators.sales import exact_order_totals, known_orders, top_rows, with_anchor
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schema import CHURN_DAYS
 
@@ -33,10 +34,11 @@ def customer_days(orders: DataFrame) -> DataFrame:
                  F.max("order_day").alias("last_order_date")))
 
 
-def cohort_assignment(wh: Warehouse) -> DataFrame:
+def cohort_assignment(wh: Warehouse, limit: int | None = None) -> DataFrame:
     """``customer_id, cohort_month``: month of the first known order (null when no dated order)."""
-    return customer_days(wh.orders).select(
+    out = customer_days(wh.orders).select(
         "customer_id", F.date_format("first_order_date", "yyyy-MM").alias("cohort_month"))
+    return top_rows(out, [F.col("cohort_month").asc_nulls_first(), F.col("customer_id")], limit)
 
 
 def cohort_sizes(wh: Warehouse) -> DataFrame:
@@ -56,52 +58,61 @@ def _activity(wh: Warehouse) -> DataFrame:
                     (F.col("month_number") - F.col("first_month")).cast("bigint").alias("month_index")))
 
 
-def cohort_activity(wh: Warehouse, max_index: int = 5) -> DataFrame:
+def cohort_activity(wh: Warehouse, max_index: int = 5, limit: int | None = None) -> DataFrame:
     """Distinct customers of each cohort ordering at month index 0..max_index (no zero rows)."""
-    return (_activity(wh).filter(F.col("month_index").between(0, max_index))
-            .groupBy("cohort_month", "month_index")
-            .agg(F.count("*").cast("bigint").alias("active_customers")))
+    out = (_activity(wh).filter(F.col("month_index").between(0, max_index))
+           .groupBy("cohort_month", "month_index")
+           .agg(F.count("*").cast("bigint").alias("active_customers")))
+    return top_rows(out, [F.col("cohort_month"), F.col("month_index")], limit)
 
 
-def cohort_retention(wh: Warehouse, max_index: int = 3) -> DataFrame:
+def cohort_retention(wh: Warehouse, max_index: int = 3, limit: int | None = None) -> DataFrame:
     """Retention of each cohort over month indexes 0..max_index, as a percentage of its size."""
     sizes = cohort_sizes(wh).filter(F.col("cohort_month").isNotNull())
-    return (cohort_activity(wh, max_index).join(sizes, "cohort_month")
-            .select("cohort_month", "month_index", "active_customers", "cohort_size",
-                    ratio_percent(F.col("active_customers"), F.col("cohort_size"))
-                    .alias("retention_rate_percent")))
+    out = (cohort_activity(wh, max_index).join(sizes, "cohort_month")
+           .select("cohort_month", "month_index", "active_customers", "cohort_size",
+                   ratio_percent(F.col("active_customers"), F.col("cohort_size"))
+                   .alias("retention_rate_percent")))
+    return top_rows(out, [F.col("cohort_month"), F.col("month_index")], limit)
 
 
-def repeat_customers(wh: Warehouse) -> DataFrame:
+def repeat_customers(wh: Warehouse, limit: int | None = None) -> DataFrame:
     """Customers with two or more known orders, with their order count."""
-    return (known_orders(wh.orders).groupBy("customer_id")
-            .agg(F.count("*").cast("bigint").alias("order_count"))
-            .filter(F.col("order_count") > 1))
+    out = (known_orders(wh.orders).groupBy("customer_id")
+           .agg(F.count("*").cast("bigint").alias("order_count"))
+           .filter(F.col("order_count") > 1))
+    return top_rows(out, [F.col("order_count").desc(), F.col("customer_id")], limit)
 
 
-def _days_since_last(wh: Warehouse) -> DataFrame:
-    return (with_anchor(customer_days(wh.orders), wh.orders)
+def _days_since_last(wh: Warehouse, anchor: dt.date | None = None) -> DataFrame:
+    return (with_anchor(customer_days(wh.orders), wh.orders, anchor)
             .withColumn("days_since_last_order",
                         F.datediff("anchor_day", "last_order_date").cast("bigint")))
 
 
-def churned_customers(wh: Warehouse, days: int = CHURN_DAYS) -> DataFrame:
-    """Customers whose last order is more than ``days`` days before the latest order day."""
-    return (_days_since_last(wh).filter(F.col("days_since_last_order") > days)
-            .select("customer_id", "first_order_date", "last_order_date", "days_since_last_order"))
+def churned_customers(wh: Warehouse, days: int = CHURN_DAYS, limit: int | None = None,
+                      anchor: dt.date | None = None) -> DataFrame:
+    """Customers whose last order is more than ``days`` days before the anchor.
 
+    The anchor defaults to the latest order day in the data (future-dated
+    orders included); pass ``anchor`` to measure from another day.
+    """
+    out = (_days_since_last(wh, anchor).filter(F.col("days_since_last_order") > days)
+           .select("customer_id", "first_order_date", "last_order_date", "days_since_last_order"))
+    return top_rows(out, [F.col("days_since_last_order").desc(), F.col("customer_id")], limit)
 
-def churn_flags(wh: Warehouse, days: int = CHURN_DAYS) -> DataFrame:
+
+def churn_flags(wh: Warehouse, days: int = CHURN_DAYS, anchor: dt.date | None = None) -> DataFrame:
     """Per customer with known orders: cohort month and whether they are churned."""
-    return _days_since_last(wh).select(
+    return _days_since_last(wh, anchor).select(
         "customer_id",
         F.date_format("first_order_date", "yyyy-MM").alias("cohort_month"),
         F.coalesce(F.col("days_since_last_order") > days, F.lit(False)).alias("churned"))
 
 
-def churn_by_cohort(wh: Warehouse, days: int = CHURN_DAYS) -> DataFrame:
+def churn_by_cohort(wh: Warehouse, days: int = CHURN_DAYS, anchor: dt.date | None = None) -> DataFrame:
     """Per cohort: size, churned customers and churn rate."""
-    per = (churn_flags(wh, days).groupBy("cohort_month")
+    per = (churn_flags(wh, days, anchor).groupBy("cohort_month")
            .agg(F.count("*").cast("bigint").alias("cohort_size"),
                 F.count_if("churned").cast("bigint").alias("churned_customers")))
     return per.select("cohort_month", "cohort_size", "churned_customers",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import cents_to_amount, growth_percent, mean_cents_to_amount
-from shoplake.operators.sales import customer_sales, exact_order_totals, purchases
+from shoplake.operators.sales import customer_sales, exact_order_totals, purchases, top_rows
 from shoplake.plans.warehouse import Warehouse
 
 
@@ -107,7 +107,7 @@ def report_order_value(wh: Warehouse) -> DataFrame:
         F.col("n_orders").cast("bigint").alias("total_orders"))
 
 
-def customer_order_stats(wh: Warehouse) -> DataFrame:
+def customer_order_stats(wh: Warehouse, limit: int | None = None) -> DataFrame:
     """Per warehouse customer with orders: all orders counted; spend and mean line over purchases."""
     orders = wh.orders.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     per_order = (purchases(wh.order_items).groupBy("order_id")
@@ -117,13 +117,14 @@ def customer_order_stats(wh: Warehouse) -> DataFrame:
                     .agg(F.count("*").alias("order_count"),
                          F.sum("cents").alias("cents"),
                          F.sum("priced_lines").alias("priced_lines")))
-    return (per_customer.join(wh.customers.select("customer_id", "customer_name"), "customer_id")
-            .select("customer_id", "customer_name",
-                    F.col("order_count").cast("bigint"),
-                    cents_to_amount(F.col("cents")).alias("total_spend"),
-                    F.when(F.col("priced_lines") > 0,
-                           mean_cents_to_amount(F.col("cents"), F.col("priced_lines")))
-                    .alias("avg_line_value")))
+    out = (per_customer.join(wh.customers.select("customer_id", "customer_name"), "customer_id")
+           .select("customer_id", "customer_name",
+                   F.col("order_count").cast("bigint"),
+                   cents_to_amount(F.col("cents")).alias("total_spend"),
+                   F.when(F.col("priced_lines") > 0,
+                          mean_cents_to_amount(F.col("cents"), F.col("priced_lines")))
+                   .alias("avg_line_value")))
+    return top_rows(out, [F.col("total_spend").desc_nulls_last(), F.col("customer_id")], limit)
 
 
 def dashboard_overview(wh: Warehouse) -> DataFrame:

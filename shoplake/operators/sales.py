@@ -14,6 +14,8 @@ every customer- or month-level figure is an aggregate of order totals.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,16 @@ def anchor_day(orders: DataFrame) -> DataFrame:
     return orders.agg(F.max(F.to_date("order_date")).alias("anchor_day"))
 
 
-def with_anchor(df: DataFrame, orders: DataFrame) -> DataFrame:
-    """Attach the one-row anchor to every row; a one-row side is always broadcast."""
+def with_anchor(df: DataFrame, orders: DataFrame, anchor: dt.date | None = None) -> DataFrame:
+    """Attach the anchor day to every row: ``anchor`` if given, else the latest order day.
+
+    The anchor is one row, so broadcasting it is always safe.
+    """
+    if anchor is not None:
+        return df.withColumn("anchor_day", F.lit(anchor.isoformat()).cast("date"))
     return df.crossJoin(F.broadcast(anchor_day(orders)))
+
+
+def top_rows(df: DataFrame, order: list, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows in ``order`` (a distributed top-k), or all rows when ``limit`` is None."""
+    return df if limit is None else df.orderBy(*order).limit(limit)

@@ -8,6 +8,7 @@ into one frame and bucketed in a single distributed pass.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.money import cents_to_amount, mean_cents_to_amount
 from shoplake.operators.cohorts import churned_customers
 from shoplake.operators.ranking import ntile
-from shoplake.operators.sales import customer_sales, known_orders, with_anchor
+from shoplake.operators.sales import customer_sales, known_orders, top_rows, with_anchor
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schema import LOYAL_FROM_ORDERS, SPEND_HIGH, SPEND_MEDIUM
 
@@ -38,11 +39,13 @@ def frequency_label(order_count: Column, loyal_from: int = LOYAL_FROM_ORDERS) ->
             .otherwise(F.lit(LOYAL)))
 
 
-def frequency_segments(wh: Warehouse, loyal_from: int = LOYAL_FROM_ORDERS) -> DataFrame:
+def frequency_segments(wh: Warehouse, loyal_from: int = LOYAL_FROM_ORDERS,
+                       limit: int | None = None) -> DataFrame:
     """Per customer with known orders: order count and frequency segment."""
-    return (known_orders(wh.orders).groupBy("customer_id")
-            .agg(F.count("*").cast("bigint").alias("order_count"))
-            .withColumn("frequency_segment", frequency_label(F.col("order_count"), loyal_from)))
+    out = (known_orders(wh.orders).groupBy("customer_id")
+           .agg(F.count("*").cast("bigint").alias("order_count"))
+           .withColumn("frequency_segment", frequency_label(F.col("order_count"), loyal_from)))
+    return top_rows(out, [F.col("order_count").desc(), F.col("customer_id")], limit)
 
 
 def frequency_segment_summary(wh: Warehouse, loyal_from: int = LOYAL_FROM_ORDERS) -> DataFrame:
@@ -60,11 +63,13 @@ def spend_label(cents: Column, medium: float = SPEND_MEDIUM, high: float = SPEND
             .otherwise(F.lit(LOW)))
 
 
-def spend_tiers(wh: Warehouse, medium: float = SPEND_MEDIUM, high: float = SPEND_HIGH) -> DataFrame:
+def spend_tiers(wh: Warehouse, medium: float = SPEND_MEDIUM, high: float = SPEND_HIGH,
+                limit: int | None = None) -> DataFrame:
     """Per customer with sales: rounded total spend and its tier."""
-    return customer_sales(wh).select(
+    out = customer_sales(wh).select(
         "customer_id", cents_to_amount(F.col("cents")).alias("total_spend"),
         spend_label(F.col("cents"), medium, high).alias("spend_tier"))
+    return top_rows(out, [F.col("total_spend").desc_nulls_last(), F.col("customer_id")], limit)
 
 
 def spend_tier_summary(wh: Warehouse, medium: float = SPEND_MEDIUM,
@@ -74,19 +79,20 @@ def spend_tier_summary(wh: Warehouse, medium: float = SPEND_MEDIUM,
             .agg(F.count("*").cast("bigint").alias("customer_count")))
 
 
-def _rfm_exact(wh: Warehouse) -> DataFrame:
+def _rfm_exact(wh: Warehouse, anchor: dt.date | None = None) -> DataFrame:
     sales = customer_sales(wh)
-    return with_anchor(sales, wh.orders).select(
+    return with_anchor(sales, wh.orders, anchor).select(
         "customer_id",
         F.datediff("anchor_day", "last_day").cast("bigint").alias("recency_days"),
         F.col("orders").cast("bigint").alias("frequency"),
         "cents")
 
 
-def rfm_metrics(wh: Warehouse) -> DataFrame:
-    """Per customer with sales: recency in days, sales orders, rounded monetary value."""
-    return _rfm_exact(wh).select("customer_id", "recency_days", "frequency",
-                                 cents_to_amount(F.col("cents")).alias("monetary"))
+def rfm_metrics(wh: Warehouse, limit: int | None = None, anchor: dt.date | None = None) -> DataFrame:
+    """Per customer with sales: recency in days (to the anchor), sales orders, rounded monetary value."""
+    out = _rfm_exact(wh, anchor).select("customer_id", "recency_days", "frequency",
+                                        cents_to_amount(F.col("cents")).alias("monetary"))
+    return top_rows(out, [F.col("monetary").desc_nulls_last(), F.col("customer_id")], limit)
 
 
 def rfm_label(r: Column, f: Column, m: Column) -> Column:
@@ -100,9 +106,9 @@ def rfm_label(r: Column, f: Column, m: Column) -> Column:
             .otherwise(F.lit(REGULAR_CUSTOMERS)))
 
 
-def _rfm_scored_exact(wh: Warehouse) -> DataFrame:
+def _rfm_scored_exact(wh: Warehouse, anchor: dt.date | None = None) -> DataFrame:
     """RFM metrics with scores; the metrics travel with the stacked rows, so they are computed once."""
-    metrics = _rfm_exact(wh)
+    metrics = _rfm_exact(wh, anchor)
     value_type = "decimal(38,11)"
     stacked = metrics.select("customer_id", "recency_days", "frequency", "cents", F.explode(F.array(
         F.struct(F.lit("r").alias("metric"), F.col("recency_days").cast(value_type).alias("value")),
@@ -124,18 +130,19 @@ def _rfm_scored_exact(wh: Warehouse) -> DataFrame:
             .withColumn("rfm_segment", rfm_label(F.col("r_score"), F.col("f_score"), F.col("m_score"))))
 
 
-def rfm_scores(wh: Warehouse) -> DataFrame:
+def rfm_scores(wh: Warehouse, limit: int | None = None, anchor: dt.date | None = None) -> DataFrame:
     """RFM metrics with 1-5 scores, their total and the segment label, per customer with sales."""
-    return _rfm_scored_exact(wh).select(
+    out = _rfm_scored_exact(wh, anchor).select(
         "customer_id", "recency_days", "frequency",
         cents_to_amount(F.col("cents")).alias("monetary"),
         F.col("r_score").cast("bigint"), F.col("f_score").cast("bigint"), F.col("m_score").cast("bigint"),
         "rfm_total", "rfm_segment")
+    return top_rows(out, [F.col("rfm_total").desc(), F.col("customer_id")], limit)
 
 
-def rfm_summary(wh: Warehouse) -> DataFrame:
+def rfm_summary(wh: Warehouse, anchor: dt.date | None = None) -> DataFrame:
     """Customers and mean unrounded monetary value per RFM segment."""
-    return (_rfm_scored_exact(wh).groupBy("rfm_segment")
+    return (_rfm_scored_exact(wh, anchor).groupBy("rfm_segment")
             .agg(F.count("*").cast("bigint").alias("customer_count"),
                  F.sum("cents").alias("sum_cents"), F.count("cents").alias("n_valued"))
             .select("rfm_segment", "customer_count",

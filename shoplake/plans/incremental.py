@@ -20,6 +20,7 @@ from shoplake.operators.cleaning import (CleanTables, clean_customers, clean_new
 from shoplake.plans.warehouse import split_for_load
 from shoplake.schema import DEFAULT_AS_OF, ORDER_ITEMS_RAW, ORDERS_RAW, TABLES
 from shoplake.sources.raw import RawTables
+from shoplake.session import reliable_checkpoint
 from shoplake.sources.store import TableStore
 
 
@@ -75,8 +76,9 @@ def incremental_warehouse_refresh(raw: RawTables, store: TableStore,
     lines_now = _stored(store, "lines_newest", ORDER_ITEMS_RAW)
     new_orders = _since(raw.orders, orders_now)
     new_lines = _since(raw.order_items, lines_now)
-    orders_newest = newest_per_key(orders_now.unionByName(new_orders), "order_id")
-    lines_newest = newest_per_key(lines_now.unionByName(new_lines), "item_id")
+    # Each merged snapshot feeds several published tables; materialise it once.
+    orders_newest = reliable_checkpoint(newest_per_key(orders_now.unionByName(new_orders), "order_id"))
+    lines_newest = reliable_checkpoint(newest_per_key(lines_now.unionByName(new_lines), "item_id"))
 
     items = clean_newest_lines(lines_newest, orders_newest.select("order_id"),
                                raw.products.select("product_id").distinct())

@@ -64,3 +64,13 @@ def load_counts(clean: CleanTables) -> DataFrame:
                         F.col("loaded_rows").cast("bigint"), F.col("rejected_rows").cast("bigint")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table, row_count`` for each named table."""
+    out = None
+    for name, df in tables.items():
+        part = df.agg(F.count("*").cast("bigint").alias("row_count")).select(F.lit(name).alias("table"),
+                                                                              "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out

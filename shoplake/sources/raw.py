@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions.text import is_null_text
-from shoplake.schema import RAW_SCHEMAS
+from shoplake.schema import CLEAN_SCHEMAS, RAW_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -41,24 +41,11 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster has cores.
-
-    A landing file written as one large row group is read by one task, which
-    would then parse and pre-aggregate alone. A large data set spans many
-    files and row groups and is returned untouched, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw landing table, stored as ``<data_dir>/<name>.parquet``, read with its declared schema."""
     schema = RAW_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(_conform(df, schema))
+    return _conform(df, schema)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -102,9 +89,9 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(cols)
 
 
-def write_raw_csv(raw: RawTables, out_dir: str) -> None:
-    """Write the four feeds as header CSV folders, keeping padding intact."""
-    for name, df in raw.as_dict().items():
+def write_tables_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write tables as header CSV folders ``<out_dir>/<name>``, replacing them, padding intact."""
+    for name, df in tables.items():
         (df.write.mode("overwrite")
          .option("header", True)
          .option("ignoreLeadingWhiteSpace", False)
@@ -113,6 +100,21 @@ def write_raw_csv(raw: RawTables, out_dir: str) -> None:
          .csv(f"{out_dir.rstrip('/')}/{name}"))
 
 
+def write_raw_csv(raw: RawTables, out_dir: str) -> None:
+    """Write the four feeds as header CSV folders, keeping padding intact."""
+    write_tables_csv(raw.as_dict(), out_dir)
+
+
+def read_clean_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    """Cleaned tables written as header CSV, read back with their typed schemas (flags as booleans)."""
+    out = {}
+    for name, schema in CLEAN_SCHEMAS.items():
+        out[name] = (spark.read.schema(schema).option("header", True)
+                     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                     .option("escape", '"').csv(f"{csv_dir.rstrip('/')}/{name}"))
+    return out
+
+
 def ingest_raw_files(spark: SparkSession, csv_dir: str) -> RawTables:
     """The four raw feeds from ``<csv_dir>/<name>`` header CSV files or folders."""
     base = csv_dir.rstrip("/")

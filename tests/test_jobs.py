@@ -84,3 +84,19 @@ def test_ad_hoc_sql_sees_warehouse_views(spark, sf_small):
     wh = build_warehouse(read_raw_tables(spark, sf_small))
     got = run_sql(spark, wh, ["SELECT 1 AS x", "SELECT count(*) AS n FROM orders WHERE status = 'PLACED'"])
     assert got.collect()[0].n == wh.orders.filter(F.col("status") == "PLACED").count()
+
+
+def test_csv_round_trip_keeps_text_exact(spark, odd_dir, scratch_dir):
+    from shoplake.functions.text import is_null_text
+    from shoplake.sources.raw import ingest_raw_files, write_raw_csv
+
+    raw = read_raw_tables(spark, odd_dir)
+    write_raw_csv(raw, f"{scratch_dir}/csv")
+    back = ingest_raw_files(spark, f"{scratch_dir}/csv")
+    for name, original in raw.as_dict().items():
+        expected = original.select([
+            F.when(is_null_text(c), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+            if t == "string" else F.col(c) for c, t in original.dtypes])
+        got = back.as_dict()[name]
+        assert got.exceptAll(expected).count() == 0, name
+        assert expected.exceptAll(got).count() == 0, name
