@@ -146,13 +146,20 @@ def flag_future_orders(orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_
 def shape_orders(latest: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
                  keep_fix_flag: bool = False) -> DataFrame:
     """Parse customer ids and dates of newest order records into the cleaned layout."""
-    out = (latest.transform(flag_missing_customer).transform(repair_order_dates)
-           .transform(lambda df: flag_future_orders(df, as_of)))
-    cols = ["order_id", "customer_id", "customer_id_missing", "order_date", "is_future_dated",
-            "status", "region_code"]
+    # The steps of flag_missing_customer, repair_order_dates and flag_future_orders,
+    # written as one projection so the plan stays small.
+    parsed = latest.select("order_id", parse_integer_id("customer_id").alias("customer_id"),
+                           repair_order_date(F.col("order_date")).alias("_date"), "status", "region_code")
+    cols = [
+        "order_id", "customer_id",
+        F.col("customer_id").isNull().alias("customer_id_missing"),
+        F.col("_date.ts").alias("order_date"),
+        F.coalesce(F.col("_date.ts") > ts_literal(as_of), F.lit(False)).alias("is_future_dated"),
+        "status", "region_code",
+    ]
     if keep_fix_flag:
-        cols.append("_date_fixed")
-    return out.select(cols)
+        cols.append(F.col("_date.fixed").alias("_date_fixed"))
+    return parsed.select(cols)
 
 
 def clean_orders(raw_orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
@@ -232,12 +239,11 @@ def clean_newest_lines(newest: DataFrame, known_orders: DataFrame, known_product
     ``known_orders`` and ``known_products`` hold the ``order_id`` and
     ``product_id`` values that exist.
     """
-    return (newest.transform(coerce_numerics)
-            .transform(drop_unparseable)
-            .transform(lambda df: drop_orphan_items(df, known_orders))
-            .transform(lambda df: drop_unknown_products(df, known_products))
-            .transform(cap_discount)
-            .select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount_percent"))
+    parsed = newest.select("item_id", "order_id", "product_id",
+                           parse_number("quantity").alias("quantity"), "unit_price",
+                           parse_percent("discount_percent").alias("discount_percent"))
+    kept = drop_unknown_products(drop_orphan_items(drop_unparseable(parsed), known_orders), known_products)
+    return cap_discount(kept)
 
 
 def clean_order_items(raw_items: DataFrame, raw_orders: DataFrame,

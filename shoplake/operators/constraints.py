@@ -125,18 +125,18 @@ def classify_rows(df: DataFrame, table: str, key_is_unique: bool = False) -> Dat
     producer already guarantees one row per key.
     """
     key = TABLE_KEYS[table]
+    reason = F.when(F.col(key).isNull(), F.lit(NULL_KEY))
     if key_is_unique:
-        marked = df.withColumn("_repeated", F.lit(None).cast("boolean"))
+        marked = df
     else:
         repeated = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
                     .filter(F.col("_n") > 1).select(key, F.lit(True).alias("_repeated")))
         marked = df.join(repeated, key, "left")
-    reason = (F.when(F.col(key).isNull(), F.lit(NULL_KEY))
-              .when(F.col("_repeated").isNotNull(), F.lit(DUPLICATE_KEY)))
+        reason = reason.when(F.col("_repeated").isNotNull(), F.lit(DUPLICATE_KEY))
     nn = _not_null_violation(table)
     if nn is not None:
         reason = reason.when(nn, F.lit(NOT_NULL))
     av = _allowed_values_violation(table)
     if av is not None:
         reason = reason.when(av, F.lit(ALLOWED_VALUES))
-    return marked.withColumn("reason", reason).drop("_repeated")
+    return marked.select(*[F.col(c) for c in df.columns], reason.alias("reason"))

@@ -44,8 +44,13 @@ def split_for_load(clean: CleanTables) -> tuple[Warehouse, DataFrame]:
 
 
 def lenient_warehouse(clean: CleanTables) -> Warehouse:
-    """Just the loadable rows of each cleaned table."""
-    return split_for_load(clean)[0]
+    """Just the loadable rows of each cleaned table (the rejected rows are not planned at all)."""
+    loaded = {}
+    for table, df in clean.as_dict().items():
+        cols = [f.name for f in CLEAN_SCHEMAS[table].fields]
+        loaded[table] = (classify_rows(df, table, table in clean.unique_keys)
+                         .filter(F.col("reason").isNull()).select(cols))
+    return Warehouse(**loaded, unique_keys=clean.unique_keys)
 
 
 def build_warehouse(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> Warehouse:
