@@ -243,7 +243,8 @@ def clean_newest_lines(newest: DataFrame, known_orders: DataFrame, known_product
                            parse_number("quantity").alias("quantity"), "unit_price",
                            parse_percent("discount_percent").alias("discount_percent"))
     kept = drop_unknown_products(drop_orphan_items(drop_unparseable(parsed), known_orders), known_products)
-    return cap_discount(kept)
+    return cap_discount(kept).select("item_id", "order_id", "product_id", "quantity", "unit_price",
+                                     "discount_percent")
 
 
 def clean_order_items(raw_items: DataFrame, raw_orders: DataFrame,
