@@ -102,17 +102,30 @@ def ntile(df: DataFrame, order_by: list[Column], buckets: int, name: str,
 
 
 def rank_by_value(df: DataFrame, value: str, name: str, descending: bool = True,
-                  partition_by: list[str] | None = None, dense: bool = False) -> DataFrame:
+                  partition_by: list[str] | None = None, dense: bool = False,
+                  unique_key: list[str] | None = None) -> DataFrame:
     """Adds ``name``: rank of ``value`` within its group; nulls rank last and share a rank.
 
     ``dense=False`` gives ``rank`` (1 + rows with a better value, gaps
     follow ties); ``dense=True`` gives ``dense_rank`` (1 + distinct better
     values). Ranks are positions over the distinct values (weighted by
-    their row counts for ``rank``), joined back to the rows by value.
+    their row counts for ``rank``), joined back to the rows by value. With
+    ``unique_key`` (columns unique within a group), a plain rank is instead
+    the first row position of each value, which needs one checkpoint, not two.
     """
     groups = list(partition_by or [])
-    rows = reliable_checkpoint(df)
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    if unique_key and not dense:
+        pos = positions(df, [order] + [F.col(k).asc() for k in unique_key], groups, name="_pos")
+        firsts = (pos.groupBy(*groups, value).agg(F.min("_pos").alias("_rank"))
+                  .select(*[F.col(k).alias(f"_r_{i}") for i, k in enumerate(groups + [value])], "_rank"))
+        cond = None
+        for i, k in enumerate(groups + [value]):
+            c = F.col(k).eqNullSafe(F.col(f"_r_{i}"))
+            cond = c if cond is None else cond & c
+        return (pos.join(firsts, cond, "left")
+                .select(*df.columns, F.col("_rank").cast("bigint").alias(name)))
+    rows = reliable_checkpoint(df)
     counts = rows.groupBy(*groups, value).agg(F.count("*").alias("_rows"))
     weight = F.lit(1).cast("bigint") if dense else F.col("_rows")
     ranked = positions(counts, [order], groups, weight=weight, name="_upto")

@@ -150,13 +150,18 @@ def rfm_summary(wh: Warehouse, anchor: dt.date | None = None) -> DataFrame:
 
 
 def customer_profile(wh: Warehouse) -> DataFrame:
-    """One row per customer with known orders: frequency segment, spend tier, RFM segment, churn."""
+    """One row per customer with known orders: frequency segment, spend tier, RFM segment, churn.
+
+    Spend tiers come from the same per-customer sales frame as the RFM
+    scores (every customer with sales has both), so customer sales are
+    computed once.
+    """
     freq = frequency_segments(wh)
-    tiers = spend_tiers(wh)
-    rfm = rfm_scores(wh).select("customer_id", "rfm_segment")
+    scored = _rfm_scored_exact(wh).select(
+        "customer_id", cents_to_amount(F.col("cents")).alias("total_spend"),
+        spend_label(F.col("cents")).alias("spend_tier"), "rfm_segment")
     churned = churned_customers(wh).select("customer_id", F.lit(True).alias("_churned"))
-    return (freq.join(tiers, "customer_id", "left")
-            .join(rfm, "customer_id", "left")
+    return (freq.join(scored, "customer_id", "left")
             .join(churned, "customer_id", "left")
             .select("customer_id", "order_count", "frequency_segment", "total_spend", "spend_tier",
                     "rfm_segment", F.coalesce(F.col("_churned"), F.lit(False)).alias("churned")))

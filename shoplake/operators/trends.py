@@ -73,7 +73,8 @@ def lifetime_values(wh: Warehouse) -> DataFrame:
 
 def customer_ltv_rank(wh: Warehouse, limit: int | None = None) -> DataFrame:
     """Every customer with sales ranked by lifetime value, highest first, ties sharing a rank."""
-    ranked = rank_by_value(lifetime_values(wh), "cents", "ltv_rank", descending=True)
+    ranked = rank_by_value(lifetime_values(wh), "cents", "ltv_rank", descending=True,
+                           unique_key=["customer_id"])
     out = ranked.select("customer_id", cents_to_amount(F.col("cents")).alias("lifetime_value"), "ltv_rank")
     return top_rows(out, [F.col("ltv_rank"), F.col("customer_id")], limit)
 

@@ -60,3 +60,13 @@ def test_ntile_bucket_matches_native_for_many_sizes(spark):
         native = F.ntile(k).over(Window.partitionBy("n").orderBy("p"))
         bad = df.select(ntile_bucket(F.col("p"), F.col("n"), k).alias("b"), native.alias("w")).filter("b != w")
         assert bad.count() == 0
+
+
+def test_rank_with_unique_key_equals_native(spark):
+    df = _frame(spark, 500, 4, 11)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    native = df.withColumn("want", F.rank().over(w))
+    got = rank_by_value(df, "v", "r", descending=True, partition_by=["g"], unique_key=["id"])
+    joined = got.join(native, "id")
+    assert joined.count() == 500
+    assert joined.filter(F.col("r") != F.col("want")).count() == 0
