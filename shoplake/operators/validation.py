@@ -1,8 +1,10 @@
 """Read-only data-quality checks on the raw feeds.
 
 Each check yields one ``(table, check, count)`` row; checks run on the raw
-rows, repeats included, and independently of each other. All row-level
-checks of a table are computed in a single aggregate pass. Validation
+rows, repeats included, and independently of each other. Each table is read
+once: identical rows are grouped (combined on the map side), which gives the
+repeat count, and every row-level check is then summed over the groups,
+weighted by their copies. Validation
 gates nothing: it reports, and later steps run regardless.
 
 Conventions: text that is blank or a null token after stripping counts as
@@ -16,13 +18,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.dates import parse_day_first, parse_iso_timestamp, ts_literal
 from shoplake.functions.text import (email_is_valid, has_edge_space, is_null_text, null_if_token,
                                      parse_number, parse_percent)
 from shoplake.schema import DEFAULT_AS_OF, RAW_SCHEMAS
 from shoplake.sources.raw import RawTables
-from pyspark.sql import types as T
 
 
 def _rows(table: str, counts: DataFrame, checks: list[str]) -> DataFrame:
@@ -33,26 +35,43 @@ def _rows(table: str, counts: DataFrame, checks: list[str]) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: copies of a full row beyond the first."""
-    return df.agg(F.count("*").alias("n")).crossJoin(
-        df.dropDuplicates().agg(F.count("*").alias("d"))).select(
-        (F.col("n") - F.col("d")).alias("duplicate_rows"))
+    return (df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+            .agg(F.sum(F.col("_n") - 1).alias("duplicate_rows")))
+
+
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct raw row once, with ``_n``, its number of copies.
+
+    Identical rows are combined on the map side, so even a row repeated a
+    huge number of times is counted without landing whole in one task; every
+    row-level check then weighs a distinct row by its copies.
+    """
+    return df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+
+
+def _weighted(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
+
+
+def _duplicates() -> Column:
+    return F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_rows")
 
 
 def check_customers(customers: DataFrame) -> DataFrame:
-    counts = customers.agg(
-        F.count_if(is_null_text("customer_name")).alias("missing_customer_name"),
-        F.count_if(is_null_text("email") | ~email_is_valid("email")).alias("invalid_emails"))
-    return _rows("customers", duplicate_rows(customers).crossJoin(counts),
-                 ["duplicate_rows", "missing_customer_name", "invalid_emails"])
+    counts = _distinct_rows(customers).agg(
+        _duplicates(),
+        _weighted(is_null_text("customer_name")).alias("missing_customer_name"),
+        _weighted(is_null_text("email") | ~email_is_valid("email")).alias("invalid_emails"))
+    return _rows("customers", counts, ["duplicate_rows", "missing_customer_name", "invalid_emails"])
 
 
 def check_products(products: DataFrame) -> DataFrame:
-    counts = products.agg(
-        F.count_if(is_null_text("product_name")).alias("missing_product_name"),
-        F.count_if(~is_null_text("product_name") & has_edge_space("product_name"))
+    counts = _distinct_rows(products).agg(
+        _duplicates(),
+        _weighted(is_null_text("product_name")).alias("missing_product_name"),
+        _weighted(~is_null_text("product_name") & has_edge_space("product_name"))
         .alias("messy_name_whitespace"))
-    return _rows("products", duplicate_rows(products).crossJoin(counts),
-                 ["duplicate_rows", "missing_product_name", "messy_name_whitespace"])
+    return _rows("products", counts, ["duplicate_rows", "missing_product_name", "messy_name_whitespace"])
 
 
 def _order_date_checks(date_text: Column, as_of) -> tuple[Column, Column]:
@@ -65,11 +84,12 @@ def _order_date_checks(date_text: Column, as_of) -> tuple[Column, Column]:
 
 def check_orders(orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
     invalid, future = _order_date_checks(F.col("order_date"), as_of)
-    counts = orders.agg(
-        F.count_if(is_null_text("customer_id")).alias("missing_customer_id"),
-        F.count_if(invalid).alias("invalid_date_format"),
-        F.count_if(future).alias("future_dated_orders"))
-    return _rows("orders", duplicate_rows(orders).crossJoin(counts),
+    counts = _distinct_rows(orders).agg(
+        _duplicates(),
+        _weighted(is_null_text("customer_id")).alias("missing_customer_id"),
+        _weighted(invalid).alias("invalid_date_format"),
+        _weighted(future).alias("future_dated_orders"))
+    return _rows("orders", counts,
                  ["duplicate_rows", "missing_customer_id", "invalid_date_format", "future_dated_orders"])
 
 
@@ -79,15 +99,17 @@ def check_order_items(items: DataFrame, orders: DataFrame, products: DataFrame)
     qty_text = null_if_token("quantity")
     qty = parse_number(qty_text)
     disc = parse_percent(null_if_token("discount_percent"))
-    flagged = (items.join(order_ok, "order_id", "left").join(product_ok, "product_id", "left"))
+    flagged = (_distinct_rows(items).join(order_ok, "order_id", "left")
+               .join(product_ok, "product_id", "left"))
     counts = flagged.agg(
-        F.count_if(F.col("_order_ok").isNull()).alias("orphaned_order_id"),
-        F.count_if(F.col("_product_ok").isNull()).alias("invalid_product_id"),
-        F.count_if(qty < 0).alias("negative_quantity"),
-        F.count_if(qty == 0).alias("zero_quantity"),
-        F.count_if(qty_text.isNotNull() & qty.isNull()).alias("quantity_stored_as_text"),
-        F.count_if(disc > 100).alias("discount_over_100"))
-    return _rows("order_items", duplicate_rows(items).crossJoin(counts),
+        _duplicates(),
+        _weighted(F.col("_order_ok").isNull()).alias("orphaned_order_id"),
+        _weighted(F.col("_product_ok").isNull()).alias("invalid_product_id"),
+        _weighted(qty < 0).alias("negative_quantity"),
+        _weighted(qty == 0).alias("zero_quantity"),
+        _weighted(qty_text.isNotNull() & qty.isNull()).alias("quantity_stored_as_text"),
+        _weighted(disc > 100).alias("discount_over_100"))
+    return _rows("order_items", counts,
                  ["duplicate_rows", "orphaned_order_id", "invalid_product_id", "negative_quantity",
                   "zero_quantity", "quantity_stored_as_text", "discount_over_100"])
 
