@@ -9,6 +9,8 @@ that publish tables write under :func:`shoplake.session.output_root`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import cleaning, cohorts, constraints, revenue, segments, trends, validation
@@ -95,7 +97,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return refresh.load_warehouse(_clean(spark, data_dir), st["warehouse"])
     except refresh.ConstraintViolationError as err:
-        spark.sparkContext.setJobDescription(str(err))
+        logging.getLogger(__name__).warning("%s", err)
         return spark.createDataFrame([], "table string, row_count bigint")
 
 

@@ -27,11 +27,17 @@ def _publisher(logs: FeedLogs, store: TableStore, build) -> callable:
     return publish
 
 
-def _clean_lines(logs: FeedLogs) -> dict[str, DataFrame]:
-    raw = logs.raw_tables()
-    fates = line_fates(raw.order_items, raw.orders, raw.products)
-    return {"clean_order_items": cleaned_from_fates(fates),
-            "rejected_order_lines": rejected_from_fates(fates)}
+def _clean_lines_publisher(logs: FeedLogs, store: TableStore):
+    """Publish cleaned lines and quarantine from one classification of the received lines."""
+    def publish(*_args) -> None:
+        raw = logs.raw_tables()
+        fates = line_fates(raw.order_items, raw.orders, raw.products).persist()
+        try:
+            store.publish({"clean_order_items": cleaned_from_fates(fates),
+                           "rejected_order_lines": rejected_from_fates(fates)})
+        finally:
+            fates.unpersist()
+    return publish
 
 
 def stream_clean_order_items(spark: SparkSession, sources: dict[str, str], root: str,
@@ -44,7 +50,7 @@ def stream_clean_order_items(spark: SparkSession, sources: dict[str, str], root:
     """
     logs = FeedLogs(spark, root)
     store = TableStore(spark, f"{root.rstrip('/')}/published/clean_order_items")
-    publish = _publisher(logs, store, _clean_lines)
+    publish = _clean_lines_publisher(logs, store)
     logs.ingest(sources, max_files_per_trigger, publish if publish_each_batch else None)
     publish()
     return store.read("clean_order_items")
