@@ -25,16 +25,20 @@ EXACT_TYPE = "decimal(38,11)"
 QUOTIENT_TYPE = "decimal(27,0)"
 
 
-
 def _half() -> Column:
     return F.lit(Decimal("0.5"))
 
 
 def line_cents(quantity: Column, unit_price: Column, discount_percent: Column) -> Column:
-    """Exact line revenue in cents (decimal(38,11)); null when any input is null."""
-    q = quantity.cast(QUANTITY_TYPE)
-    p = unit_price.cast(PRICE_TYPE)
-    factor = F.lit(Decimal("100")) - discount_percent.cast(DISCOUNT_TYPE)
+    """Exact line revenue in cents (decimal(38,11)); null when any input is null.
+
+    An input beyond its type's range (a quantity over a billion units, a
+    discount beyond +-100000 percent) also gives null rather than failing the
+    whole job.
+    """
+    q = quantity.try_cast(QUANTITY_TYPE)
+    p = unit_price.try_cast(PRICE_TYPE)
+    factor = F.lit(Decimal("100")) - discount_percent.try_cast(DISCOUNT_TYPE)
     return q * p * factor
 
 

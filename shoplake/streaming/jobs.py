@@ -9,6 +9,7 @@ complete tables; a restart resumes from the checkpoints.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from shoplake.sources.store import TableStore
 from shoplake.streaming.feeds import FeedLogs
 
 
-def _publisher(logs: FeedLogs, store: TableStore, build) -> callable:
+def _publisher(logs: FeedLogs, store: TableStore, build: Callable[[FeedLogs], dict[str, DataFrame]]):
     def publish(*_args) -> None:
         store.publish(build(logs))
     return publish
