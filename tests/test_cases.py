@@ -16,6 +16,7 @@ from tests.rows import raw_tables
 
 @pytest.fixture(scope="module")
 def one_customer(spark):
+    # A made-up shop with one customer, one product, one order and one line.
     raw = raw_tables(
         spark,
         customers=[(1, "Ada Lovelace", "ada@example.com", "2024-01-01 00:00:00", "REGULAR")],
@@ -102,6 +103,7 @@ def test_all_rfm_score_triples(spark):
 
 
 def test_frequency_segment_bounds(spark):
+    # Made-up orders: customers with 1, 2, 4 and 5 orders.
     orders = []
     oid = 0
     for customer, n in ((1, 1), (2, 2), (3, 4), (4, 5)):
@@ -114,6 +116,8 @@ def test_frequency_segment_bounds(spark):
 
 
 def test_cleaning_log_and_quarantine(spark):
+    # Made-up raw rows, deliberately dirty: repeats, a bad email, a padded name,
+    # a blank customer, a future date, unreadable numbers, orphans.
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     raw = raw_tables(
         spark,
@@ -148,6 +152,7 @@ def test_cleaning_log_and_quarantine(spark):
 
 
 def test_windows_step_by_row_not_month(spark):
+    # Made-up sales in January, March and on an unknown date; February has none.
     orders = [(1, "1", "2025-01-10 00:00:00", "PLACED", "N"), (2, "1", "2025-03-10 00:00:00", "PLACED", "N"),
               (3, "1", None, "PLACED", "N")]
     items = [(1, 1, 1, "1", 100.0, "0"), (2, 2, 1, "1", 300.0, "0"), (3, 3, 1, "1", 50.0, "0")]

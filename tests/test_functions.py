@@ -47,6 +47,7 @@ def test_integer_ids(spark):
 
 
 def test_email_rule(spark):
+    # Made-up addresses, valid and broken.
     values = ["a@b.c", "  A.B@Mail.Example  ", "a@b", "ab.c", "a @b.c", "a@@b.c", "@b.c", "a@b.", None,
               "a@b c.d"]
     got = [r[0] for r in one_col(spark, values).select(email_is_valid("v")).collect()]

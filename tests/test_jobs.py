@@ -15,6 +15,7 @@ from tests.rows import raw_tables
 
 
 def _clean_shop(spark):
+    """A made-up shop whose rows all pass the integrity rules."""
     return raw_tables(
         spark,
         customers=[(1, "A", "a@b.co", None, "VIP"), (2, "B", "b@b.co", None, None)],
@@ -29,6 +30,7 @@ def test_strict_load_refuses_and_keeps_previous(spark, scratch_dir):
     assert {r.table: r.row_count for r in counts.collect()} == {
         "customers": 2, "products": 1, "orders": 1, "order_items": 1}
     before = store.current_version()
+    # Made-up rows breaking key, allowed-value and not-null rules.
     bad = raw_tables(spark, customers=[(1, "A", "a@b.co", None, "VIP"), (1, "A2", "a@b.co", None, "GOLD")],
                      products=[(1, None, "Home", "Light", 3.0)])
     with pytest.raises(refresh.ConstraintViolationError) as err:
