@@ -22,6 +22,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of DataFrames this session no longer references.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -36,16 +36,10 @@ class RawTables:
         }
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order, cast to their declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw landing table, stored as ``<data_dir>/<name>.parquet``, read with its declared schema."""
     schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return _conform(df, schema)
+    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
