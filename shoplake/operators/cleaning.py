@@ -169,15 +169,6 @@ def clean_orders(raw_orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS
 
 # -------------------------------------------------------------- order lines
 
-def latest_order_items(raw_items: DataFrame) -> DataFrame:
-    """The newest raw record of each order line."""
-    payload = F.struct("order_id", "product_id", "quantity", "unit_price",
-                       "discount_percent", "ingested_at")
-    return (raw_items.groupBy("item_id")
-            .agg(F.max_by(payload, "ingested_at").alias("r"))
-            .select("item_id", "r.*"))
-
-
 def parse_line_numbers(lines: DataFrame) -> DataFrame:
     """Adds ``_quantity`` and ``_discount``: the numbers read from the raw text."""
     return (lines.withColumn("_quantity", parse_number("quantity"))

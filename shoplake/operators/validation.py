@@ -33,12 +33,6 @@ def _rows(table: str, counts: DataFrame, checks: list[str]) -> DataFrame:
         for c in checks])).alias("e")).select("e.*"))
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row: copies of a full row beyond the first."""
-    return (df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
-            .agg(F.sum(F.col("_n") - 1).alias("duplicate_rows")))
-
-
 def _distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct raw row once, with ``_n``, its number of copies.
 
