@@ -70,3 +70,18 @@ def test_rank_with_unique_key_equals_native(spark):
     joined = got.join(native, "id")
     assert joined.count() == 500
     assert joined.filter(F.col("r") != F.col("want")).count() == 0
+
+
+def test_edge_inputs(spark):
+    empty = spark.createDataFrame([], "id long, g int, v long")
+    order = [F.col("v").asc_nulls_first(), F.col("id")]
+    assert positions(empty, order, ["g"], name="p").count() == 0
+    assert ntile(empty, order, 5, "b").count() == 0
+    assert rank_by_value(empty, "v", "r").count() == 0
+    tiny = spark.createDataFrame([(1, 0, None), (2, 0, None), (3, 1, 7)], "id long, g int, v long")
+    got = {r.id: r.p for r in positions(tiny, order, ["g"], name="p", num_partitions=16).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
+    ranks = {r.id: r.r for r in rank_by_value(tiny, "v", "r", partition_by=["g"]).collect()}
+    assert ranks == {1: 1, 2: 1, 3: 1}
+    buckets = {r.id: r.b for r in ntile(tiny, order, 5, "b").collect()}
+    assert buckets == {1: 1, 2: 2, 3: 3}
