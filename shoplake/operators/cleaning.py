@@ -233,7 +233,7 @@ def clean_newest_lines(newest: DataFrame, known_orders: DataFrame, known_product
     parsed = newest.select("item_id", "order_id", "product_id",
                            parse_number("quantity").alias("quantity"), "unit_price",
                            parse_percent("discount_percent").alias("discount_percent"))
-    kept = drop_unknown_products(drop_orphan_items(drop_unparseable(parsed), known_orders), known_products)
+    kept = drop_orphan_items(drop_unknown_products(drop_unparseable(parsed), known_products), known_orders)
     return cap_discount(kept).select("item_id", "order_id", "product_id", "quantity", "unit_price",
                                      "discount_percent")
 
@@ -273,8 +273,11 @@ def clean_order_items(raw_items: DataFrame, raw_orders: DataFrame,
                       raw_products: DataFrame) -> DataFrame:
     """One row per surviving line: newest record, parsed numbers, known order and product."""
     newest = newest_parsed_lines(raw_items)
-    kept = drop_unknown_products(drop_orphan_items(drop_unparseable(newest), order_ids(raw_orders)),
-                                 product_ids(raw_products))
+    # Both existence filters keep the same lines in either order; checking
+    # products first leaves the lines partitioned by order_id, which the
+    # per-order revenue aggregate and the order join then reuse.
+    kept = drop_orphan_items(drop_unknown_products(drop_unparseable(newest), product_ids(raw_products)),
+                             order_ids(raw_orders))
     return cap_discount(kept).select("item_id", "order_id", "product_id", "quantity", "unit_price",
                                      "discount_percent")
 
