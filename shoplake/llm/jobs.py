@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplake.llm.decontamination import contamination_report
 from shoplake.llm.frames import read_table
 from shoplake.llm.host_rules import apply_host_rules
 from shoplake.llm.mixing import mix_sources
+from shoplake.llm.ordinal import select_by_grade
+from shoplake.llm.ppm import score_documents
+from shoplake.llm.warc import archive_round_trip
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +22,25 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents replicated to temper the sources' shares, in shuffled order."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back from the WARC archives that it was written to."""
+    return archive_round_trip(spark, read_table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word baseline and byte-model score of all documents."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade and selection verdict of all documents."""
+    graded = select_by_grade(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ["doc_id"])
+    tails = [F.col("at_least")[j].alias(f"p_grade_{j + 1}_up") for j in range(2)]
+    return graded.select("row.doc_id", "expected_grade", *tails, "kept")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in all documents."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
