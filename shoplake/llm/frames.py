@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.session import reliable_checkpoint
+from shoplake.session import checkpoint_dir
 
 # A table with at most this many narrow rows (some MB) may be broadcast.
 BROADCAST_ROWS = 100_000
@@ -23,11 +24,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table of its own in the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the table has a known size, so later joins are
+    planned by it and loops do not compound their estimates.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialise ``df`` and mark it for broadcast when its row count is within ``max_rows``.
 
     Larger tables come back unmarked, so the planner shuffles both sides and
     adaptive execution splits skewed keys.
     """
-    stored = reliable_checkpoint(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    table = stored(df)
+    return F.broadcast(table) if table.count() <= max_rows else table

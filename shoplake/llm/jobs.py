@@ -9,6 +9,7 @@ from shoplake.llm.decontamination import contamination_report
 from shoplake.llm.frames import read_table
 from shoplake.llm.host_rules import apply_host_rules
 from shoplake.llm.mixing import mix_sources
+from shoplake.llm.near_duplicates import near_duplicate_components
 from shoplake.llm.ordinal import select_by_grade
 from shoplake.llm.ppm import score_documents
 from shoplake.llm.warc import archive_round_trip
@@ -44,3 +45,8 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in all documents."""
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"))
