@@ -12,6 +12,8 @@ from shoplake.llm.mixing import mix_sources
 from shoplake.llm.near_duplicates import near_duplicate_components
 from shoplake.llm.ordinal import select_by_grade
 from shoplake.llm.ppm import score_documents
+from shoplake.llm.private_data import private_data_report
+from shoplake.llm.suffix_dedup import passage_report
 from shoplake.llm.warc import archive_round_trip
 
 
@@ -50,3 +52,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier documents."""
+    return passage_report(read_table(spark, data_dir, "documents"))
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in all documents."""
+    return private_data_report(read_table(spark, data_dir, "documents"))

@@ -225,3 +225,20 @@ def _whole_sets(texts: list[bytes]) -> pa.StructArray:
     sets = [shingle_set(t).tobytes() for t in texts]
     ids = [xxhash.xxh64_intdigest(s) - (1 << 63) if s else None for s in sets]
     return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], names=["set_id", "shingles"])
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the smallest id of every near-duplicate component, in one row.
+
+    Documents without words or without an id all stay.
+    """
+    found = stored(near_duplicate_components(docs, id_col, text_col)).select(
+        F.col(id_col).alias("found_id"), "n_shingles", "component_id")
+    copies = broadcast_if_small(found.where("n_shingles > 0").groupBy("found_id").agg(
+        F.min("component_id").alias("lowest"), F.count("*").alias("rows")).where("lowest < found_id OR rows > 1"))
+    packed = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.coalesce(
+        docs[text_col].rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("worded"))
+    joined = packed.join(copies, (F.col("id") == F.col("found_id")) & F.col("worded"), "left")
+    alone = joined.where("found_id IS NULL").select("row.*")
+    repeated = joined.where("lowest = found_id AND rows > 1").dropDuplicates(["id"]).select("row.*")
+    return alone.unionByName(repeated)
