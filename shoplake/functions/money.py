@@ -15,10 +15,16 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Input precision: quantity to 1/1000 unit, price to 1/10000, discount to 1/10000 percent.
-QUANTITY_TYPE = "decimal(12,3)"
-PRICE_TYPE = "decimal(14,4)"
-DISCOUNT_TYPE = "decimal(9,4)"
+# Decimal types for quantity, price and 100 - discount. Their digits together
+# fit Spark's 38, so a product is exact. Each line uses the first row of types
+# that holds its three values: usual amounts, large ones, finely divided ones.
+INPUT_TYPES = (
+    ("decimal(12,3)", "decimal(14,4)", "decimal(9,4)"),
+    ("decimal(17,2)", "decimal(13,2)", "decimal(6,2)"),
+    ("decimal(12,8)", "decimal(13,4)", "decimal(9,4)"),
+    ("decimal(10,2)", "decimal(16,12)", "decimal(9,4)"),
+)
+COUNT_TYPE = "decimal(9,4)"
 COUNT_TYPE = "decimal(20,0)"
 # Cents (and sums of cents) carry 11 decimal places; quotients are whole numbers.
 EXACT_TYPE = "decimal(38,11)"
@@ -29,17 +35,27 @@ def _half() -> Column:
     return F.lit(Decimal("0.5"))
 
 
-def line_cents(quantity: Column, unit_price: Column, discount_percent: Column) -> Column:
-    """Exact line revenue in cents (decimal(38,11)); null when any input is null.
+def line_cents(quantity: Column, unit_price: Column, discount_percent: Column,
+               line_id: Column | None = None) -> Column:
+    """Exact line revenue in cents (decimal(38,11)); null only when an input is null.
 
-    An input beyond its type's range (a quantity over a billion units, a
-    discount beyond +-100000 percent) also gives null rather than failing the
-    whole job.
+    Nothing is rounded: a line whose revenue has more digits than a decimal
+    can hold stops the job with an error that names ``line_id``.
     """
-    q = quantity.try_cast(QUANTITY_TYPE)
-    p = unit_price.try_cast(PRICE_TYPE)
-    factor = F.lit(Decimal("100")) - discount_percent.try_cast(DISCOUNT_TYPE)
-    return q * p * factor
+    missing = quantity.isNull() | unit_price.isNull() | discount_percent.isNull()
+    name = F.lit("?") if line_id is None else F.coalesce(line_id.cast("string"), F.lit("?"))
+    result = F.raise_error(F.concat(F.lit("revenue of order line "), name, F.lit(" has too many digits"))).cast(EXACT_TYPE)
+    for types in reversed(INPUT_TYPES):
+        q, p, d = (value.try_cast(kind) for value, kind in zip((quantity, unit_price, discount_percent), types, strict=True))
+        same = [F.coalesce(kept.cast("double") == value.cast("double"), F.lit(False)) for kept, value in (
+            (q, quantity), (p, unit_price), (d, discount_percent))]
+        product = q * p * (F.lit(Decimal("100")) - d)
+        exact = product.try_cast(EXACT_TYPE)
+        if types is not INPUT_TYPES[0]:
+            # Only finer types can have decimals beyond the result's.
+            same.append(F.coalesce(exact.cast("string").cast("decimal(38,18)") == product.cast("decimal(38,18)"), F.lit(False)))
+        result = F.when(same[0] & same[1] & same[2] & (same[3] if len(same) > 3 else F.lit(True)), exact).otherwise(result)
+    return F.when(~missing, result)
 
 
 def cents_to_amount(cents: Column) -> Column:

@@ -9,8 +9,6 @@ that publish tables write under :func:`shoplake.session.output_root`.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import cleaning, cohorts, constraints, revenue, segments, trends, validation
@@ -92,13 +90,9 @@ def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict load; when constraints fail nothing is written and no rows are returned."""
+    """Strict load; raises ``ConstraintViolationError`` naming each failed check, writing nothing."""
     st = refresh.stores(spark, output_root(spark, data_dir))
-    try:
-        return refresh.load_warehouse(_clean(spark, data_dir), st["warehouse"])
-    except refresh.ConstraintViolationError as err:
-        logging.getLogger(__name__).warning("%s", err)
-        return spark.createDataFrame([], "table string, row_count bigint")
+    return refresh.load_warehouse(_clean(spark, data_dir), st["warehouse"])
 
 
 def load_warehouse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +312,22 @@ def ad_hoc_sql(spark: SparkSession, data_dir: str, statements: str | list[str] =
 
 # ------------------------------------------------------------ streaming
 
+def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_by_region(_wh(spark, data_dir))
+
+
+def status_revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.status_revenue_split(_wh(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.products_bought_together(_wh(spark, data_dir))
+
+
+def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.registration_cohorts(_clean(spark, data_dir).customers, _wh(spark, data_dir))
+
+
 def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{output_root(spark, data_dir)}/streams/{job}"
 

@@ -134,3 +134,18 @@ def cohort_revenue(wh: Warehouse) -> DataFrame:
             .agg(F.sum("cents").alias("cents"), F.count("*").cast("bigint").alias("customers"))
             .select("cohort_month", "month_index", cents_to_amount(F.col("cents")).alias("revenue"),
                     "customers"))
+
+
+def registration_cohorts(customers: DataFrame, wh: Warehouse) -> DataFrame:
+    """Customers per registration month and first-order month, with the mean days between the two.
+
+    ``customers`` are the cleaned rows; a customer registers on the earliest of
+    their registration dates. A null month is a group of its own, without a mean.
+    """
+    registered = customers.groupBy("customer_id").agg(
+        F.min(F.to_date(F.col("registration_date").try_cast("timestamp_ntz"))).alias("day"))
+    days = F.date_diff("first_order_date", "day")
+    return (registered.join(customer_days(wh.orders), "customer_id", "left")
+            .groupBy(F.date_format("day", "yyyy-MM").alias("registration_month"),
+                     F.date_format("first_order_date", "yyyy-MM").alias("cohort_month"))
+            .agg(F.count("*").alias("customers"), F.avg(days).alias("avg_days_to_first_order")))

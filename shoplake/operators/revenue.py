@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import cents_to_amount, growth_percent, mean_cents_to_amount
+from shoplake.functions.text import strip
 from shoplake.operators.sales import customer_sales, exact_order_totals, purchases, top_rows
 from shoplake.plans.warehouse import Warehouse
 
+REGIONS = ("NORTH", "SOUTH", "EAST", "WEST", "CENTRAL")
+
 
 def monthly_revenue(wh: Warehouse) -> DataFrame:
     """``year_month, revenue``: sales revenue per calendar month (null month for null dates)."""
@@ -23,6 +26,46 @@ def monthly_revenue(wh: Warehouse) -> DataFrame:
             .select("year_month", cents_to_amount(F.col("cents")).alias("revenue")))
 
 
+def status_revenue_split(wh: Warehouse) -> DataFrame:
+    """``status, year_month, revenue``: sales revenue by the order's latest status and its order month."""
+    return (exact_order_totals(wh).groupBy("status", "year_month")
+            .agg(F.sum("cents").alias("cents"))
+            .select("status", "year_month", cents_to_amount(F.col("cents")).alias("revenue")))
+
+
+def revenue_by_region(wh: Warehouse) -> DataFrame:
+    """``region_code, year_month, known_region, revenue``; codes stripped and upper-cased, blank ones null."""
+    code = F.upper(strip("region_code"))
+    return (exact_order_totals(wh).withColumn("region_code", F.when(code != "", code))
+            .groupBy("region_code", "year_month")
+            .agg(F.sum("cents").alias("cents"))
+            .select("region_code", "year_month",
+                    F.coalesce(F.col("region_code").isin(*REGIONS), F.lit(False)).alias("known_region"),
+                    cents_to_amount(F.col("cents")).alias("revenue")))
+
+
+def products_bought_together(wh: Warehouse) -> DataFrame:
+    """Every pair of products that share an order, with how often they do and the lift over chance.
+
+    Pairs form within an order, so their number follows the size of orders and
+    not how often a product sells.
+    """
+    sales = purchases(wh.order_items).join(wh.orders.select("order_id"), "order_id", "left_semi")
+    baskets = sales.select("order_id", "product_id").distinct()
+    counts = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+    total = baskets.agg(F.count_distinct("order_id").alias("all_orders"))
+    pairs = (baskets.withColumnRenamed("product_id", "product_a")
+             .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
+             .filter("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count("*").alias("orders_together")))
+    return (pairs.join(counts.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+            .join(counts.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+            .crossJoin(F.broadcast(total))
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * F.col("all_orders")
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 def revenue_by_customer(wh: Warehouse) -> DataFrame:
     """``customer_id, customer_name, total_revenue`` for warehouse customers with sales."""
     spend = customer_sales(wh).select("customer_id", "cents")

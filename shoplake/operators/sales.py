@@ -28,7 +28,7 @@ def purchases(order_items: DataFrame) -> DataFrame:
     """Purchase lines with their exact revenue in ``cents`` (null when the price is null)."""
     return (order_items.filter(F.col("quantity") > 0)
             .withColumn("cents", line_cents(F.col("quantity"), F.col("unit_price"),
-                                            F.col("discount_percent"))))
+                                            F.col("discount_percent"), F.col("item_id"))))
 
 
 def order_sales(order_items: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def order_sales(order_items: DataFrame) -> DataFrame:
 
 
 def exact_order_totals(wh: Warehouse) -> DataFrame:
-    """Sales orders: id, customer, date, calendar keys, line counts and exact total in cents."""
-    orders = wh.orders.select("order_id", "customer_id", "order_date")
+    """Sales orders: id, customer, date, status, region, calendar keys, line counts and exact total in cents."""
+    orders = wh.orders.select("order_id", "customer_id", "order_date", "status", "region_code")
     return (order_sales(wh.order_items).join(orders, "order_id")
             .withColumn("order_day", F.to_date("order_date"))
             .withColumn("year_month", year_month(F.col("order_date")))

@@ -16,7 +16,6 @@ _FOLDERS = (_HERE.parent / "operators", _HERE, _HERE.parent / "sources")
 # Job name -> reference statement file, where the two names differ.
 _FILE_FOR = {
     "clean_all_tables": "cleaning_log",
-    "load_warehouse": "strict_load_counts",
     "load_warehouse_lenient": "warehouse_load_counts",
     "refresh_all": "refresh_counts",
     "export_reports": "report_row_counts",

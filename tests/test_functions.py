@@ -7,6 +7,7 @@ import math
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -106,3 +107,17 @@ def test_ratio_and_growth(spark):
     got = [r[0] for r in g.select(growth_percent(F.col("c"), F.col("p"))).collect()]
     assert got == [50.0, -150.0, None, None, -66.67]
     assert Decimal("66.665").quantize(Decimal("0.01"), ROUND_HALF_UP) == Decimal("66.67")
+
+
+def test_line_revenue_is_exact_for_large_and_fine_values(spark):
+    rows = [(2e9, 1.0, 0.0, 2e11), (0.0004, 1000.0, 0.0, 40.0), (3.0, 19.99, 12.5, 5247.375),
+            (1.0, 0.123456789, 5.0, 11.728394955), (1.0, 1e7, 100.0, 0.0), (1.0, None, 0.0, None)]
+    df = spark.createDataFrame(rows, "q double, p double, d double, want double")
+    for r in df.select("*", line_cents(F.col("q"), F.col("p"), F.col("d")).alias("got")).collect():
+        assert (None if r.got is None else float(r.got)) == r.want
+
+
+def test_revenue_beyond_decimals_names_the_line(spark):
+    df = spark.createDataFrame([(1e30, 1.0, 0.0)], "q double, p double, d double")
+    with pytest.raises(Exception, match="order line 77 has too many digits"):
+        df.select(line_cents(F.col("q"), F.col("p"), F.col("d"), F.lit(77))).collect()
