@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrow_text import mix, text_groups
@@ -28,10 +28,13 @@ from shoplake.llm.frames import broadcast_if_small
 
 WINDOW = 50
 NAME_BYTES = 16
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 2 << 20
+# Segments take about four times the room of their text, so they go to this many times the usual partitions.
+BUCKETS = 4
 # Removed runs of at most this many documents (some MB) are broadcast to the texts.
 BROADCAST_DOCUMENTS = 500_000
-HEADER = np.dtype([("name", np.uint64), ("doc", np.int64), ("key", np.int64), ("at", np.int64), ("size", np.int64)])
+# A segment: its windows' name, the document, a mark that tells apart texts with one id, its place and size.
+HEADER = np.dtype([("name", np.uint32), ("doc", np.int64), ("mark", np.uint32), ("at", np.int64), ("size", np.int64)])
 
 
 def packed_words(data: np.ndarray) -> np.ndarray:
@@ -116,8 +119,11 @@ class WindowOwners:
         return self.docs[np.searchsorted(self.windows, windows)]
 
 
-def _shard(heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The shard's distinct windows and their smallest documents; each window's number, segment and offset."""
+def _shard(heads: np.ndarray, text: np.ndarray, merged: bool) -> tuple[np.ndarray, ...]:
+    """The shard's distinct windows and their smallest documents; each window's number, segment and offset.
+
+    The windows themselves are needed only if the shard is ``merged`` with others.
+    """
     ranks = suffix_ranks(text)
     segment = np.repeat(np.arange(len(heads)), heads["size"])[:len(ranks)]
     offset = np.arange(len(ranks)) - (np.cumsum(heads["size"]) - heads["size"])[segment]
@@ -126,59 +132,74 @@ def _shard(heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
     _, one, number = np.unique(ranks[places], return_index=True, return_inverse=True)
     docs = np.full(len(one), np.iinfo(np.int64).max)
     np.minimum.at(docs, number, heads["doc"][segment[places]])
-    windows = np.lib.stride_tricks.sliding_window_view(text, WINDOW)[places[one]]
+    windows = np.lib.stride_tricks.sliding_window_view(text, WINDOW)[places[one]] if merged else np.zeros((0, WINDOW), np.uint8)
     return np.ascontiguousarray(windows).view(f"S{WINDOW}").ravel(), docs, number, segment[places], offset[places]
 
 
-def repeated_runs(heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document key, start, end) of runs of windows that a smaller document holds as well."""
+def _gather(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The pieces of the text at ``starts``, joined."""
+    return text[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def repeated_runs(heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(document, mark, start, end) of runs of windows that a smaller document holds as well.
+
+    Segments are taken in the order of their names, so equal windows share a
+    shard unless one name fills several, whose windows are then merged.
+    """
+    starts = np.cumsum(heads["size"]) - heads["size"]
     order = np.argsort(heads["name"], kind="stable")
-    named, docs = heads["name"][order], heads["doc"][order]
-    first = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]])[:len(named)])
-    if not len(first):
-        return (np.zeros(0, np.int64),) * 3
-    shared = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first)
-    wanted = np.zeros(len(heads), bool)
-    wanted[order] = np.repeat(shared, np.diff(np.append(first, len(named))))
-    text, heads = text[np.repeat(wanted, heads["size"])], heads[wanted]
-    ends = np.cumsum(heads["size"])
-    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, SHARD_BYTES)[1:]))
-    shards, owners = [], WindowOwners()
-    for part in np.split(np.arange(len(heads)), cuts):
-        if len(part):
-            begin = ends[part[0]] - heads["size"][part[0]]
-            shards.append((heads[part], *_shard(heads[part], text[begin:ends[part[-1]]])))
-            owners.add(*shards[-1][1:3])
-    keys, starts, stops = [], [], []
-    for own, windows, _, number, segment, offset in shards:
-        late = owners.find(windows)[number] < own["doc"][segment]
-        place = own["at"][segment[late]] + offset[late]
-        which = segment[late]
-        new = np.concatenate([[True], (which[1:] != which[:-1]) | (place[1:] != place[:-1] + 1)])[:len(place)]
-        last = np.append(new[1:], True)[:len(place)]
-        keys.append(own["key"][which[new]])
-        starts.append(place[new])
-        stops.append(place[last] + WINDOW)
-    join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
-    return join(keys), join(starts), join(stops)
+    heads, starts = heads[order], starts[order]
+    first = np.flatnonzero(np.diff(heads["name"].astype(np.int64), prepend=-1))
+    lengths = np.diff(np.append(first, len(heads)))
+    shared = np.zeros(0, bool) if not len(first) else (
+        np.minimum.reduceat(heads["doc"], first) < np.maximum.reduceat(heads["doc"], first))
+    wanted = np.repeat(shared, lengths)
+    heads, starts, lengths = heads[wanted], starts[wanted], lengths[shared]
+    before = np.cumsum(heads["size"]) - heads["size"]
+    batch = np.repeat(before[np.cumsum(lengths) - lengths] // SHARD_BYTES, lengths)
+    out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 4]
+    for rows in np.split(np.arange(len(heads)), np.flatnonzero(np.diff(batch)) + 1):
+        shards, owners = [], WindowOwners()
+        part = (before[rows] - before[rows[:1]]) // (2 * SHARD_BYTES)
+        for own in np.split(rows, np.flatnonzero(np.diff(part)) + 1):
+            if len(own):
+                shards.append((heads[own], *_shard(heads[own], _gather(text, starts[own], heads["size"][own]), bool(part[-1]))))
+        if len(shards) > 1:
+            for shard in shards:
+                owners.add(*shard[1:3])
+        out += [_late_runs(owners, *shard) for shard in shards]
+    return tuple(map(np.concatenate, zip(*out, strict=True)))
+
+
+def _late_runs(owners: WindowOwners, heads: np.ndarray, windows: np.ndarray, docs: np.ndarray, number: np.ndarray,
+               segment: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of a shard's windows whose smallest document comes before the segment's own."""
+    first = owners.find(windows) if len(owners.docs) else docs
+    late = first[number] < heads["doc"][segment]
+    segment, place = segment[late], heads["at"][segment[late]] + offset[late]
+    new = np.concatenate([[True], (segment[1:] != segment[:-1]) | (place[1:] != place[:-1] + 1)])[:len(place)]
+    last = np.append(new[1:], True)[:len(place)]
+    own = heads[segment[new]]
+    return own["doc"], own["mark"].astype(np.int64), place[new], place[last] + WINDOW
 
 
 def _pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    packer = zstandard.ZstdCompressor(level=1)
+    packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
-        ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
+        ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
         for begin, group in text_groups(batch.column("text")):
             heads, pieces = [], []
             for row, text in enumerate(group, begin):
                 for name, start, end in segments(text):
                     head = np.zeros(len(name), HEADER)
-                    head["name"], head["doc"], head["key"], head["at"], head["size"] = (
-                        name, ids[row], keys[row], start, end - start)
+                    head["name"], head["doc"], head["mark"], head["at"], head["size"] = (
+                        name & np.uint64(0xFFFFFFFF), ids[row], marks[row], start, end - start)
                     heads.append(head)
                     pieces += [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
             if heads:
                 heads = np.concatenate(heads)
-                bucket = (mix(heads["name"]) % np.uint64(buckets)).astype(np.int64)
+                bucket = (mix(heads["name"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 numbers, first = np.unique(bucket[order], return_index=True)
                 parts = np.split(order, first[1:])
@@ -189,10 +210,11 @@ def _pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
 
 
 def _unpack_heads(packed: bytes) -> np.ndarray:
-    columns = np.frombuffer(packed, np.int64).reshape(len(HEADER.names), -1)
-    heads = np.zeros(columns.shape[1], HEADER)
-    for name, column in zip(HEADER.names, columns, strict=True):
-        heads[name] = column.view(HEADER[name])
+    n, at = len(packed) // HEADER.itemsize, 0
+    heads = np.zeros(n, HEADER)
+    for name in HEADER.names:
+        heads[name] = np.frombuffer(packed, HEADER[name], n, at)
+        at += n * HEADER[name].itemsize
     return heads
 
 
@@ -203,23 +225,26 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads += [_unpack_heads(unpack(h.as_py())) for h in batch.column("heads")]
         texts += [unpack(t.as_py()) for t in batch.column("text")]
     runs = repeated_runs(np.concatenate(heads), np.frombuffer(b"".join(texts), np.uint8))
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in runs], names=["key", "start", "end"])
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in runs], names=["id", "mark", "start", "end"])
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(key, runs): per document, the (start, end) byte runs that smaller documents hold as well.
+    """(id, mark, runs): per document, the (start, end) byte runs that smaller documents hold as well.
 
-    ``key`` is a hash of id and text. Runs may touch or overlap. Documents
+    ``mark`` is a hash of the text. Runs may touch or overlap. Documents
     without an id are neither searched nor compared with.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("key"),
+        F.col(id_col).cast("long").alias("id"), _mark(F.col(text_col)).alias("mark"),
         F.col(text_col).cast("binary").alias("text"))
     packed = rows.mapInArrow(lambda batches: _pack(batches, buckets), "bucket long, heads binary, text binary")
-    found = packed.repartition(buckets, "bucket").mapInArrow(_find, "key long, start long, end long")
-    return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    found = packed.repartition(buckets, "bucket").mapInArrow(_find, "id long, mark long, start long, end long")
+    return found.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, id_col: str = "doc_id",
@@ -231,8 +256,9 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, id_
     """
     kept = docs.columns if keep is None else keep
     runs = broadcast_if_small(repeated_passages(docs, id_col, text_col), BROADCAST_DOCUMENTS)
-    joined = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.xxhash64(id_col, text_col).alias("key"),
-                         F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias("text")).join(runs, "key", "left")
+    joined = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.col(id_col).cast("long").alias("id"),
+                         _mark(F.col(text_col)).alias("mark"), F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias(
+                             "text")).join(runs, ["id", "mark"], "left")
     begin = F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"),
                      F.array().cast("array<struct<start:long,end:long>>").alias("done"))
 

@@ -52,7 +52,7 @@ def test_shards_merged_by_binary_search_give_the_same(monkeypatch):
     rng = np.random.default_rng(3)
     text = np.frombuffer(bytes(rng.choice(list(b"ab"), 60)) * 40 + bytes(rng.choice(list(b"ab"), 6000)), np.uint8)
     heads = np.zeros(len(text) // 60, suffix_dedup.HEADER)
-    heads["doc"] = heads["key"] = rng.permutation(len(heads))
+    heads["doc"] = rng.permutation(len(heads))
     heads["size"] = 60
     read = lambda: sorted(zip(*(x.tolist() for x in suffix_dedup.repeated_runs(heads, text)), strict=True))
     whole = read()
