@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ BUCKETS = 4
 # Removed runs of at most this many documents (some MB) are broadcast to the texts.
 BROADCAST_DOCUMENTS = 500_000
 # A segment: its windows' name, the document, a mark that tells apart texts with one id, its place and size.
-HEADER = np.dtype([("name", np.uint32), ("doc", np.int64), ("mark", np.uint32), ("at", np.int64), ("size", np.int64)])
+HEADER = np.dtype([("name", np.uint32), ("doc", np.int64), ("mark", np.uint16), ("at", np.int64), ("size", np.int64)])
 
 
 def packed_words(data: np.ndarray) -> np.ndarray:
@@ -141,11 +142,23 @@ def _gather(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return text[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
+def _later_copies(heads: np.ndarray, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which segments equal a whole segment of a smaller document; they need no sorting."""
+    data = memoryview(text)
+    digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(
+        starts.tolist(), (starts + heads["size"]).tolist(), strict=True)), np.uint64, len(heads))
+    _, number = np.unique(digests, return_inverse=True)
+    lowest = np.full(len(heads), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, number, heads["doc"])
+    return heads["doc"] > lowest[number]
+
+
 def repeated_runs(heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
     """(document, mark, start, end) of runs of windows that a smaller document holds as well.
 
     Segments are taken in the order of their names, so equal windows share a
-    shard unless one name fills several, whose windows are then merged.
+    shard unless one name fills several, whose windows are then merged. Later
+    copies of whole segments are settled before.
     """
     starts = np.cumsum(heads["size"]) - heads["size"]
     order = np.argsort(heads["name"], kind="stable")
@@ -155,10 +168,14 @@ def repeated_runs(heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]
     shared = np.zeros(0, bool) if not len(first) else (
         np.minimum.reduceat(heads["doc"], first) < np.maximum.reduceat(heads["doc"], first))
     wanted = np.repeat(shared, lengths)
-    heads, starts, lengths = heads[wanted], starts[wanted], lengths[shared]
+    heads, starts, group = heads[wanted], starts[wanted], np.repeat(np.arange(len(first)), lengths)[wanted]
+    copies = _later_copies(heads, starts, text)
+    whole = heads[copies]
+    heads, starts, group = heads[~copies], starts[~copies], group[~copies]
+    lengths = np.unique(group, return_counts=True)[1]
     before = np.cumsum(heads["size"]) - heads["size"]
     batch = np.repeat(before[np.cumsum(lengths) - lengths] // SHARD_BYTES, lengths)
-    out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 4]
+    out = [(whole["doc"], whole["mark"].astype(np.int64), whole["at"], whole["at"] + whole["size"])]
     for rows in np.split(np.arange(len(heads)), np.flatnonzero(np.diff(batch)) + 1):
         shards, owners = [], WindowOwners()
         part = (before[rows] - before[rows[:1]]) // (2 * SHARD_BYTES)
@@ -229,7 +246,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mark(text: Column) -> Column:
-    return F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.xxhash64(text).bitwiseAND(F.lit(0xFFFF))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
