@@ -20,6 +20,21 @@ def _towards_minimum(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether any node still has two smaller neighbours, or one that has a smaller neighbour itself."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return not nodes.where("below > 1 OR below = 1 AND above = 1").isEmpty()
+
+
+def hook(edges: DataFrame) -> DataFrame:
+    """One round towards stars: edges (a, b), a > b, that connect the same nodes over shorter paths."""
+    ordered = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return stored(_towards_minimum(_towards_minimum(ordered, False), True))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (a, b); the root is the component's smallest node.
 
@@ -27,11 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest one until every component is a star, which takes about log n
     rounds. Each round writes the edges to the shared checkpoint folder.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
-    while True:
-        edges = stored(_towards_minimum(_towards_minimum(edges, False), True))
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-            return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    edges = hook(edges)
+    while _unsettled(edges):
+        edges = hook(edges)
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

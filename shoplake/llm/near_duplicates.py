@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrow_text import annotate_texts, hash_words, window_hashes
-from shoplake.llm.components import connected_components
+from shoplake.llm.components import connected_components, hook
 from shoplake.llm.frames import broadcast_if_small, stored
 
 SHINGLE_WORDS = 5
@@ -207,10 +207,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
             F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
         blocks = _blocks(labelled.select("band", "set_id", "label"), sizes.where("low < high").select("band", "n"),
                          step, end == BANDS)
-        new = blocks.join(sets, "set_id").select("block", "set_id", "label", "shingles").repartition(
-            "block").sortWithinPartitions("block").mapInArrow(_join_blocks, "a long, b long")
-        edges = stored(new if edges is None else edges.unionByName(new))
-        roots = broadcast_if_small(connected_components(edges))
+        new = stored(blocks.join(sets, "set_id").select("block", "set_id", "label", "shingles").repartition(
+            "block").sortWithinPartitions("block").mapInArrow(_join_blocks, "a long, b long"))
+        edges = new if edges is None else edges.unionByName(new)
+        if end < BANDS:
+            # Labels only save comparisons, so a node's smallest neighbour will do.
+            edges = hook(edges)
+            roots = broadcast_if_small(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+    roots = broadcast_if_small(connected_components(edges))
 
     lowest = classes.select("set_id", "first_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
