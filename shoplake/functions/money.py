@@ -24,7 +24,6 @@ INPUT_TYPES = (
     ("decimal(12,8)", "decimal(13,4)", "decimal(9,4)"),
     ("decimal(10,2)", "decimal(16,12)", "decimal(9,4)"),
 )
-COUNT_TYPE = "decimal(9,4)"
 COUNT_TYPE = "decimal(20,0)"
 # Cents (and sums of cents) carry 11 decimal places; quotients are whole numbers.
 EXACT_TYPE = "decimal(38,11)"

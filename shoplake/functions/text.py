@@ -79,12 +79,16 @@ def title_case(c: Column | str) -> Column:
 
     Runs are maximal sequences of letters of any script, so ``t-shirt`` gives
     ``T-Shirt`` and ``3d`` gives ``3D``; every other character is unchanged.
+    A letter whose other case is several characters (``ß``, ``ﬁ``) has no
+    single capital and stays, so that a second pass changes nothing.
     """
+    first = lambda r: F.substring(r, 1, 1)
+    capital = lambda r: F.when(F.length(F.upper(first(r))) == 1, F.upper(first(r))).otherwise(first(r))
     runs = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
     cased = F.transform(
         runs,
         lambda r: F.when(r.rlike(r"^\p{L}"),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+                         F.concat(capital(r), F.lower(F.translate(F.substring(r, 2, 1 << 30), "İ", "i"))))
         .otherwise(r),
     )
     return F.when(_col(c).isNotNull(), F.array_join(cased, ""))

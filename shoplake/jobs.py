@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import cleaning, cohorts, constraints, revenue, segments, trends, validation
+from shoplake.operators import cleaning, cohorts, constraints, history, revenue, segments, trends, validation
 from shoplake.operators.reports import run_named_report as _run_named_report
 from shoplake.plans import refresh
 from shoplake.plans.warehouse import build_warehouse, load_counts
 from shoplake.schema import DEFAULT_AS_OF
 from shoplake.session import output_root
 from shoplake.sources.raw import read_raw_tables
+from shoplake.sources.store import TableStore
 
 
 def _raw(spark, data_dir):
@@ -51,9 +52,36 @@ def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_order_items(raw.order_items, raw.orders, raw.products)
 
 
+def _published(spark: SparkSession, data_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace the published table ``name`` and return what was written."""
+    store = TableStore(spark, f"{output_root(spark, data_dir)}/{name}")
+    return store.read(name, store.publish({name: table}))
+
+
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every removed line with its reason as the quarantine table."""
     raw = _raw(spark, data_dir)
-    return cleaning.rejected_order_lines(raw.order_items, raw.orders, raw.products)
+    rejected = cleaning.rejected_order_lines(raw.order_items, raw.orders, raw.products)
+    return _published(spark, data_dir, "rejected_order_lines", rejected)
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every version of each order with the period it was valid."""
+    return _published(spark, data_dir, "order_history", history.order_history(_raw(spark, data_dir).orders))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str, days: int = history.LATE_AFTER_DAYS) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return history.late_arrival_report(raw.orders, raw.order_items, days)
+
+
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the wide sales table."""
+    return _published(spark, data_dir, "sales_mart", revenue.sales_mart(_wh(spark, data_dir)))
+
+
+def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.product_margins(_wh(spark, data_dir))
 
 
 def reconcile_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,8 @@ def corrupt_order_items(items: DataFrame, orders: DataFrame,
     qty = (F.when(_pick(k, 100, 3), -F.abs(F.col("quantity")))
            .when(_pick(k + 50, 200, 1), F.lit(0.0))
            .otherwise(F.col("quantity")))
+    # Plain digits with at least one decimal, never an exponent.
+    qty_text = F.regexp_replace(F.replace(F.format_number(qty, 10), F.lit(","), F.lit("")), r"(\.[0-9]+?)0*$", "$1")
     disc = F.when(_pick(k + 17, 1000, 3), F.col("discount_percent") + 150).otherwise(F.col("discount_percent"))
     disc_text = F.when(_pick(k + 29, 100, 1), F.concat(disc.cast("string"), F.lit("%"))).otherwise(disc.cast("string"))
     order_id = F.when(_pick(k + 41, 500, 1), F.col("order_id") + ORPHAN_OFFSET).otherwise(F.col("order_id"))
@@ -95,11 +97,10 @@ def corrupt_order_items(items: DataFrame, orders: DataFrame,
                            .alias("ingested_at"))
     out = (items.join(stamps, "order_id", "left")
            .select("item_id", order_id.alias("order_id"), "product_id",
-                   F.format_number(qty, 1).alias("quantity"), "unit_price",
+                   qty_text.alias("quantity"), "unit_price",
                    disc_text.alias("discount_percent"),
                    F.coalesce("ingested_at", F.timestamp_add("SECOND", F.lit(-1), ts_literal(as_of)))
                    .alias("ingested_at")))
-    out = out.withColumn("quantity", F.regexp_replace("quantity", ",", ""))
     return _shaped(_with_repeats(out, "item_id", 500, 1), "order_items_raw")
 
 

@@ -32,12 +32,15 @@ def _partitions(df: DataFrame) -> int:
 
 def positions(df: DataFrame, order_by: list[Column], partition_by: list[str] | None = None,
               weight: Column | None = None, name: str = "position",
-              num_partitions: int | None = None, size_name: str | None = None) -> DataFrame:
+              num_partitions: int | None = None, size_name: str | None = None,
+              few_groups: bool = False) -> DataFrame:
     """Adds ``name``: 1-based running count (or running ``weight`` sum) in ``order_by`` order.
 
     ``order_by`` must be a total order within each group (append a unique key
     to break ties). With ``partition_by``, numbering restarts in each group.
-    ``size_name`` also adds each group's total weight. The input is
+    ``size_name`` also adds each group's total weight; with ``few_groups`` the
+    caller states that the groups are few enough to broadcast, so that rows are
+    not shuffled to a handful of keys. The input is
     evaluated once, into the checkpoint; everything returned reads from it.
     """
     groups = list(partition_by or [])
@@ -74,6 +77,8 @@ def positions(df: DataFrame, order_by: list[Column], partition_by: list[str] | N
         return out.crossJoin(F.broadcast(total))
     sizes = (per_part.groupBy(*groups).agg(F.sum("_cnt").cast("bigint").alias(size_name))
              .select(*[F.col(g).alias(f"_s_{i}") for i, g in enumerate(groups)], size_name))
+    if few_groups:
+        sizes = F.broadcast(sizes)
     cond = None
     for i, g in enumerate(groups):
         c = F.col(g).eqNullSafe(F.col(f"_s_{i}"))
@@ -95,9 +100,9 @@ def ntile_bucket(position: Column, n: Column, buckets: int) -> Column:
 
 
 def ntile(df: DataFrame, order_by: list[Column], buckets: int, name: str,
-          partition_by: list[str] | None = None) -> DataFrame:
+          partition_by: list[str] | None = None, few_groups: bool = False) -> DataFrame:
     """Adds ``name``: the equal-count bucket (1..buckets) of each row in ``order_by`` order."""
-    pos = positions(df, order_by, partition_by, name="_pos", size_name="_n")
+    pos = positions(df, order_by, partition_by, name="_pos", size_name="_n", few_groups=few_groups)
     return pos.withColumn(name, ntile_bucket(F.col("_pos"), F.col("_n"), buckets)).drop("_pos", "_n")
 
 

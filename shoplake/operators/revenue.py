@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import cents_to_amount, growth_percent, mean_cents_to_amount
+from shoplake.functions.dates import year_month
+from shoplake.functions.money import cents_to_amount, growth_percent, line_cents, mean_cents_to_amount
 from shoplake.functions.text import strip
 from shoplake.operators.sales import customer_sales, exact_order_totals, purchases, top_rows
 from shoplake.plans.warehouse import Warehouse
@@ -66,6 +67,39 @@ def products_bought_together(wh: Warehouse) -> DataFrame:
                      / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
 
 
+def product_margins(wh: Warehouse) -> DataFrame:
+    """Revenue, cost and gross margin of every product sold, at the catalog's unit cost.
+
+    Lines are reduced to one row per product before the catalog is joined.
+    Discounts lower revenue, not cost; without a unit cost there is no margin.
+    """
+    sold = (purchases(wh.order_items).filter(F.col("cents").isNotNull()).groupBy("product_id")
+            .agg(F.sum("cents").alias("revenue"), F.sum(F.col("quantity").cast("decimal(28,8)")).alias("units")))
+    exact = "decimal(37,11)"
+    priced = sold.join(wh.products, "product_id").select(
+        "product_id", "product_name", "category", F.col("revenue").cast(exact).alias("revenue"),
+        line_cents(F.col("units").cast("double"), F.col("cost_price"), F.lit(0.0), F.col("product_id"))
+        .cast(exact).alias("cost"))
+    return priced.select(
+        "product_id", "product_name", "category",
+        cents_to_amount(F.col("revenue")).alias("revenue"), cents_to_amount(F.col("cost")).alias("cost"),
+        cents_to_amount(F.col("revenue") - F.col("cost")).alias("gross_margin"),
+        (F.lit(0.0) - growth_percent(F.col("cost"), F.col("revenue"))).alias("margin_percent"))
+
+
+def sales_mart(wh: Warehouse) -> DataFrame:
+    """One row per sale with its order, customer, product and unrounded revenue, for analysts and dashboards."""
+    orders = wh.orders.select("order_id", "order_date", "status", "region_code", "customer_id")
+    customers = wh.customers.select("customer_id", "customer_name", "customer_type")
+    products = wh.products.select("product_id", "product_name", "category")
+    return (purchases(wh.order_items).join(orders, "order_id")
+            .join(products, "product_id", "left").join(customers, "customer_id", "left")
+            .select("item_id", "order_id", "order_date", year_month(F.col("order_date")).alias("year_month"),
+                    "status", "region_code", "customer_id", "customer_name", "customer_type",
+                    "product_id", "product_name", "category", "quantity", "unit_price", "discount_percent",
+                    (F.col("cents").cast("double") / 100).alias("line_revenue")))
+
+
 def revenue_by_customer(wh: Warehouse) -> DataFrame:
     """``customer_id, customer_name, total_revenue`` for warehouse customers with sales."""
     spend = customer_sales(wh).select("customer_id", "cents")

@@ -116,7 +116,7 @@ def _rfm_scored_exact(wh: Warehouse, anchor: dt.date | None = None) -> DataFrame
         F.struct(F.lit("m").alias("metric"), F.col("cents").cast(value_type).alias("value")),
     )).alias("s")).select("customer_id", "recency_days", "frequency", "cents", "s.metric", "s.value")
     order = [F.col("value").asc_nulls_first(), F.col("customer_id").asc()]
-    buckets = ntile(stacked, order, 5, "bucket", partition_by=["metric"])
+    buckets = ntile(stacked, order, 5, "bucket", partition_by=["metric"], few_groups=True)
     scores = (buckets.groupBy("customer_id")
               .agg(F.first("recency_days").alias("recency_days"),
                    F.first("frequency").alias("frequency"),

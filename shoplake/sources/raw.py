@@ -52,27 +52,51 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     )
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
-def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_csv_text(spark: SparkSession, path: str, name: str, multi_line: bool) -> DataFrame:
+    """All columns of a feed as text by header name, plus ``_damaged``: the text of a record that does not fit."""
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    missing = [c for c in RAW_SCHEMAS[name].fieldNames() if c not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return (spark.read
+            .schema(T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_damaged"]]))
+            .option("header", True)
+            # A file whose header differs from the first one's fails instead of being misread.
+            .option("enforceSchema", False)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_damaged")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", multi_line)
+            .option("escape", '"')
+            .csv(path))
+
+
+def damaged_csv_records(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
+    """``feed, record``: the text of every record with too few or too many fields."""
+    df = _read_csv_text(spark, path, name, multi_line)
+    # Spark refuses to read the damaged text alone, so a column goes with it.
+    first = F.col(RAW_SCHEMAS[name].fieldNames()[0])
+    return (df.filter(F.col("_damaged").isNotNull() & (F.length(F.coalesce(first, F.lit(""))) >= 0))
+            .select(F.lit(name).alias("feed"), F.col("_damaged").alias("record")))
+
+
+def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
     """One header CSV feed read as text, with null tokens mapped to null.
 
+    Columns go by header name; a missing one is an error. Damaged records are
+    left out here and returned by :func:`damaged_csv_records`. Without
+    ``multi_line`` Spark can split large files, but values must not contain
+    line breaks.
+
     Text columns keep their exact characters (padding included); key,
     price and timestamp columns are then cast to the raw table's types, a
     value that does not fit becoming null.
     """
     schema = RAW_SCHEMAS[name]
-    df = (spark.read
-          .schema(_text_schema(schema))
-          .option("header", True)
-          .option("mode", "PERMISSIVE")
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .option("multiLine", True)
-          .option("escape", '"')
-          .csv(path))
+    first = F.col(schema.fieldNames()[0])
+    df = _read_csv_text(spark, path, name, multi_line).filter(
+        F.col("_damaged").isNull() & (F.length(F.coalesce(first, F.lit(""))) >= 0))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -105,7 +129,7 @@ def read_clean_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     for name, schema in CLEAN_SCHEMAS.items():
         out[name] = (spark.read.schema(schema).option("header", True)
                      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                     .option("escape", '"').csv(f"{csv_dir.rstrip('/')}/{name}"))
+                     .option("multiLine", True).option("escape", '"').csv(f"{csv_dir.rstrip('/')}/{name}"))
     return out
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplake.schema import RAW_SCHEMAS
 from shoplake.sources.raw import RawTables
+from shoplake.sources.store import is_missing_path
 
 
 def feed_glob(data_dir: str, name: str) -> str:
@@ -43,7 +44,9 @@ class FeedLog:
         schema = RAW_SCHEMAS[self.name]
         try:
             df = self.spark.read.schema(schema).parquet(f"{self.root}/batch=*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], schema)
         return df.select([f.name for f in schema.fields])
 

@@ -66,6 +66,12 @@ def test_title_case(spark):
     assert again == got[:5]
 
 
+def test_title_case_twice_changes_nothing(spark):
+    values = ["ßtraw", "ﬁlter", "dİzi", "İSTANBUL", "ŉa", "ǆep"]
+    once = [r[0] for r in one_col(spark, values).select(title_case("v")).collect()]
+    assert [r[0] for r in one_col(spark, once).select(title_case("v")).collect()] == once
+
+
 def test_order_date_repair(spark):
     values = ["2024-03-05 10:11:12", " 5-3-2024 ", "05-03-2024", "2024-03-05", "31-02-2024",
               "2024-02-30 10:00:00", "2024-1-05", "2024-03-05 10:00:60", "unknown", "", None, "29-02-2024"]
