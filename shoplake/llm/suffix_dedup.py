@@ -34,8 +34,8 @@ SHARD_BYTES = 2 << 20
 BUCKETS = 4
 # Removed runs of at most this many documents (some MB) are broadcast to the texts.
 BROADCAST_DOCUMENTS = 500_000
-# A segment: its windows' name, the document, a mark that tells apart texts with one id, its place and size.
-HEADER = np.dtype([("name", np.uint32), ("doc", np.int64), ("mark", np.uint16), ("at", np.int64), ("size", np.int64)])
+# A segment: the document, a mark that tells apart texts with one id, its place and size. Its name follows from its text.
+HEADER = np.dtype([("doc", np.int64), ("mark", np.uint16), ("at", np.int64), ("size", np.int64)])
 
 
 def packed_words(data: np.ndarray) -> np.ndarray:
@@ -66,6 +66,16 @@ def segments(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
         yield names[first], begin + first, begin + np.append(first[1:], len(names)) + WINDOW - 1
 
 
+def segment_names(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The name that a segment's windows share, for the segments at ``starts`` of the joined text."""
+    names = np.zeros(len(starts), np.uint32)
+    for rows in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // SHARD_BYTES)) + 1):
+        if len(rows):
+            own = starts[rows]
+            names[rows] = window_names(text[own[0]:own[-1] + WINDOW])[own - own[0]].astype(np.uint32)
+    return names
+
+
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
     """For every position with a whole window, the rank of that window among all, equal for equal ones.
 
@@ -161,9 +171,10 @@ def repeated_runs(heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]
     copies of whole segments are settled before.
     """
     starts = np.cumsum(heads["size"]) - heads["size"]
-    order = np.argsort(heads["name"], kind="stable")
+    names = segment_names(text, starts)
+    order = np.argsort(names, kind="stable")
     heads, starts = heads[order], starts[order]
-    first = np.flatnonzero(np.diff(heads["name"].astype(np.int64), prepend=-1))
+    first = np.flatnonzero(np.diff(names[order].astype(np.int64), prepend=-1))
     lengths = np.diff(np.append(first, len(heads)))
     shared = np.zeros(0, bool) if not len(first) else (
         np.minimum.reduceat(heads["doc"], first) < np.maximum.reduceat(heads["doc"], first))
@@ -206,17 +217,17 @@ def _pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
     for batch in batches:
         ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
         for begin, group in text_groups(batch.column("text")):
-            heads, pieces = [], []
+            heads, names, pieces = [], [], []
             for row, text in enumerate(group, begin):
                 for name, start, end in segments(text):
                     head = np.zeros(len(name), HEADER)
-                    head["name"], head["doc"], head["mark"], head["at"], head["size"] = (
-                        name & np.uint64(0xFFFFFFFF), ids[row], marks[row], start, end - start)
+                    head["doc"], head["mark"], head["at"], head["size"] = ids[row], marks[row], start, end - start
                     heads.append(head)
+                    names.append(name.astype(np.uint32))
                     pieces += [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
             if heads:
                 heads = np.concatenate(heads)
-                bucket = (mix(heads["name"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+                bucket = (mix(np.concatenate(names).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 numbers, first = np.unique(bucket[order], return_index=True)
                 parts = np.split(order, first[1:])

@@ -54,6 +54,8 @@ def test_shards_merged_by_binary_search_give_the_same(monkeypatch):
     heads = np.zeros(len(text) // 60, suffix_dedup.HEADER)
     heads["doc"] = rng.permutation(len(heads))
     heads["size"] = 60
+    # One name for all segments, as a frequent passage gives them, fills several shards.
+    monkeypatch.setattr(suffix_dedup, "segment_names", lambda text, starts: np.zeros(len(starts), np.uint32))
     read = lambda: sorted(zip(*(x.tolist() for x in suffix_dedup.repeated_runs(heads, text)), strict=True))
     whole = read()
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 500)
