@@ -238,21 +238,6 @@ def clean_newest_lines(newest: DataFrame, known_orders: DataFrame, known_product
                                      "discount_percent")
 
 
-def rebalance_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A landing file stored as one large row group is read by a single task,
-    which would also parse and pre-aggregate alone. Large inputs span many
-    files and row groups and pass through untouched, without a shuffle. The
-    round-robin spread keeps column pruning; use it only in plans that do not
-    number rows by position.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def newest_parsed_lines(raw_items: DataFrame) -> DataFrame:
     """The newest record of each line, with quantity and discount already parsed.
 
@@ -262,7 +247,7 @@ def newest_parsed_lines(raw_items: DataFrame) -> DataFrame:
     use. Rows equal in ``item_id`` and ``ingested_at`` are copies, so the
     per-column newest values all come from the same record.
     """
-    parsed = rebalance_thin_scan(raw_items).select(
+    parsed = raw_items.select(
         "item_id", "order_id", "product_id", parse_number("quantity").alias("quantity"), "unit_price",
         parse_percent("discount_percent").alias("discount_percent"), "ingested_at")
     cols = ["order_id", "product_id", "quantity", "unit_price", "discount_percent"]

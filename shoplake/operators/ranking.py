@@ -12,8 +12,8 @@ over the cluster:
    earlier one, so at most one offset per partition is non-zero; that small
    table (bounded by the partition count) is broadcast.
 
-Ranks with gaps and dense ranks are positions over distinct values, joined
-back by value.
+Ranks with gaps and dense ranks are numbered the same way; a value that
+continues from an earlier partition keeps the rank it has there.
 """
 
 from __future__ import annotations
@@ -30,6 +30,27 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _ranged(df: DataFrame, order_by: list[Column], groups: list[str], num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned by group and order, with its partition number, read from a checkpoint."""
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
+    ranged = df.repartitionByRange(num_partitions or _partitions(df), *keys)
+    return reliable_checkpoint(ranged.withColumn(_PART, F.spark_partition_id()))
+
+
+def _join_offsets(local: DataFrame, parts: DataFrame, groups: list[str], columns: list[str]) -> DataFrame:
+    """Adds ``columns`` of ``parts`` where a group continues from an earlier partition, else nulls.
+
+    Only a partition's first group can continue, so the broadcast side has at
+    most one row per partition.
+    """
+    offsets = parts.filter(F.col("_off") > 0).select(
+        F.col(_PART).alias("_o_part"), *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)], *columns)
+    cond = F.col(_PART) == F.col("_o_part")
+    for i, g in enumerate(groups):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{i}"))
+    return local.join(F.broadcast(offsets), cond, "left")
+
+
 def positions(df: DataFrame, order_by: list[Column], partition_by: list[str] | None = None,
               weight: Column | None = None, name: str = "position",
               num_partitions: int | None = None, size_name: str | None = None,
@@ -44,12 +65,8 @@ def positions(df: DataFrame, order_by: list[Column], partition_by: list[str] | N
     evaluated once, into the checkpoint; everything returned reads from it.
     """
     groups = list(partition_by or [])
-    n = num_partitions or _partitions(df)
     w_col = F.lit(1).cast("bigint") if weight is None else weight
-    base = df.withColumn("_w", w_col)
-    range_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
-    ranged = base.repartitionByRange(n, *range_keys).withColumn(_PART, F.spark_partition_id())
-    ranged = reliable_checkpoint(ranged)
+    ranged = _ranged(df.withColumn("_w", w_col), order_by, groups, num_partitions)
 
     local_w = (Window.partitionBy(_PART, *groups).orderBy(*order_by)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -59,15 +76,7 @@ def positions(df: DataFrame, order_by: list[Column], partition_by: list[str] | N
     carry_w = (Window.partitionBy(*groups).orderBy(_PART)
                .rowsBetween(Window.unboundedPreceding, -1)) if groups else \
         Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (per_part.withColumn("_off", F.sum("_cnt").over(carry_w))
-               .filter(F.col("_off") > 0)
-               .select(F.col(_PART).alias("_o_part"),
-                       *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)], "_off"))
-
-    cond = F.col(_PART) == F.col("_o_part")
-    for i, g in enumerate(groups):
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{i}"))
-    joined = local.join(F.broadcast(offsets), cond, "left")
+    joined = _join_offsets(local, per_part.withColumn("_off", F.sum("_cnt").over(carry_w)), groups, ["_off"])
     out = joined.select(*df.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
                         .cast("bigint").alias(name))
     if size_name is None:
@@ -113,33 +122,36 @@ def rank_by_value(df: DataFrame, value: str, name: str, descending: bool = True,
 
     ``dense=False`` gives ``rank`` (1 + rows with a better value, gaps
     follow ties); ``dense=True`` gives ``dense_rank`` (1 + distinct better
-    values). Ranks are positions over the distinct values (weighted by
-    their row counts for ``rank``), joined back to the rows by value. With
-    ``unique_key`` (columns unique within a group), a plain rank is instead
-    the first row position of each value, which needs one checkpoint, not two.
+    values). Rows with equal values are spread by ``unique_key`` (else by a
+    hash of the row), so a value that most rows share fills several
+    partitions; each of them takes that value's rank from the first one.
     """
     groups = list(partition_by or [])
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    if unique_key and not dense:
-        pos = positions(df, [order] + [F.col(k).asc() for k in unique_key], groups, name="_pos")
-        firsts = (pos.groupBy(*groups, value).agg(F.min("_pos").alias("_rank"))
-                  .select(*[F.col(k).alias(f"_r_{i}") for i, k in enumerate(groups + [value])], "_rank"))
-        cond = None
-        for i, k in enumerate(groups + [value]):
-            c = F.col(k).eqNullSafe(F.col(f"_r_{i}"))
-            cond = c if cond is None else cond & c
-        return (pos.join(firsts, cond, "left")
-                .select(*df.columns, F.col("_rank").cast("bigint").alias(name)))
-    rows = reliable_checkpoint(df)
-    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("_rows"))
-    weight = F.lit(1).cast("bigint") if dense else F.col("_rows")
-    ranked = positions(counts, [order], groups, weight=weight, name="_upto")
-    rank = F.col("_upto") if dense else F.col("_upto") - F.col("_rows") + 1
-    keys = groups + [value]
-    ranked = ranked.select(*[F.col(k).alias(f"_r_{i}") for i, k in enumerate(keys)], rank.alias("_rank"))
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_r_{i}"))
-        cond = c if cond is None else cond & c
-    return (rows.join(ranked, cond, "left")
-            .select(*df.columns, F.col("_rank").cast("bigint").alias(name)))
+    spread = [F.col(k) for k in unique_key] if unique_key else [F.xxhash64(*df.columns)]
+    ranged = _ranged(df, [order, *spread], groups)
+    step = F.dense_rank() if dense else F.rank()
+    local = ranged.withColumn("_local", step.over(Window.partitionBy(_PART, *groups).orderBy(order)))
+
+    # One row per partition and group; _top is the local rank of the last value.
+    parts = local.groupBy(_PART, *groups).agg(
+        F.count("*").alias("_rows"), F.max("_local").alias("_top"),
+        F.min_by(value, "_local").alias("_first"), F.max_by(value, "_local").alias("_last"))
+    in_order = Window.partitionBy(*groups).orderBy(_PART)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_continues", F.lag(_PART).over(in_order).isNotNull()
+                             & F.lag("_last").over(in_order).eqNullSafe(F.col("_first")))
+    if dense:
+        shared = F.sum(F.col("_continues").cast("bigint")).over(
+            in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        parts = parts.withColumn("_off", F.sum("_top").over(before) - shared).withColumn("_tied", F.lit(None).cast("bigint"))
+    else:
+        parts = parts.withColumn("_off", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        # The last value's rank, unless the whole partition continues an earlier value.
+        last_rank = F.when(~(F.col("_continues") & (F.col("_top") == 1)), F.col("_off") + F.col("_top"))
+        parts = (parts.withColumn("_last_rank", last_rank)
+                 .withColumn("_tied", F.when(F.col("_continues"), F.last("_last_rank", ignorenulls=True).over(before))))
+    joined = _join_offsets(local, parts, groups, ["_off", "_tied"])
+    rank = F.when((F.col("_local") == 1) & F.col("_tied").isNotNull(), F.col("_tied")).otherwise(
+        F.coalesce("_off", F.lit(0)) + F.col("_local"))
+    return joined.select(*df.columns, rank.cast("bigint").alias(name))

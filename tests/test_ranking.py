@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplake.operators import ranking
 from shoplake.operators.ranking import ntile, ntile_bucket, positions, rank_by_value
 
 
@@ -85,3 +86,21 @@ def test_edge_inputs(spark):
     assert ranks == {1: 1, 2: 1, 3: 1}
     buckets = {r.id: r.b for r in ntile(tiny, order, 5, "b").collect()}
     assert buckets == {1: 1, 2: 2, 3: 3}
+
+
+@pytest.mark.parametrize("dense", [False, True])
+@pytest.mark.parametrize("descending", [False, True])
+def test_a_value_shared_by_most_rows_keeps_its_rank_over_partitions(spark, dense, descending):
+    df = spark.range(900).select("id", F.when(F.col("id") % 10 < 7, 40).when(F.col("id") % 10 < 9, F.col("id") % 60).alias("v"))
+    order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    want = df.withColumn("want", (F.dense_rank() if dense else F.rank()).over(Window.orderBy(order)))
+    got = rank_by_value(df, "v", "r", descending=descending, dense=dense)
+    joined = got.join(want, "id")
+    assert joined.count() == 900
+    assert joined.filter(~F.col("r").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_ranks_never_join_rows_by_value(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "reliable_checkpoint", lambda df: df)
+    plan = rank_by_value(spark.range(9).withColumn("v", F.lit(1)), "v", "r")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
