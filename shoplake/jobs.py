@@ -15,8 +15,7 @@ from shoplake.operators import cleaning, cohorts, constraints, history, revenue,
 from shoplake.operators.reports import run_named_report as _run_named_report
 from shoplake.plans import refresh
 from shoplake.plans.warehouse import build_warehouse, load_counts
-from shoplake.schema import DEFAULT_AS_OF
-from shoplake.session import output_root
+from shoplake.session import as_of, output_root
 from shoplake.sources.raw import read_raw_tables
 from shoplake.sources.store import TableStore
 
@@ -26,11 +25,11 @@ def _raw(spark, data_dir):
 
 
 def _wh(spark, data_dir):
-    return build_warehouse(_raw(spark, data_dir), DEFAULT_AS_OF)
+    return build_warehouse(_raw(spark, data_dir), as_of(spark))
 
 
 def _clean(spark, data_dir):
-    return cleaning.clean_tables(_raw(spark, data_dir), DEFAULT_AS_OF)
+    return cleaning.clean_tables(_raw(spark, data_dir), as_of(spark))
 
 
 # ------------------------------------------------------------- cleaning
@@ -44,7 +43,7 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_orders(_raw(spark, data_dir).orders, DEFAULT_AS_OF)
+    return cleaning.clean_orders(_raw(spark, data_dir).orders, as_of(spark))
 
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +84,13 @@ def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.reconcile_cleaning_counts(_raw(spark, data_dir), DEFAULT_AS_OF)
+    return cleaning.reconcile_cleaning_counts(_raw(spark, data_dir), as_of(spark))
 
 
 # ----------------------------------------------------------- validation
 
 def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.validate_raw_tables(_raw(spark, data_dir), DEFAULT_AS_OF)
+    return validation.validate_raw_tables(_raw(spark, data_dir), as_of(spark))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def primary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     st = refresh.stores(spark, output_root(spark, data_dir))
-    return refresh.clean_all_tables(_raw(spark, data_dir), st["cleaned"], DEFAULT_AS_OF)
+    return refresh.clean_all_tables(_raw(spark, data_dir), st["cleaned"], as_of(spark))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +139,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.refresh_all(_raw(spark, data_dir), output_root(spark, data_dir), DEFAULT_AS_OF)
+    return refresh.refresh_all(_raw(spark, data_dir), output_root(spark, data_dir), as_of(spark))
 
 
 def run_named_report(spark: SparkSession, data_dir: str, name: str = "revenue") -> DataFrame:
@@ -320,7 +319,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage the warehouse tables with known defects and report what validation finds."""
     from shoplake.operators.defects import inject_defects as _inject
-    return validation.validate_raw_tables(_inject(_wh(spark, data_dir), DEFAULT_AS_OF), DEFAULT_AS_OF)
+    return validation.validate_raw_tables(_inject(_wh(spark, data_dir), as_of(spark)), as_of(spark))
 
 
 # Default statement of the ad hoc SQL job: orders and revenue per order status.
@@ -384,4 +383,4 @@ def stream_validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplake.streaming import jobs as streaming
     return streaming.stream_validate_raw_tables(
         spark, _feeds(data_dir, ("customers_raw", "products_raw", "orders_raw", "order_items_raw")),
-        _stream_root(spark, data_dir, "validation"))
+        _stream_root(spark, data_dir, "validation"), as_of=as_of(spark))

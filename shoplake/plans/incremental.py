@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.dates import ts_literal
 from shoplake.operators.cleaning import (CleanTables, clean_customers, clean_newest_lines,
                                          clean_products, shape_orders)
 from shoplake.plans.warehouse import split_for_load
@@ -51,16 +52,14 @@ def merge_orders_batch(store: TableStore, batch: DataFrame,
     return store.read("orders")
 
 
-def _mark(df: DataFrame) -> DataFrame:
-    return df.agg(F.max("ingested_at").alias("mark"))
+def received_since(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``feed`` received after the newest stored row.
 
-
-def _since(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``feed`` received after the newest stored row."""
-    mark = _mark(stored)
-    return (feed.crossJoin(F.broadcast(mark))
-            .filter(F.col("mark").isNull() | (F.col("ingested_at") > F.col("mark")))
-            .drop("mark"))
+    That row's time is read first and compared as a constant, so the filter
+    reaches the feed's scan, which skips files and row groups of older rows.
+    """
+    mark = stored.agg(F.max("ingested_at")).first()[0]
+    return feed if mark is None else feed.filter(F.col("ingested_at") > ts_literal(mark.isoformat(sep=" ")))
 
 
 def incremental_warehouse_refresh(raw: RawTables, store: TableStore,
@@ -74,8 +73,8 @@ def incremental_warehouse_refresh(raw: RawTables, store: TableStore,
     """
     orders_now = _stored(store, "orders_newest", ORDERS_RAW)
     lines_now = _stored(store, "lines_newest", ORDER_ITEMS_RAW)
-    new_orders = _since(raw.orders, orders_now)
-    new_lines = _since(raw.order_items, lines_now)
+    new_orders = received_since(raw.orders, orders_now)
+    new_lines = received_since(raw.order_items, lines_now)
     # Each merged snapshot feeds several published tables; materialise it once.
     orders_newest = reliable_checkpoint(newest_per_key(orders_now.unionByName(new_orders), "order_id"))
     lines_newest = reliable_checkpoint(newest_per_key(lines_now.unionByName(new_lines), "item_id"))

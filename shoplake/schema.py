@@ -30,7 +30,7 @@ NULL_TOKENS = ("NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None")
 # Email rule: one "@", no whitespace, and a dot in the domain part.
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
-# The data's fixed "now": order dates after it are future-dated.
+# Order dates after this time are future-dated, unless a caller or the session names another time.
 DEFAULT_AS_OF = _dt.datetime(2026, 8, 9, 0, 0, 0)
 
 # Frequency segments by number of known orders, and spend tier thresholds.

@@ -7,14 +7,19 @@ splits skewed partitions at run time).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.schema import DEFAULT_AS_OF
+
 # Session option naming the root folder for tables that jobs publish.
 OUTPUT_DIR_CONF = "spark.shoplake.output.dir"
+# Session option with the ISO time after which order dates count as future-dated.
+AS_OF_CONF = "spark.shoplake.as.of"
 
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -75,6 +80,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def as_of(spark: SparkSession) -> dt.datetime:
+    """The time that jobs take as now: ``spark.shoplake.as.of`` if set, else the default."""
+    configured = spark.conf.get(AS_OF_CONF, None)
+    return dt.datetime.fromisoformat(configured) if configured else DEFAULT_AS_OF
+
+
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder under which jobs publish tables derived from ``data_dir``.
 

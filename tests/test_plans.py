@@ -48,3 +48,30 @@ def test_limit_and_anchor_options(spark, sf_small):
     assert churned == cohorts.customer_days(wh.orders).filter("last_order_date is not null").count()
     recency = segments.rfm_metrics(wh, anchor=far).agg({"recency_days": "min"}).collect()[0][0]
     assert recency > 1000
+
+
+def test_refresh_filters_old_rows_in_the_scan(spark, sf_small):
+    from shoplake.plans.incremental import received_since
+    from shoplake.sources.raw import read_raw_tables
+
+    orders = read_raw_tables(spark, sf_small).orders
+    middle = orders.approxQuantile("order_id", [0.5], 0.01)[0]
+    stored = orders.filter(orders.order_id <= middle)
+    mark = stored.agg({"ingested_at": "max"}).first()[0]
+    fresh = received_since(orders, stored)
+    assert "GreaterThan(ingested_at" in _plan(fresh)
+    times = [r.ingested_at for r in orders.select("ingested_at").collect()]
+    assert fresh.count() == sum(t is not None and t > mark for t in times)
+    assert received_since(orders, orders.limit(0)).count() == len(times)
+
+
+def test_session_names_the_time_after_which_orders_are_future_dated(spark, sf_small):
+    from shoplake.session import AS_OF_CONF
+
+    spark.conf.set(AS_OF_CONF, "1970-01-01T00:00:00")
+    try:
+        orders = jobs.clean_orders(spark, sf_small)
+        assert orders.filter("order_date is not null and not is_future_dated").count() == 0
+    finally:
+        spark.conf.unset(AS_OF_CONF)
+    assert jobs.clean_orders(spark, sf_small).filter("not is_future_dated").count() > 0
