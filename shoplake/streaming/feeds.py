@@ -13,6 +13,8 @@ before it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +53,22 @@ class FeedLog:
         return df.select([f.name for f in schema.fields])
 
     def stream(self, source: str, max_files_per_trigger: int | None = None,
-               on_batch: Callable[[int], None] | None = None, available_now: bool = True):
-        """Start the stream from ``source`` (a folder or glob of Parquet files) into the log."""
+               on_batch: Callable[[int], None] | None = None, available_now: bool = True,
+               turn: AbstractContextManager = nullcontext()):
+        """Start the stream from ``source`` (a folder or glob of Parquet files) into the log.
+
+        Each batch is logged and handed to ``on_batch`` while ``turn`` is held.
+        """
         reader = self.spark.readStream.schema(RAW_SCHEMAS[self.name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         src = reader.parquet(source)
 
         def handle(df: DataFrame, batch_id: int) -> None:
-            self.write_batch(df, batch_id)
-            if on_batch is not None:
-                on_batch(batch_id)
+            with turn:
+                self.write_batch(df, batch_id)
+                if on_batch is not None:
+                    on_batch(batch_id)
 
         writer = (src.writeStream.foreachBatch(handle)
                   .option("checkpointLocation", self.checkpoint)
@@ -80,11 +87,16 @@ class FeedLogs:
 
     def ingest(self, sources: dict[str, str], max_files_per_trigger: int | None = None,
                on_batch: Callable[[str, int], None] | None = None) -> None:
-        """Run one stream per given feed until everything available is read."""
+        """Run one stream per given feed until everything available is read.
+
+        With ``on_batch``, the feeds' batches take turns: it never sees a half
+        written batch, and what it publishes is never older than what is there.
+        """
+        turn = nullcontext() if on_batch is None else Lock()
         queries = []
         for name, source in sources.items():
             callback = None if on_batch is None else (lambda bid, n=name: on_batch(n, bid))
-            queries.append(self.logs[name].stream(source, max_files_per_trigger, callback))
+            queries.append(self.logs[name].stream(source, max_files_per_trigger, callback, turn=turn))
         for q in queries:
             q.awaitTermination()
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import clean_order_items, clean_orders, rejected_order_lines
@@ -13,6 +15,7 @@ from shoplake.plans.warehouse import build_warehouse, load_counts
 from shoplake.operators.cleaning import clean_tables
 from shoplake.sources.raw import RawTables, read_raw_tables
 from shoplake.sources.store import TableStore
+from shoplake.streaming.feeds import FeedLogs, feed_glob
 from shoplake.streaming.jobs import stream_clean_order_items, stream_monthly_revenue
 
 
@@ -23,7 +26,7 @@ def _same(a, b) -> bool:
 def _split_by_arrival(df, folder, slices):
     """Write a feed as ``slices`` files in ingested_at order, one folder per slice (made-up arrivals)."""
     bounded = df.withColumn("_slice", F.ntile(slices).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ingested_at", *[c for c in df.columns if c != "ingested_at"])))
+        Window.orderBy("ingested_at", *[c for c in df.columns if c != "ingested_at"])))
     paths = []
     for i in range(1, slices + 1):
         path = os.path.join(folder, f"part{i:03d}")
@@ -99,3 +102,17 @@ def test_incremental_warehouse_equals_full_rebuild(spark, sf_small, scratch_dir)
     wh = build_warehouse(raw)
     assert _same(store.read("order_items"), wh.order_items)
     assert _same(store.read("orders"), wh.orders)
+
+
+def test_batches_of_several_feeds_take_turns(spark, sf_small, scratch_dir):
+    running, most, seen = [], [], []
+
+    def on_batch(name, batch_id):
+        running.append(name)
+        most.append(len(running))
+        time.sleep(0.5)
+        seen.append(running.pop())
+
+    names = ("orders_raw", "products_raw", "customers_raw")
+    FeedLogs(spark, scratch_dir).ingest({n: feed_glob(sf_small, n) for n in names}, on_batch=on_batch)
+    assert sorted(seen) == sorted(names) and max(most) == 1
