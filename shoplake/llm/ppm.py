@@ -1,11 +1,20 @@
 """Score documents with a language model trained on the corpus itself.
 
 The model is prediction by partial matching over bytes. It counts which bytes
-follow each context of two bytes, one byte and none. A byte never seen after
-the longest context escapes to the next shorter one, where the bytes already
-ruled out are excluded. Escape probabilities follow the number of distinct
-bytes seen after a context. With contexts of two bytes the trie has at most
-2^24 leaves, which bounds what is collected and broadcast whatever the corpus.
+follow each context of up to five bytes, so it learns words and phrases and
+gains from more text. Escape probabilities follow the number of distinct bytes
+seen after a context.
+
+Contexts of two bytes, one and none are broadcast: they have at most 2^24
+counts whatever the corpus. A byte never seen after the longest of them escapes
+to the next shorter one, where the bytes already ruled out are excluded.
+
+Longer contexts are a distributed table. Texts are packed in groups, and every
+group lists its distinct strings of six bytes once. They go to the partition
+that the three bytes before the last name, which therefore has all counts of
+the contexts of three, four and five bytes that it needs. Each of these contexts
+is blended with the next shorter one. The values go back to the groups, which add
+them up by document.
 
 Beside the model's code length every document gets the usual baseline: the
 smoothed unigram log probability of its words, with exact corpus counts.
@@ -18,10 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from shoplake.llm.arrow_text import annotate_texts, hash_words, text_groups
+from shoplake.llm.arrow_text import hash_words, mix, text_groups
 from shoplake.session import reliable_checkpoint
 
 # This byte occurs in no UTF-8 text. It ends every text and fills the context before it.
@@ -31,6 +43,11 @@ SMOOTHING = 0.1
 FREQUENT_SHARE = 1e-5
 END_WORD = np.uint64(0)
 CONTEXTS_AT_ONCE = 4096
+SHORT_CONTEXT = 2
+LONG_CONTEXT = 5
+# Numbers below this are told apart with a table of their range, larger ones by sorting.
+TABLE_SIZE = 1 << 26
+SLICE = 1 << 18
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -38,15 +55,64 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def _with_fillers(texts: list[bytes], context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The joined texts with fillers before each and its end after it; each text's bytes with its end; windows to leave out.
+
+    A window is a context and the byte after it. Those that end in a filler are left out.
+    """
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    gap = bytes([END]) * context
+    data = np.frombuffer(gap + gap.join(texts) + gap[:1], np.uint8)
+    ends = np.cumsum(lengths + context - 1)[:-1]
+    return data, lengths, (ends[:, None] - np.arange(1, context)).ravel()
+
+
 def byte_trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of (two bytes before, byte) for every byte and end of the texts, and each text's number of codes."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    data = np.frombuffer(b"\xff\xff" + b"\xff\xff".join(texts) + b"\xff", np.uint8).astype(np.int32)
+    data, lengths, fillers = _with_fillers(texts, SHORT_CONTEXT)
+    data = data.astype(np.int32)
     codes = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    fillers = np.cumsum(lengths + 1)[:-1] - 1
     return np.delete(codes, fillers), lengths
 
 
+def _extended(number: np.ndarray, last: np.ndarray, size: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``number * width + last``, all below ``size``, in order, and each pair's number among them."""
+    if size > TABLE_SIZE:
+        return np.unique(number.astype(np.int64) * width + last, return_inverse=True)
+    # Slices keep what is worked on in the processor's cache.
+    slices = [slice(k, k + SLICE) for k in range(0, len(number), SLICE)]
+    seen, out = np.zeros(size, bool), np.empty(len(number), np.int32)
+    for part in slices:
+        pairs = number[part].astype(np.int64) * width + last[part]
+        seen[pairs] = True
+        out[part] = pairs
+    distinct = np.flatnonzero(seen)
+    place = np.empty(size, np.int32)
+    place[distinct] = np.arange(len(distinct))
+    for part in slices:
+        out[part] = place.take(out[part])
+    return distinct, out
+
+
+def long_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of (five bytes before, byte), the number among them for every byte and end, and each text's size.
+
+    Strings are told apart byte by byte, which is much faster than sorting them.
+    """
+    data, lengths, fillers = _with_fillers(texts, LONG_CONTEXT)
+    n = len(data) - LONG_CONTEXT
+    used = np.flatnonzero(np.bincount(data, minlength=256))
+    place = np.zeros(256, np.uint8)
+    place[used] = np.arange(len(used))
+    data = np.frombuffer(data.tobytes().translate(place.tobytes()), np.uint8)
+    codes, number = used, data[:n]
+    for k in range(1, LONG_CONTEXT + 1):
+        distinct, number = _extended(number, data[k:k + n], len(codes) * len(used), len(used))
+        codes = codes[distinct // len(used)] << 8 | used[distinct % len(used)]
+    # Strings that end in a filler stay in the list with a count of zero; no byte refers to them.
+    return codes, np.delete(number, fillers), lengths
+
+
 def corpus_counts(texts: DataFrame) -> DataFrame:
     """(kind, key, n): hashed words ("word") and byte trigrams ("bytes") of all texts, counted.
 
@@ -119,8 +185,108 @@ class ByteModel:
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text and its end."""
         codes, lengths = byte_trigrams(texts)
-        values = self.table[self.row[codes >> 8], codes & 255]
-        return np.add.reduceat(values, np.cumsum(lengths) - lengths, dtype=np.float64)
+        return _sums(self.look_up(codes), lengths)
+
+    def look_up(self, codes: np.ndarray) -> np.ndarray:
+        """The log10 probability of each code's last byte after the two before it."""
+        return self.table[self.row[codes >> 8], codes & 255]
+
+    def blend_longer(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log10 probability of each code's last byte after the five before it.
+
+        ``codes`` are distinct and hold every string that was counted with the
+        same three bytes before the last.
+        """
+        out = 10.0 ** self.look_up(codes & 0xFFFFFF).astype(np.float64)
+        for context in range(SHORT_CONTEXT + 1, LONG_CONTEXT + 1):
+            strings, number = np.unique(codes & ((1 << 8 * (context + 1)) - 1), return_inverse=True)
+            n = np.bincount(number, counts, len(strings))
+            before = np.cumsum(np.diff(strings >> 8, prepend=-1) != 0) - 1
+            total, distinct = np.bincount(before, n)[before], np.bincount(before, n > 0)[before]
+            size = np.maximum(total + distinct, 1)
+            # A context that was never counted leaves all to the shorter one.
+            out = (n / size)[number] + np.where(total > 0, distinct / size, 1)[number] * out
+        return np.log10(out)
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, np.cumsum(lengths) - lengths, dtype=np.float64)
+
+
+def _packed_groups(marked: DataFrame, id_col: str) -> DataFrame:
+    """(group, rows, sizes, text): the documents in groups of some MB, with their texts joined and compressed."""
+    source = marked.select(F.struct(id_col, "held_out").alias("row"), "text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            for start, group in text_groups(batch.column("text")):
+                ends = pa.array([0, len(group)], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(ends, batch.column("row").slice(start, len(group))),
+                     pa.ListArray.from_arrays(ends, pa.array(map(len, group), pa.int64())),
+                     pa.array([packer.compress(b"".join(group))], pa.binary())], names=["rows", "sizes", "text"])
+
+    schema = StructType([StructField("rows", ArrayType(source.schema["row"].dataType)),
+                         StructField("sizes", ArrayType(LongType())), StructField("text", BinaryType())])
+    return reliable_checkpoint(source.mapInArrow(pack, schema).withColumn("group", F.monotonically_increasing_id()))
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StructArray, list[bytes]]]:
+    """(position in the batch, documents, texts) of every group."""
+    for i in range(batch.num_rows):
+        text = zstandard.ZstdDecompressor().decompress(batch.column("text")[i].as_py())
+        ends = np.cumsum([0, *batch.column("sizes")[i].as_py()]).tolist()
+        yield i, batch.column("rows")[i].values, [text[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+
+def _by_partition(codes: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the codes by partition, and the partition of each code."""
+    partition = (mix((codes >> 8 & 0xFFFFFF).astype(np.uint64)) % np.uint64(partitions)).astype(np.int64)
+    return np.argsort(partition, kind="stable"), partition
+
+
+def long_context_values(groups: DataFrame, model: Broadcast, partitions: int) -> DataFrame:
+    """(group, values): the log10 probabilities of each group's distinct strings, by partition and in order.
+
+    Strings are counted in the documents that are not held out.
+    """
+    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            for i, rows, texts in _unpacked(batch):
+                codes, number, lengths = long_strings(texts)
+                learned = np.repeat(~rows.field("held_out").to_numpy(zero_copy_only=False), lengths)
+                counts = np.bincount(number[learned], minlength=len(codes))
+                order, partition = _by_partition(codes, partitions)
+                names, first = np.unique(partition[order], return_index=True)
+                parts = np.split(order, first[1:])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column("group")[i].as_py()] * len(parts), pa.int64()), pa.array(names),
+                     pa.array([packer.compress(np.diff(codes[p], prepend=0).tobytes()) for p in parts]),
+                     pa.array([packer.compress(counts[p].tobytes()) for p in parts])],
+                    names=["group", "part", "codes", "counts"])
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        owners, parts, codes, counts = [], [], [], []
+        for batch in batches:
+            owners += batch.column("group").to_pylist()
+            parts += batch.column("part").to_pylist()
+            codes += [np.cumsum(np.frombuffer(unpack(c.as_py()), np.int64)) for c in batch.column("codes")]
+            counts += [np.frombuffer(unpack(c.as_py()), np.int64) for c in batch.column("counts")]
+        if owners:
+            distinct, number = np.unique(np.concatenate(codes), return_inverse=True)
+            values = model.value[0].blend_longer(distinct, np.bincount(number, np.concatenate(counts))).astype(np.float32)
+            ends = np.cumsum([0, *map(len, codes)]).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owners, pa.int64()), pa.array(parts, pa.int64()),
+                 pa.array([values[number[a:b]].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
+                names=["group", "part", "values"])
+
+    rated = groups.mapInArrow(list_strings, "group long, part long, codes binary, counts binary").repartition(
+        partitions, "part").mapInArrow(rate, "group long, part long, values binary")
+    return rated.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("part", "values")))["values"].alias("values"))
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,6 +299,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 10 == 0, F.lit(False))
     marked = docs.select(F.col(id_col), held_out.alias("held_out"), F.col(text_col).cast("binary").alias("text"))
+    groups = _packed_groups(marked, id_col)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = reliable_checkpoint(corpus_counts(marked.where(~F.col("held_out")).select("text")))
     words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -142,8 +310,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (ByteModel(trigrams["key"].to_numpy(np.int64), trigrams["n"].to_numpy(np.float64)),
          frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64)))
 
-    def compute(texts: list[bytes]) -> pa.StructArray:
-        model, keys, n = shared.value
+    def compute(texts: list[bytes], parts: list[bytes]) -> pa.StructArray:
+        _, keys, n = shared.value
         logs = np.log10(np.append(n, 0) + SMOOTHING)
         tokens, known, base, rare = [], [], [], []
         for text in texts:
@@ -156,13 +324,23 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             base.append(float(logs[at[found]].sum()))
             rare.append(hashes[~found])
         ends = np.cumsum([0, *map(len, rare)])
+        codes, number, lengths = long_strings(texts)
+        values = np.empty(len(codes), np.float32)
+        values[_by_partition(codes, partitions)[0]] = np.frombuffer(b"".join(parts), np.float32)
         return pa.StructArray.from_arrays(
             [pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare))),
-             pa.array(model.score(texts))], names=["n_tokens", "known", "base", "rare", "score"])
+             pa.array(_sums(values[number], lengths))], names=["n_tokens", "known", "base", "rare", "score"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, rows, texts in _unpacked(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [rows, compute(texts, batch.column("values")[i].as_py())], names=["row", "result"])
 
-    scored = annotate_texts(marked, "text", [id_col, "held_out"],
-                            "n_tokens long, known long, base double, rare array<long>, score double", compute)
+    schema = StructType([StructField("row", groups.schema["rows"].dataType.elementType), StructField(
+        "result", StructType.fromDDL("n_tokens long, known long, base double, rare array<long>, score double"))])
+    scored = groups.join(long_context_values(groups, shared, partitions), "group").mapInArrow(score, schema)
     scored = reliable_checkpoint(scored.select("row.*", "result.*", F.monotonically_increasing_id().alias("place")))
     looked_up = scored.select("place", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("place").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_base"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
 
+from shoplake.llm import ppm
 from shoplake.llm.ppm import ByteModel, byte_trigrams, score_documents
 
 SCHEMA = "doc_id long, text string, word string, n long"
@@ -54,5 +55,37 @@ def test_held_out_text_like_the_corpus_scores_better(spark):
     assert len(got) > 10 and got[odd] < 2 * min(v for k, v in got.items() if k != odd)
 
 
+def test_scores_use_contexts_of_up_to_five_bytes(spark):
+    rng = np.random.default_rng(2)
+    texts = {i: " ".join(rng.choice(["banana", "bandana", "cabana", "é", "savanna"], rng.integers(0, 30))) for i in range(120)}
+    held = {i for i in texts if crc32(str(i).encode()) % 10 == 0}
+    strings = {i: [(b"\xff" * 5 + t.encode() + b"\xff")[k:k + 6] for k in range(len(t.encode()) + 1)] for i, t in texts.items()}
+    learned = [s for i, ss in strings.items() if i not in held for s in ss]
+    keys, n = np.unique(byte_trigrams([t.encode() for i, t in texts.items() if i not in held])[0], return_counts=True)
+    short = ByteModel(keys.astype(np.int64), n.astype(float))
+    after = {k: defaultdict(Counter) for k in (3, 4, 5)}
+    for s in learned:
+        for k in after:
+            after[k][s[5 - k:5]][s[5]] += 1
+
+    def probability(s):
+        p = 10.0 ** float(short.table[short.row[s[3] << 8 | s[4]], s[5]])
+        for k, contexts in after.items():
+            if seen := contexts.get(s[5 - k:5]):
+                p = (seen[s[5]] + len(seen) * p) / (seen.total() + len(seen))
+        return p
+
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in texts.items()], SCHEMA).repartition(3)
+    got = {r.doc_id: r.score for r in score_documents(docs).collect()}
+    assert got == pytest.approx({i: sum(math.log10(probability(s)) for s in ss) for i, ss in strings.items()}, rel=1e-4)
+
+
+def test_strings_are_the_same_by_table_and_by_sorting(monkeypatch):
+    texts = ["é banana bandana".encode(), b"", bytes(range(128)) * 2]
+    by_table = ppm.long_strings(texts)
+    monkeypatch.setattr(ppm, "TABLE_SIZE", 0)
+    assert all(map(np.array_equal, by_table, ppm.long_strings(texts)))
+
+
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
