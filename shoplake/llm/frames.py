@@ -36,11 +36,13 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
     """Materialise ``df`` and mark it for broadcast when its row count is within ``max_rows``.
 
+    Where rows hold arrays, ``weight`` says how many rows each counts as.
     Larger tables come back unmarked, so the planner shuffles both sides and
     adaptive execution splits skewed keys.
     """
     table = stored(df)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    rows = table.count() if weight is None else table.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    return F.broadcast(table) if rows <= max_rows else table

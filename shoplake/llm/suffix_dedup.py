@@ -32,8 +32,8 @@ NAME_BYTES = 16
 SHARD_BYTES = 2 << 20
 # Segments take about four times the room of their text, so they go to this many times the usual partitions.
 BUCKETS = 4
-# Removed runs of at most this many documents (some MB) are broadcast to the texts.
-BROADCAST_DOCUMENTS = 500_000
+# At most this many removed runs (some tens of MB) are broadcast to the texts.
+BROADCAST_RUNS = 500_000
 # A segment: the document, a mark that tells apart texts with one id, its place and size. Its name follows from its text.
 HEADER = np.dtype([("doc", np.int64), ("mark", np.uint16), ("at", np.int64), ("size", np.int64)])
 
@@ -260,11 +260,27 @@ def _mark(text: Column) -> Column:
     return F.xxhash64(text).bitwiseAND(F.lit(0xFFFF))
 
 
+def _merged(runs: Column) -> Column:
+    """The runs in order, with those that touch or overlap made one."""
+    begin = F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"),
+                     F.array().cast("array<struct<start:long,end:long>>").alias("done"))
+
+    def merge(acc, run):
+        touches = run["start"] <= acc["end"]
+        return F.when(touches & (acc["end"] > 0), F.struct(
+            acc["start"], F.greatest(acc["end"], run["end"]).alias("end"), acc["done"])).otherwise(F.struct(
+                run["start"], run["end"], F.when(acc["end"] > 0, F.concat(acc["done"], F.array(F.struct(
+                    acc["start"], acc["end"])))).otherwise(acc["done"]).alias("done")))
+
+    return F.aggregate(F.array_sort(runs), begin, merge, lambda a: F.concat(
+        a["done"], F.array(F.struct(a["start"], a["end"]))))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, mark, runs): per document, the (start, end) byte runs that smaller documents hold as well.
 
-    ``mark`` is a hash of the text. Runs may touch or overlap. Documents
-    without an id are neither searched nor compared with.
+    ``mark`` is a hash of the text. Runs are in order and do not touch.
+    Documents without an id are neither searched nor compared with.
     """
     buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.where(F.col(id_col).isNotNull()).select(
@@ -272,7 +288,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col(text_col).cast("binary").alias("text"))
     packed = rows.mapInArrow(lambda batches: _pack(batches, buckets), "bucket long, heads binary, text binary")
     found = packed.repartition(buckets, "bucket").mapInArrow(_find, "id long, mark long, start long, end long")
-    return found.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    return found.groupBy("id", "mark").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, id_col: str = "doc_id",
@@ -283,23 +299,11 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, id_
     null text is empty. Rows that share an id do not remove each other's text.
     """
     kept = docs.columns if keep is None else keep
-    runs = broadcast_if_small(repeated_passages(docs, id_col, text_col), BROADCAST_DOCUMENTS)
+    runs = broadcast_if_small(repeated_passages(docs, id_col, text_col), BROADCAST_RUNS, F.size("runs"))
     joined = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.col(id_col).cast("long").alias("id"),
                          _mark(F.col(text_col)).alias("mark"), F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias(
                              "text")).join(runs, ["id", "mark"], "left")
-    begin = F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"),
-                     F.array().cast("array<struct<start:long,end:long>>").alias("done"))
-
-    def merge(acc, run):
-        touches = run["start"] <= acc["end"]
-        return F.when(touches & (acc["end"] > 0), F.struct(
-            acc["start"], F.greatest(acc["end"], run["end"]).alias("end"), acc["done"])).otherwise(F.struct(
-                run["start"], run["end"], F.when(acc["end"] > 0, F.concat(acc["done"], F.array(F.struct(
-                    acc["start"], acc["end"])))).otherwise(acc["done"]).alias("done")))
-
-    merged = F.aggregate(F.array_sort("runs"), begin, merge, lambda a: F.concat(
-        a["done"], F.array(F.struct(a["start"], a["end"]))))
-    spans = F.when(F.col("runs").isNotNull(), merged).otherwise(F.array().cast("array<struct<start:long,end:long>>"))
+    spans = F.coalesce("runs", F.array().cast("array<struct<start:long,end:long>>"))
     size = F.length("text").cast("long")
     cut = joined.select("row", "text", size.alias("n_bytes"), spans.alias("spans"))
     gaps = F.transform(F.sequence(F.lit(0), F.size("spans")), lambda i: F.substring(

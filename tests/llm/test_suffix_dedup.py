@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoplake.llm import suffix_dedup
-from shoplake.llm.suffix_dedup import passage_report, suffix_ranks
+from shoplake.llm.suffix_dedup import passage_report, repeated_passages, suffix_ranks
 
 SCHEMA = "doc_id long, text string, key string, runs long"
 
@@ -48,6 +48,19 @@ def test_equals_plain_search(spark):
     assert passage_report(rows.where(F.lit(False))).count() == 0
 
 
+def test_runs_are_merged_and_broadcast_by_their_number(spark, monkeypatch):
+    rng = random.Random(4)
+    first, second = ("".join(rng.choices("abcdefgh ", k=2000)) for _ in range(2))
+    docs = spark.createDataFrame([(1, first, "", 1), (2, first, "", 1), (3, second + first[:900] + "#" + first[1000:], "", 1)], SCHEMA)
+    runs = {r.id: [tuple(x) for x in r.runs] for r in repeated_passages(docs).collect()}
+    assert runs == {2: [(0, 2000)], 3: [(2000, 2900), (2901, 3901)]}
+    hinted = lambda: "strategy=broadcast" in passage_report(docs)._jdf.queryExecution().logical().toString()
+    monkeypatch.setattr(suffix_dedup, "BROADCAST_RUNS", 3)
+    assert hinted()
+    monkeypatch.setattr(suffix_dedup, "BROADCAST_RUNS", 2)
+    assert not hinted()
+
+
 def test_shards_merged_by_binary_search_give_the_same(monkeypatch):
     rng = np.random.default_rng(3)
     text = np.frombuffer(bytes(rng.choice(list(b"ab"), 60)) * 40 + bytes(rng.choice(list(b"ab"), 6000)), np.uint8)
