@@ -113,9 +113,9 @@ class WindowIndex:
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int) -> list[DataFrame]:
-    """The benchmark split by hash into blocks of about ``block_bytes`` of text."""
+    """The benchmark's distinct rows split by hash into blocks of about ``block_bytes`` of text."""
     rows = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"),
-                            F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+                            F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")).distinct()
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-size // block_bytes) or 1
     return [rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == b) for b in range(n)]

@@ -8,7 +8,7 @@ from hashlib import sha256
 
 import pytest
 
-from shoplake.llm.decontamination import contamination_report, find_benchmark_items
+from shoplake.llm.decontamination import benchmark_blocks, contamination_report, find_benchmark_items
 
 DOCS = "doc_id long, text string, row string, items string"
 ITEMS = "item_id long, text string"
@@ -62,6 +62,12 @@ def test_benchmark_in_many_blocks_gives_the_same(spark, cases):
     assert read(find_benchmark_items(*tables, block_bytes=2000)) == read(find_benchmark_items(*tables))
 
 
+def test_repeated_items_take_no_room_in_blocks(spark):
+    items = spark.createDataFrame([(1, "one two three")] * 50 + [(2, "four five six")], ITEMS)
+    blocks = benchmark_blocks(items, "item_id", "text", 26)
+    assert [sorted(r.id for r in b.collect()) for b in blocks] == [["1", "2"]]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b", "", "")], DOCS), spark.createDataFrame([(1, "a b")], ITEMS)
     assert contamination_report(docs.limit(0), items).count() == 0
