@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from shoplake.llm.decontamination import contamination_report
 from shoplake.llm.frames import read_table
 from shoplake.llm.host_rules import apply_host_rules
+from shoplake.llm.lexical_search import rank_documents
 from shoplake.llm.mixing import mix_sources
 from shoplake.llm.near_duplicates import near_duplicate_components
+from shoplake.llm.odd_sketches import similar_document_groups
 from shoplake.llm.ordinal import select_by_grade
 from shoplake.llm.ppm import score_documents
 from shoplake.llm.private_data import private_data_report
 from shoplake.llm.suffix_dedup import passage_report
+from shoplake.llm.token_alignment import alignment_report
 from shoplake.llm.warc import archive_round_trip
 
 
@@ -62,3 +65,18 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in all documents."""
     return private_data_report(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in all documents."""
+    return alignment_report(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document by two-word shingles, and which document stands for it."""
+    return similar_document_groups(read_table(spark, data_dir, "documents"))
