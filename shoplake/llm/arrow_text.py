@@ -31,7 +31,7 @@ def text_groups(column: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tu
 
 
 def annotate_texts(docs: DataFrame, text_col: str, keep: list[str] | None, result: str,
-                   compute: Callable[[list[bytes]], pa.StructArray]) -> DataFrame:
+                   compute: Callable[[list[bytes]], pa.StructArray], group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(row, result)`` for every row: the kept columns as a struct and what ``compute`` says of its text.
 
     ``keep`` of None keeps all columns; nesting them avoids any clash of names.
@@ -45,7 +45,7 @@ def annotate_texts(docs: DataFrame, text_col: str, keep: list[str] | None, resul
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            for start, group in text_groups(texts):
+            for start, group in text_groups(texts, group_bytes):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(start, len(group)), compute(group)], names=["row", "result"])
 

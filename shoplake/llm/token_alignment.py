@@ -13,9 +13,6 @@ The pairs are counted without a table of keys per document:
    shard, which therefore knows that id's most frequent partners.
 3. A second pass aligns the texts anew and looks every link up by hash; the key
    stored at the slot confirms the hit.
-
-No token of either kind reaches over the start of a blank run, so texts are
-aligned word by word, and the alignment of frequent words is remembered.
 """
 
 from __future__ import annotations
@@ -23,9 +20,8 @@ from __future__ import annotations
 import json
 import os
 import pickle
-import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +33,15 @@ from shoplake.llm.arrow_text import annotate_texts, mix, text_groups
 from shoplake.llm.frames import stored
 from shoplake.llm.perfect_hash import PerfectHash
 
-# A word with the blanks before it. Only a blank, tab or line feed starts a new word; both tokenizers break there.
-WORD = re.compile(r"\s*\S+(?:[^\S\t\n ]\s*\S*)*|\s+")
+# How a byte-level BPE cuts a text before it merges bytes.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Texts are aligned together in groups of about this many bytes.
+GROUP_BYTES = 1 << 20
 SHARDS, BRANCHES = 64, 16
 # So many pairs (some 9 bytes each) are looked up in one pass over the texts; more take further passes.
 PASS_PAIRS = 16_000_000
 # A task merges its lists of pairs when they hold this many in all.
 MERGE_PAIRS = 4_000_000
-REMEMBERED_WORDS, REMEMBERED_CHARS = 100_000, 60
 RESULT = "groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 
 
@@ -59,79 +56,82 @@ def byte_symbols() -> dict[str, int]:
 
 
 class Aligner:
-    """Both tokenizers with the alignments of words seen before; loads itself where it is used."""
+    """Both tokenizers; loads them where it is used."""
 
     def __init__(self, byte_bpe: str, piece_bpe: bytes):
         self.files = byte_bpe, piece_bpe
-        self.words: dict[str, tuple | None] = {}
         self.encoders = None
 
     def __getstate__(self) -> dict:
-        return {"files": self.files, "words": {}, "encoders": None}
+        return {"files": self.files, "encoders": None}
 
     def _load(self) -> None:
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        first, second = Tokenizer.from_str(self.files[0]), SentencePieceProcessor(model_proto=self.files[1])
-        first.encode_special_tokens = True
-        symbols = byte_symbols()
-        known = first.get_vocab()
-        self.a_bytes = {i: bytes(symbols[c] for c in t) if all(c in symbols for c in t) else t.encode() for t, i in known.items()}
+        model, symbols = json.loads(self.files[0])["model"], byte_symbols()
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        if any(model["vocab"]["".join(pair)] != 256 + i for i, pair in enumerate(pairs)):
+            raise ValueError("the ids of the byte-level BPE do not follow the order of its merges")
+        ranks = {bytes(map(symbols.get, token)): i for token, i in model["vocab"].items() if i < 256 + len(pairs)}
+        first = tiktoken.Encoding("bytes", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        second = SentencePieceProcessor(model_proto=self.files[1])
         pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
-        if any(re.search(r"[^\s▁][\t\n ▁]", p) for p in pieces):
-            raise ValueError("a piece reaches over the start of a word")
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
-        self.encoders = first, second, len(second.encode("a"))
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> tuple | None:
-        """(links as packed pairs, groups as text, number of tokens of both kinds), or None if bytes were lost."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
-            return None
-        links, groups = [], []
-        i = j = i0 = j0 = 0
-        a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            both = a_end == b_end
-            if both:
-                groups.append(f"{','.join(map(str, a[i0:i + 1]))}|{','.join(map(str, b[j0:j + 1]))}")
-                i0, j0 = i + 1, j + 1
-                if i0 == len(a):
-                    return np.array(links, np.uint64).tobytes(), ";".join(groups), len(a), len(b), len(groups)
-            next_a, next_b = a_end <= b_end, b_end <= a_end
-            if next_a:
-                i += 1
-                a_end += len(a_bytes[i])
-            if next_b:
-                j += 1
-                b_end += len(b_bytes[j])
-
-    def align(self, text: bytes) -> tuple[np.ndarray, str, int, int, int]:
-        """(links, groups, tokens of the first kind, of the second, number of groups) of a text after a blank."""
-        nothing = np.empty(0, np.uint64), "", 0, 0, 0
-        try:
-            words = WORD.findall(" " + text.decode()) if text else []
-        except UnicodeDecodeError:
-            return nothing
+        self.tokens = (sorted(ranks, key=ranks.get), [
+            bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        self.lengths = [np.array(list(map(len, t))) for t in self.tokens]
+        # The decimal digits of every id and one place for what follows it; 0 where an id is shorter.
+        n = max(map(len, self.tokens))
+        width = len(str(n))
+        digits = np.arange(n)[:, None] // 10 ** np.arange(width)[::-1]
+        shown = digits > 0
+        shown[:, -1] = True
+        self.digits = np.concatenate([np.where(shown, digits % 10 + ord("0"), 0), np.zeros((n, 1))], axis=1).astype(np.uint8)
+        self.encoders = first, second
+
+    def encode(self, texts: list[bytes]) -> list[tuple[list[int], list[int]]]:
+        """The ids of both tokenizers for each text after a blank; none unless both give all its bytes back."""
         if self.encoders is None:
             self._load()
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        own = {}
-        if new:
-            first, second, skipped = self.encoders
-            b = second.encode(["a" + w for w in new], num_threads=1)
-            for w, x, y in zip(new, first.encode_batch(new, add_special_tokens=False), b, strict=True):
-                (self.words if len(w) <= REMEMBERED_CHARS else own)[w] = self._align(w, x.ids, y[skipped:])
-        found = [own[w] if w in own else self.words[w] for w in words]
-        if not found or None in found:
-            return nothing
-        links, groups, n_a, n_b, n_groups = zip(*found, strict=True)
-        return np.frombuffer(b"".join(links), np.uint64), ";".join(groups), sum(n_a), sum(n_b), sum(n_groups)
+        given = [t.decode(errors="replace") for t in texts]
+        pairs = zip(texts, [self.encoders[0].encode_ordinary(" " + t) for t in given],
+                    self.encoders[1].encode(given, num_threads=1), strict=True)
+        return [(a, b) if text and b" " + text == self._joined(0, a) == self._joined(1, b) else ([], []) for text, a, b in pairs]
+
+    def _joined(self, kind: int, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens[kind].__getitem__, ids))
+
+
+class Alignment:
+    """The tokens of some texts, laid end to end, as numpy arrays."""
+
+    def __init__(self, aligner: Aligner, texts: list[bytes]):
+        both = aligner.encode(texts)
+        self.digits = aligner.digits
+        self.ids = [np.fromiter(chain.from_iterable(b[k] for b in both), np.int64) for k in (0, 1)]
+        self.n_tokens = [np.array([len(b[k]) for b in both]) for k in (0, 1)]
+        self.ends = [np.cumsum(length[i]) for length, i in zip(aligner.lengths, self.ids, strict=True)]
+        # Between two places where a token of either kind ends lies one link.
+        cuts = np.union1d(*self.ends)
+        a, b = (i[np.searchsorted(e, cuts)].astype(np.uint64) for i, e in zip(self.ids, self.ends, strict=True))
+        self.links = a << np.uint64(32) | b
+        self.cuts = np.intersect1d(*self.ends, assume_unique=True)
+        last = np.concatenate([[0], self.ends[0]])[np.cumsum([0, *self.n_tokens[0]])]
+        self.text_links = np.searchsorted(cuts, last, side="right")
+        self.n_groups = np.diff(np.searchsorted(self.cuts, last, side="right"))
+
+    def groups(self) -> list[str]:
+        """The aligned ids of every text."""
+        group = [np.searchsorted(self.cuts, e) for e in self.ends]
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        shown = np.concatenate([self.digits[i] for i in self.ids])
+        after = [np.where(self.cuts[g] == e, ord(c), ord(",")) for g, e, c in zip(group, self.ends, "|;", strict=True)]
+        shown[:, -1] = np.concatenate(after)
+        shown = shown[order]
+        ends = np.cumsum(np.count_nonzero(shown, axis=1))
+        text = shown[shown > 0].tobytes().decode()
+        places = np.concatenate([[0], ends])[np.cumsum([0, *(self.n_tokens[0] + self.n_tokens[1])])].tolist()
+        return [text[i:max(i, j - 1)] for i, j in zip(places, places[1:])]
 
 
 def shard_of(pairs: np.ndarray) -> np.ndarray:
@@ -152,14 +152,15 @@ def _pairs_of_tasks(docs: DataFrame, text_col: str, aligner) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, size = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
         for batch in batches:
-            for _, texts in text_groups(batch.column(0)):
-                for text in texts:
-                    keys.append(np.unique(aligner.value.align(text)[0]))
-                    counts.append(np.ones(len(keys[-1]), np.int64))
-                    size += len(keys[-1])
-                    if size > MERGE_PAIRS + len(keys[0]):
-                        keys, counts = ([x] for x in _summed(keys, counts))
-                        size = len(keys[0])
+            for _, texts in text_groups(batch.column(0), GROUP_BYTES):
+                found = Alignment(aligner.value, texts)
+                own = np.concatenate([np.unique(found.links[i:j]) for i, j in zip(found.text_links, found.text_links[1:])])
+                keys.append(own)
+                counts.append(np.ones(len(own), np.int64))
+                size += len(own)
+                if size > MERGE_PAIRS + len(keys[0]):
+                    keys, counts = ([x] for x in _summed(keys, counts))
+                    size = len(keys[0])
         total, n = _summed(keys, counts)
         shard = shard_of(total)
         held = np.unique(shard)
@@ -256,14 +257,12 @@ class PairCounts:
 def _look_up(aligner, table):
     """The function that aligns a list of texts and sums the counts of their links."""
     def compute(texts: list[bytes]) -> pa.StructArray:
-        links, groups, n_a, n_b, n_groups = zip(*map(aligner.value.align, texts), strict=True)
-        sizes = list(map(len, links))
-        distinct, at = np.unique(np.concatenate(links), return_inverse=True)
-        ends = np.cumsum([0, *sizes])
-        sums = [np.cumsum(np.concatenate([[0], x[at]]), dtype=np.int64)[ends] for x in table.value.look_up(distinct)]
-        columns = [pa.array(groups, pa.string()), *(pa.array(x, pa.int64()) for x in (
-            n_a, n_b, n_groups, sizes, np.diff(sums[1]), np.diff(sums[0])))]
-        return pa.StructArray.from_arrays(columns, names=[f.split()[0] for f in RESULT.split(", ")])
+        found = Alignment(aligner.value, texts)
+        distinct, at = np.unique(found.links, return_inverse=True)
+        counts, best = (np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[found.text_links] for x in table.value.look_up(distinct))
+        numbers = *found.n_tokens, found.n_groups, np.diff(found.text_links), np.diff(best), np.diff(counts)
+        return pa.StructArray.from_arrays([pa.array(found.groups(), pa.string()), *(pa.array(x, pa.int64()) for x in numbers)],
+                                          names=[f.split()[0] for f in RESULT.split(", ")])
 
     return compute
 
@@ -299,7 +298,8 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, keep: list[str]
     for left, shards in zip(reversed(range(len(passes))), passes, strict=True):
         table = docs.sparkSession.sparkContext.broadcast(PairCounts(counted.where(F.col("shard").isin(shards)).collect()))
         text = ["text"] if left else []
-        found = annotate_texts(found, "text", ["row", "n_best", "count_sum", *text], RESULT, _look_up(aligner, table)).select(
+        found = annotate_texts(found, "text", ["row", "n_best", "count_sum", *text], RESULT, _look_up(aligner, table),
+                               GROUP_BYTES).select(
             "row.row", *[f"row.{c}" for c in text], "result.groups", "result.n_a", "result.n_b", "result.n_groups", "result.n_links",
             *[(F.col(f"row.{c}") + F.col(f"result.{c}")).alias(c) for c in ("n_best", "count_sum")])
         if left:
