@@ -6,12 +6,13 @@ into groups. A pair of token ids counts the documents that hold it linked.
 
 The pairs are counted without a table of keys per document:
 
-1. A first pass lists the distinct pairs of each task with their counts.
+1. Every text is encoded once and its ids are stored. A first pass aligns them
+   and lists the distinct pairs of each task with their counts.
 2. The distinct pairs of a shard get a minimal perfect hash. Counts become dense
    vectors indexed by it, which are summed along a tree: within branches of
    tasks first, then over the branches. All pairs of a first id are in one
    shard, which therefore knows that id's most frequent partners.
-3. A second pass aligns the texts anew and looks every link up by hash; the key
+3. A second pass aligns the ids anew and looks every link up by hash; the key
    stored at the slot confirms the hit.
 """
 
@@ -21,7 +22,7 @@ import json
 import os
 import pickle
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from shoplake.llm.perfect_hash import PerfectHash
 
 # How a byte-level BPE cuts a text before it merges bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts are aligned together in groups of about this many bytes.
+# Texts are aligned together in groups of about this many bytes of packed ids.
 GROUP_BYTES = 1 << 20
 SHARDS, BRANCHES = 64, 16
 # So many pairs (some 9 bytes each) are looked up in one pass over the texts; more take further passes.
@@ -65,7 +66,9 @@ class Aligner:
     def __getstate__(self) -> dict:
         return {"files": self.files, "encoders": None}
 
-    def _load(self) -> None:
+    def load(self) -> None:
+        if self.encoders is not None:
+            return
         import tiktoken
         from sentencepiece import SentencePieceProcessor
 
@@ -80,6 +83,7 @@ class Aligner:
         self.tokens = (sorted(ranks, key=ranks.get), [
             bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
         self.lengths = [np.array(list(map(len, t))) for t in self.tokens]
+        self.id_type = np.min_scalar_type(max(map(len, self.tokens)))
         # The decimal digits of every id and one place for what follows it; 0 where an id is shorter.
         n = max(map(len, self.tokens))
         width = len(str(n))
@@ -89,14 +93,15 @@ class Aligner:
         self.digits = np.concatenate([np.where(shown, digits % 10 + ord("0"), 0), np.zeros((n, 1))], axis=1).astype(np.uint8)
         self.encoders = first, second
 
-    def encode(self, texts: list[bytes]) -> list[tuple[list[int], list[int]]]:
-        """The ids of both tokenizers for each text after a blank; none unless both give all its bytes back."""
-        if self.encoders is None:
-            self._load()
+    def encode(self, texts: list[bytes]) -> pa.StructArray:
+        """The ids of both tokenizers for each text after a blank, packed; empty unless both give all its bytes back."""
+        self.load()
         given = [t.decode(errors="replace") for t in texts]
         pairs = zip(texts, [self.encoders[0].encode_ordinary(" " + t) for t in given],
                     self.encoders[1].encode(given, num_threads=1), strict=True)
-        return [(a, b) if text and b" " + text == self._joined(0, a) == self._joined(1, b) else ([], []) for text, a, b in pairs]
+        packed = [np.uint32(len(a)).tobytes() + np.array(a + b, self.id_type).tobytes()
+                  if text and b" " + text == self._joined(0, a) == self._joined(1, b) else b"" for text, a, b in pairs]
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary())], names=["ids"])
 
     def _joined(self, kind: int, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens[kind].__getitem__, ids))
@@ -105,11 +110,14 @@ class Aligner:
 class Alignment:
     """The tokens of some texts, laid end to end, as numpy arrays."""
 
-    def __init__(self, aligner: Aligner, texts: list[bytes]):
-        both = aligner.encode(texts)
+    def __init__(self, aligner: Aligner, packed: list[bytes]):
+        aligner.load()
         self.digits = aligner.digits
-        self.ids = [np.fromiter(chain.from_iterable(b[k] for b in both), np.int64) for k in (0, 1)]
-        self.n_tokens = [np.array([len(b[k]) for b in both]) for k in (0, 1)]
+        first = [int.from_bytes(p[:4], "little") for p in packed]
+        every = [np.frombuffer(p, aligner.id_type, offset=min(4, len(p))).astype(np.int64) for p in packed]
+        both = [e[:n] for e, n in zip(every, first, strict=True)], [e[n:] for e, n in zip(every, first, strict=True)]
+        self.ids = [np.concatenate([np.empty(0, np.int64), *b]) for b in both]
+        self.n_tokens = [np.array(list(map(len, b))) for b in both]
         self.ends = [np.cumsum(length[i]) for length, i in zip(aligner.lengths, self.ids, strict=True)]
         # Between two places where a token of either kind ends lies one link.
         cuts = np.union1d(*self.ends)
@@ -147,13 +155,13 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, total
 
 
-def _pairs_of_tasks(docs: DataFrame, text_col: str, aligner) -> DataFrame:
+def _pairs_of_tasks(encoded: DataFrame, aligner) -> DataFrame:
     """(shard, branch, pairs, counts): the distinct pairs that each task links, with their documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, size = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
         for batch in batches:
-            for _, texts in text_groups(batch.column(0), GROUP_BYTES):
-                found = Alignment(aligner.value, texts)
+            for _, packed in text_groups(batch.column(0), GROUP_BYTES):
+                found = Alignment(aligner.value, packed)
                 own = np.concatenate([np.unique(found.links[i:j]) for i, j in zip(found.text_links, found.text_links[1:])])
                 keys.append(own)
                 counts.append(np.ones(len(own), np.int64))
@@ -164,12 +172,12 @@ def _pairs_of_tasks(docs: DataFrame, text_col: str, aligner) -> DataFrame:
         total, n = _summed(keys, counts)
         shard = shard_of(total)
         held = np.unique(shard)
-        packed = [[x[shard == s].tobytes() for s in held] for x in (total, n)]
+        parts = [[x[shard == s].tobytes() for s in held] for x in (total, n)]
         branch = np.full(len(held), TaskContext.get().partitionId() % BRANCHES)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(branch), *(pa.array(p, pa.binary()) for p in packed)],
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(branch), *(pa.array(p, pa.binary()) for p in parts)],
                                          names=["shard", "branch", "pairs", "counts"])
 
-    return docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "shard long, branch long, pairs binary, counts binary")
+    return encoded.select("ids").mapInArrow(run, "shard long, branch long, pairs binary, counts binary")
 
 
 def _folded(df: DataFrame, keys: list[str], schema: str, fold) -> DataFrame:
@@ -192,17 +200,17 @@ def _distinct(_: int, rows: Iterator[tuple]) -> tuple[bytes]:
     return (keys.tobytes(),)
 
 
-def count_pairs(docs: DataFrame, text_col: str, aligner) -> DataFrame:
+def count_pairs(encoded: DataFrame, aligner) -> DataFrame:
     """(shard, n, hash, pairs, counts, best): every pair with its documents, in the order of the shard's hash.
 
     ``best`` marks pairs with the highest count of their first id.
     """
-    tasks = stored(_pairs_of_tasks(docs, text_col, aligner))
+    tasks = stored(_pairs_of_tasks(encoded, aligner))
     branches = _folded(tasks.select("shard", "branch", "pairs"), ["shard", "branch"], "shard long, branch long, pairs binary", _distinct)
     hashes = stored(_folded(
         branches, ["shard"], "shard long, hash binary",
         lambda shard, rows: (pickle.dumps(PerfectHash(np.frombuffer(_distinct(shard, rows)[0], np.uint64))),)))
-    perfect = docs.sparkSession.sparkContext.broadcast({r.shard: r.hash for r in hashes.collect()})
+    perfect = encoded.sparkSession.sparkContext.broadcast({r.shard: r.hash for r in hashes.collect()})
 
     def vector(shard: int, rows: Iterator[tuple]) -> tuple[bytes, bytes]:
         index = pickle.loads(perfect.value[shard])
@@ -255,9 +263,9 @@ class PairCounts:
 
 
 def _look_up(aligner, table):
-    """The function that aligns a list of texts and sums the counts of their links."""
-    def compute(texts: list[bytes]) -> pa.StructArray:
-        found = Alignment(aligner.value, texts)
+    """The function that aligns the ids of some texts and sums the counts of their links."""
+    def compute(packed: list[bytes]) -> pa.StructArray:
+        found = Alignment(aligner.value, packed)
         distinct, at = np.unique(found.links, return_inverse=True)
         counts, best = (np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[found.text_links] for x in table.value.look_up(distinct))
         numbers = *found.n_tokens, found.n_groups, np.diff(found.text_links), np.diff(best), np.diff(counts)
@@ -283,7 +291,9 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, keep: list[str]
     """
     with open(byte_bpe, encoding="utf-8") as first, open(piece_bpe, "rb") as second:
         aligner = docs.sparkSession.sparkContext.broadcast(Aligner(json.dumps(json.load(first)), second.read()))
-    counted = count_pairs(docs, text_col, aligner)
+    encoded = stored(annotate_texts(docs, text_col, keep, "ids binary", lambda texts: aligner.value.encode(texts)).select(
+        "row", "result.ids"))
+    counted = count_pairs(encoded, aligner)
     passes: list[list[int]] = [[]]
     size = 0
     for r in counted.select("shard", "n").orderBy("shard").collect():
@@ -292,15 +302,13 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, keep: list[str]
             size = 0
         passes[-1].append(r.shard)
         size += r.n
-    kept = docs.columns if keep is None else keep
-    found = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), docs[text_col].alias("text"),
-                        F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
+    found = encoded.select("row", "ids", *[F.lit(0).cast("long").alias(c) for c in ("n_best", "count_sum")])
     for left, shards in zip(reversed(range(len(passes))), passes, strict=True):
         table = docs.sparkSession.sparkContext.broadcast(PairCounts(counted.where(F.col("shard").isin(shards)).collect()))
-        text = ["text"] if left else []
-        found = annotate_texts(found, "text", ["row", "n_best", "count_sum", *text], RESULT, _look_up(aligner, table),
+        ids = ["ids"] if left else []
+        found = annotate_texts(found, "ids", ["row", "n_best", "count_sum", *ids], RESULT, _look_up(aligner, table),
                                GROUP_BYTES).select(
-            "row.row", *[f"row.{c}" for c in text], "result.groups", "result.n_a", "result.n_b", "result.n_groups", "result.n_links",
+            "row.row", *[f"row.{c}" for c in ids], "result.groups", "result.n_a", "result.n_b", "result.n_groups", "result.n_links",
             *[(F.col(f"row.{c}") + F.col(f"result.{c}")).alias(c) for c in ("n_best", "count_sum")])
         if left:
             found = stored(found)
