@@ -15,18 +15,21 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal types for quantity, price and 100 - discount. Their digits together
-# fit Spark's 38, so a product is exact. Each line uses the first row of types
-# that holds its three values: usual amounts, large ones, finely divided ones.
+# Decimal types for quantity, price and discount of lines that are no usual amounts.
+# Each row's digits together fit Spark's 38, so a product is exact: large amounts,
+# prices with all the digits of a double, fine quantities, fine discounts.
 INPUT_TYPES = (
-    ("decimal(12,3)", "decimal(14,4)", "decimal(9,4)"),
-    ("decimal(17,2)", "decimal(13,2)", "decimal(6,2)"),
-    ("decimal(12,8)", "decimal(13,4)", "decimal(9,4)"),
-    ("decimal(10,2)", "decimal(16,12)", "decimal(9,4)"),
+    ("decimal(17,2)", "decimal(13,2)", "decimal(5,2)"),
+    ("decimal(8,1)", "decimal(22,17)", "decimal(5,2)"),
+    ("decimal(12,8)", "decimal(14,4)", "decimal(9,4)"),
+    ("decimal(7,1)", "decimal(19,13)", "decimal(9,4)"),
 )
 COUNT_TYPE = "decimal(20,0)"
-# Cents (and sums of cents) carry 11 decimal places; quotients are whole numbers.
-EXACT_TYPE = "decimal(38,11)"
+# Cents and sums of cents carry 18 decimal places. No line may take more than its share of the digits before them.
+EXACT_TYPE = "decimal(38,18)"
+MAX_LINE_CENTS = 10**17
+# Divisions leave more room before the point; quotients are whole numbers.
+DIVISION_TYPE = "decimal(38,11)"
 QUOTIENT_TYPE = "decimal(27,0)"
 
 
@@ -34,27 +37,39 @@ def _half() -> Column:
     return F.lit(Decimal("0.5"))
 
 
-def line_cents(quantity: Column, unit_price: Column, discount_percent: Column,
-               line_id: Column | None = None) -> Column:
-    """Exact line revenue in cents (decimal(38,11)); null only when an input is null.
+def _usual_line_cents(quantity: Column, unit_price: Column, discount_percent: Column) -> tuple[Column, Column]:
+    """(whether the line is a usual amount, its cents) in whole-number arithmetic.
 
-    Nothing is rounded: a line whose revenue has more digits than a decimal
-    can hold stops the job with an error that names ``line_id``.
+    Usual are whole quantities, prices with up to four decimals and discounts
+    with up to two, small enough for a product in 64 bits.
     """
-    missing = quantity.isNull() | unit_price.isNull() | discount_percent.isNull()
-    name = F.lit("?") if line_id is None else F.coalesce(line_id.cast("string"), F.lit("?"))
-    result = F.raise_error(F.concat(F.lit("revenue of order line "), name, F.lit(" has too many digits"))).cast(EXACT_TYPE)
+    price, discount = F.rint(unit_price * 10_000), F.rint(discount_percent * 100)
+    usual = ((F.rint(quantity) == quantity) & (F.abs(quantity) <= 10_000)
+             & (price / 10_000 == unit_price) & (F.abs(price) <= 10_000_000_000)
+             & (discount / 100 == discount_percent) & (F.abs(discount) <= 20_000))
+    product = quantity.cast("long") * price.cast("long") * (10_000 - discount).cast("long")
+    return usual, (product.cast("decimal(19,0)") * F.lit(Decimal("0.000001"))).cast(EXACT_TYPE)
+
+
+def line_cents(quantity: Column, unit_price: Column, discount_percent: Column) -> Column:
+    """Exact line revenue in cents (decimal(38,18)); null when an input is null.
+
+    Amounts finer than 18 decimals of a cent are rounded there. Lines whose
+    values have more digits than a decimal holds are computed in double
+    precision. A line of 10^17 cents or more can only be damaged: it has no
+    revenue, like a line without a price, and stops no job.
+    """
+    values = quantity, unit_price, discount_percent
+    result = (quantity * unit_price * (100 - discount_percent)).try_cast(EXACT_TYPE)
     for types in reversed(INPUT_TYPES):
-        q, p, d = (value.try_cast(kind) for value, kind in zip((quantity, unit_price, discount_percent), types, strict=True))
-        same = [F.coalesce(kept.cast("double") == value.cast("double"), F.lit(False)) for kept, value in (
-            (q, quantity), (p, unit_price), (d, discount_percent))]
-        product = q * p * (F.lit(Decimal("100")) - d)
-        exact = product.try_cast(EXACT_TYPE)
-        if types is not INPUT_TYPES[0]:
-            # Only finer types can have decimals beyond the result's.
-            same.append(F.coalesce(exact.cast("string").cast("decimal(38,18)") == product.cast("decimal(38,18)"), F.lit(False)))
-        result = F.when(same[0] & same[1] & same[2] & (same[3] if len(same) > 3 else F.lit(True)), exact).otherwise(result)
-    return F.when(~missing, result)
+        q, p, d = (value.try_cast(kind) for value, kind in zip(values, types, strict=True))
+        same = [F.coalesce(kept.cast("double") == value.cast("double"), F.lit(False))
+                for kept, value in zip((q, p, d), values, strict=True)]
+        result = F.when(same[0] & same[1] & same[2], (q * p * (F.lit(Decimal("100")) - d)).try_cast(EXACT_TYPE)).otherwise(result)
+    usual, cents = _usual_line_cents(*values)
+    missing = quantity.isNull() | unit_price.isNull() | discount_percent.isNull()
+    limited = F.transform(F.array(result), lambda r: F.when(F.abs(r) < MAX_LINE_CENTS, r))[0]
+    return F.when(usual, cents).when(~missing, limited)
 
 
 def cents_to_amount(cents: Column) -> Column:
@@ -72,11 +87,11 @@ def div_half_up(num: Column, den: Column) -> Column:
     """
     # Comparing decimals of different scales makes Spark round the finer one,
     # so both sides of each comparison are cast to one exact type first.
-    a = F.abs(num).cast(EXACT_TYPE)
-    b = F.abs(den).cast(EXACT_TYPE)
+    a = F.abs(num).cast(DIVISION_TYPE)
+    b = F.abs(den).cast(DIVISION_TYPE)
     q0 = F.round(F.try_divide(a, b), 0).cast(QUOTIENT_TYPE)
-    low = (b * (q0 - _half())).cast(EXACT_TYPE)
-    high = (b * (q0 + _half())).cast(EXACT_TYPE)
+    low = (b * (q0 - _half())).cast(DIVISION_TYPE)
+    high = (b * (q0 + _half())).cast(DIVISION_TYPE)
     q = (F.when(a < low, q0 - 1)
          .when(a >= high, q0 + 1)
          .otherwise(q0))

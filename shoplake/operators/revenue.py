@@ -75,10 +75,10 @@ def product_margins(wh: Warehouse) -> DataFrame:
     """
     sold = (purchases(wh.order_items).filter(F.col("cents").isNotNull()).groupBy("product_id")
             .agg(F.sum("cents").alias("revenue"), F.sum(F.col("quantity").cast("decimal(28,8)")).alias("units")))
-    exact = "decimal(37,11)"
+    exact = "decimal(37,17)"
     priced = sold.join(wh.products, "product_id").select(
         "product_id", "product_name", "category", F.col("revenue").cast(exact).alias("revenue"),
-        line_cents(F.col("units").cast("double"), F.col("cost_price"), F.lit(0.0), F.col("product_id"))
+        line_cents(F.col("units").cast("double"), F.col("cost_price"), F.lit(0.0))
         .cast(exact).alias("cost"))
     return priced.select(
         "product_id", "product_name", "category",

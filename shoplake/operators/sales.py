@@ -27,8 +27,7 @@ from shoplake.plans.warehouse import Warehouse
 def purchases(order_items: DataFrame) -> DataFrame:
     """Purchase lines with their exact revenue in ``cents`` (null when the price is null)."""
     return (order_items.filter(F.col("quantity") > 0)
-            .withColumn("cents", line_cents(F.col("quantity"), F.col("unit_price"),
-                                            F.col("discount_percent"), F.col("item_id"))))
+            .withColumn("cents", line_cents(F.col("quantity"), F.col("unit_price"), F.col("discount_percent"))))
 
 
 def order_sales(order_items: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import cents_to_amount, mean_cents_to_amount
+from shoplake.functions.money import EXACT_TYPE, cents_to_amount, mean_cents_to_amount
 from shoplake.operators.cohorts import churned_customers
 from shoplake.operators.ranking import ntile
 from shoplake.operators.sales import customer_sales, known_orders, top_rows, with_anchor
@@ -109,7 +109,7 @@ def rfm_label(r: Column, f: Column, m: Column) -> Column:
 def _rfm_scored_exact(wh: Warehouse, anchor: dt.date | None = None) -> DataFrame:
     """RFM metrics with scores; the metrics travel with the stacked rows, so they are computed once."""
     metrics = _rfm_exact(wh, anchor)
-    value_type = "decimal(38,11)"
+    value_type = EXACT_TYPE
     stacked = metrics.select("customer_id", "recency_days", "frequency", "cents", F.explode(F.array(
         F.struct(F.lit("r").alias("metric"), F.col("recency_days").cast(value_type).alias("value")),
         F.struct(F.lit("f").alias("metric"), F.col("frequency").cast(value_type).alias("value")),

@@ -123,7 +123,16 @@ def test_line_revenue_is_exact_for_large_and_fine_values(spark):
         assert (None if r.got is None else float(r.got)) == r.want
 
 
-def test_revenue_beyond_decimals_names_the_line(spark):
-    df = spark.createDataFrame([(1e30, 1.0, 0.0)], "q double, p double, d double")
-    with pytest.raises(Exception, match="order line 77 has too many digits"):
-        df.select(line_cents(F.col("q"), F.col("p"), F.col("d"), F.lit(77))).collect()
+def test_no_price_stops_revenue(spark):
+    """Values are compared with exact fractions of their decimal notation; the last lines are damaged."""
+    rows = [(2.0, 19.990000000000002, 10.0), (1.0, 0.12499999999999999, 0.0), (3.0, 1234.5600000000002, 12.25),
+            (2.5, 0.30000000000000004, 7.5), (-2.0, 5.01, 3.0), (12345.0, 99.99, 0.01), (1.0, 1e30, 0.0), (1e30, 1e-5, 0.0),
+            (1.0, float("nan"), 0.0), (1.0, float("inf"), 0.0)]
+    df = spark.createDataFrame(rows, "q double, p double, d double").select(
+        "*", line_cents(F.col("q"), F.col("p"), F.col("d")).alias("got"))
+    for r in df.collect():
+        if r.p < 1e20 and r.q < 1e20:
+            assert Fraction(r.got) == Fraction(repr(r.q)) * Fraction(repr(r.p)) * (100 - Fraction(repr(r.d))), r
+        else:
+            assert r.got is None
+    assert df.agg(F.sum("got")).first()[0] is not None
