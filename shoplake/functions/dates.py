@@ -9,6 +9,7 @@ impossible date (31-02-2024) becomes null rather than an error.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,15 +48,17 @@ def parse_iso_date(s: Column) -> Column:
     return F.when(_matches(s, _ISO_DATE), s.try_cast("date").cast("timestamp_ntz"))
 
 
-def repair_order_date(c: Column) -> Column:
+def repair_order_date(c: Column, formats: Sequence[str] = ()) -> Column:
     """Struct ``(ts, fixed)``: the order date read by the first format that fits.
 
     Formats, in order: ``yyyy-MM-dd HH:mm:ss``, then day-first ``d-M-yyyy``,
-    then ``yyyy-MM-dd``. ``fixed`` is true when a fallback format was needed.
+    then ``yyyy-MM-dd``, then the caller's ``formats`` (Spark datetime patterns).
+    ``fixed`` is true when a fallback format was needed.
     """
     s = strip(c)
     iso = parse_iso_timestamp(s)
-    fallback = F.coalesce(parse_day_first(s), parse_iso_date(s))
+    others = [F.try_to_timestamp(s, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    fallback = F.coalesce(parse_day_first(s), parse_iso_date(s), *others)
     return F.struct(
         F.coalesce(iso, fallback).alias("ts"),
         (iso.isNull() & fallback.isNotNull()).alias("fixed"),

@@ -9,9 +9,12 @@ that publish tables write under :func:`shoplake.session.output_root`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import cleaning, cohorts, constraints, history, revenue, segments, trends, validation
+from shoplake.operators import (churn_model, cleaning, cohorts, constraints, history, people, revenue, segments, trends,
+                                validation)
 from shoplake.operators.reports import run_named_report as _run_named_report
 from shoplake.plans import refresh
 from shoplake.plans.warehouse import build_warehouse, load_counts
@@ -384,3 +387,16 @@ def stream_validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.stream_validate_raw_tables(
         spark, _feeds(data_dir, ("customers_raw", "products_raw", "orders_raw", "order_items_raw")),
         _stream_root(spark, data_dir, "validation"), as_of=as_of(spark))
+
+
+# ------------------------------------------------------- people and churn
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every customer account."""
+    return people.linked_accounts(cleaning.clean_customers(_raw(spark, data_dir).customers))
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of active customers, as seen 180 days ago, beside what happened since."""
+    cutoff = as_of(spark).date() - dt.timedelta(days=churn_model.CHURN_DAYS)
+    return churn_model.churn_risk(_wh(spark, data_dir).orders, cutoff)

@@ -19,6 +19,7 @@ whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -144,12 +145,12 @@ def flag_future_orders(orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_
 
 
 def shape_orders(latest: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
-                 keep_fix_flag: bool = False) -> DataFrame:
+                 keep_fix_flag: bool = False, date_formats: Sequence[str] = ()) -> DataFrame:
     """Parse customer ids and dates of newest order records into the cleaned layout."""
     # The steps of flag_missing_customer, repair_order_dates and flag_future_orders,
     # written as one projection so the plan stays small.
     parsed = latest.select("order_id", parse_integer_id("customer_id").alias("customer_id"),
-                           repair_order_date(F.col("order_date")).alias("_date"), "status", "region_code")
+                           repair_order_date(F.col("order_date"), date_formats).alias("_date"), "status", "region_code")
     cols = [
         "order_id", "customer_id",
         F.col("customer_id").isNull().alias("customer_id_missing"),
@@ -162,9 +163,10 @@ def shape_orders(latest: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
     return parsed.select(cols)
 
 
-def clean_orders(raw_orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+def clean_orders(raw_orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
+                 date_formats: Sequence[str] = ()) -> DataFrame:
     """One row per order: newest record, parsed customer id, repaired date, flags."""
-    return shape_orders(latest_orders(raw_orders), as_of)
+    return shape_orders(latest_orders(raw_orders), as_of, date_formats=date_formats)
 
 
 # -------------------------------------------------------------- order lines
@@ -333,7 +335,7 @@ def _log_rows(table: str, counts: DataFrame, checks: list[str]) -> DataFrame:
 
 
 def cleaning_log(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF,
-                 fates: DataFrame | None = None) -> DataFrame:
+                 fates: DataFrame | None = None, date_formats: Sequence[str] = ()) -> DataFrame:
     """The thirteen cleaning counts as ``(table, check, count)`` rows, zeros included.
 
     ``fates`` may pass an already computed :func:`line_fates` frame.
@@ -353,7 +355,7 @@ def cleaning_log(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF,
                 .withColumn("duplicate_rows_removed", F.col("n") - F.col("kept")))
 
     raw_orders = raw.orders.agg(F.count("*").alias("n"))
-    orders = shape_orders(latest_orders(raw.orders), as_of, keep_fix_flag=True).agg(
+    orders = shape_orders(latest_orders(raw.orders), as_of, True, date_formats).agg(
         F.count("*").alias("kept"),
         F.count_if("customer_id_missing").alias("missing_customer_id_flagged"),
         F.count_if("_date_fixed").alias("date_format_fixed"),

@@ -8,14 +8,16 @@ ingested with every column as text and null tokens mapped to null.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.text import is_null_text
-from shoplake.schema import CLEAN_SCHEMAS, RAW_SCHEMAS
+from shoplake.schema import CLEAN_SCHEMAS, NULL_TOKENS, RAW_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -52,24 +54,39 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     )
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header, whose columns may be in any order."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
+    out: dict[tuple[str, ...], list[str]] = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
+        out.setdefault(tuple(next(csv.reader([r.header.lstrip("\ufeff")]))), []).append(unquote(r.file))
+    return out
+
+
 def _read_csv_text(spark: SparkSession, path: str, name: str, multi_line: bool) -> DataFrame:
-    """All columns of a feed as text by header name, plus ``_damaged``: the text of a record that does not fit."""
-    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
-    missing = [c for c in RAW_SCHEMAS[name].fieldNames() if c not in header]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return (spark.read
-            .schema(T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_damaged"]]))
-            .option("header", True)
-            # A file whose header differs from the first one's fails instead of being misread.
-            .option("enforceSchema", False)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_damaged")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", multi_line)
-            .option("escape", '"')
-            .csv(path))
+    """The feed's columns as text by header name, plus ``_damaged``: the text of a record that does not fit."""
+    wanted = RAW_SCHEMAS[name].fieldNames()
+    parts = []
+    headers = csv_headers(spark, path)
+    if not headers:
+        raise ValueError(f"{path} holds no header")
+    for header, files in sorted(headers.items()):
+        missing = [c for c in wanted if c not in header]
+        if missing:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        parts.append(spark.read
+                     .schema(T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_damaged"]]))
+                     .option("header", True)
+                     .option("enforceSchema", False)
+                     .option("mode", "PERMISSIVE")
+                     .option("columnNameOfCorruptRecord", "_damaged")
+                     .option("ignoreLeadingWhiteSpace", False)
+                     .option("ignoreTrailingWhiteSpace", False)
+                     .option("multiLine", multi_line)
+                     .option("escape", '"')
+                     .csv(sorted(files)).select(*wanted, "_damaged"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def damaged_csv_records(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
@@ -82,9 +99,9 @@ def damaged_csv_records(spark: SparkSession, path: str, name: str, multi_line: b
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
-    """One header CSV feed read as text, with null tokens mapped to null.
+    """One header CSV feed read as text; fields that are exactly empty or a null token are null.
 
-    Columns go by header name; a missing one is an error. Damaged records are
+    Columns go by header name in every file; a missing one is an error. Damaged records are
     left out here and returned by :func:`damaged_csv_records`. Without
     ``multi_line`` Spark can split large files, but values must not contain
     line breaks.
@@ -100,17 +117,17 @@ def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = T
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
-        c = F.when(is_null_text(c), F.lit(None).cast("string")).otherwise(c)
+        c = F.when(~((c == "") | c.isin(*NULL_TOKENS)), c)
         if not isinstance(f.dataType, T.StringType):
             c = F.trim(c).try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(cols)
 
 
-def write_tables_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write tables as header CSV folders ``<out_dir>/<name>``, replacing them, padding intact."""
+def write_tables_csv(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
+    """Write tables as header CSV folders ``<out_dir>/<name>``, replacing them by default, padding intact."""
     for name, df in tables.items():
-        (df.write.mode("overwrite")
+        (df.write.mode(mode)
          .option("header", True)
          .option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False)

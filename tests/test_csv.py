@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from shoplake.plans.refresh import refresh_from_files
 from shoplake.schema import CLEAN_SCHEMAS
 from shoplake.sources.raw import damaged_csv_records, read_clean_csv, read_raw_csv, write_tables_csv
+from shoplake.sources.store import TableStore
 
 
 def test_columns_go_by_header_name(spark, scratch_dir):
@@ -39,3 +41,37 @@ def test_cleaned_tables_keep_line_breaks(spark, scratch_dir):
     back = read_clean_csv(spark, scratch_dir)
     for name, expected in rows.items():
         assert [tuple(r) for r in back[name].collect()] == expected, name
+
+
+def test_files_may_order_their_columns_differently(spark, scratch_dir):
+    # Made-up files; the second one has the columns in reverse order.
+    Path(scratch_dir, "a b.csv").write_text("product_id,product_name,category,subcategory,cost_price\n1, NULL ,Home,NULL,2.5\n")
+    Path(scratch_dir, "c.csv").write_text("cost_price,subcategory,category,product_name,product_id\n1.5,Light,Home,lamp,2\ndamaged\n")
+    rows = read_raw_csv(spark, scratch_dir, "products_raw").collect()
+    assert sorted(map(tuple, rows)) == [(1, " NULL ", "Home", None, 2.5), (2, "lamp", "Home", "Light", 1.5)]
+    assert damaged_csv_records(spark, scratch_dir, "products_raw").count() == 1
+
+
+def test_refresh_from_files(spark, scratch_dir):
+    files, root = Path(scratch_dir, "files"), f"{scratch_dir}/shop"
+    # A made-up shop with one order, whose date has a format of the caller's.
+    feeds = {"customers_raw": "customer_id,customer_name,email,registration_date,customer_type\n1,Ann,a@b.example,,VIP\n",
+             "products_raw": "product_id,product_name,category,subcategory,cost_price\n1,lamp,Home,Light,2.5\ndamaged\n",
+             "orders_raw": "order_id,customer_id,order_date,status,region_code,ingested_at\n"
+                           "1,1,2024/05/06,PLACED,NORTH,2024-05-06 00:00:00\n",
+             "order_items_raw": "ingested_at,item_id,order_id,product_id,quantity,discount_percent\n2024-05-06 00:00:00,1,1,1,2,10\n"}
+    for name, text in feeds.items():
+        Path(files, name).mkdir(parents=True)
+        Path(files, name, "part.csv").write_text(text)
+    with pytest.raises(ValueError, match="unit_price"):
+        refresh_from_files(spark, str(files), root)
+    assert not Path(root).exists()
+    Path(files, "order_items_raw", "part.csv").write_text(
+        "unit_price,ingested_at,item_id,order_id,product_id,quantity,discount_percent\n19.990000000000002,2024-05-06 00:00:00,1,1,1,2,10\n")
+    for _ in range(2):
+        rows = refresh_from_files(spark, str(files), root, date_formats=["yyyy/M/d"]).collect()
+        want = {(t, s): 1 for t in ("customers", "products", "orders", "order_items") for s in ("raw", "cleaned", "loaded")}
+        want |= {(t, "damaged"): int(t == "products") for t in ("customers", "products", "orders", "order_items")}
+        assert {(r.table, r.stage): r.row_count for r in rows} == want
+    assert [tuple(r) for r in TableStore(spark, f"{root}/reports").read("revenue").collect()] == [("2024-05", 35.98)]
+    assert [tuple(r) for r in TableStore(spark, f"{root}/landing").read("damaged_records").collect()] == [("products_raw", "damaged")]

@@ -89,7 +89,7 @@ def test_ad_hoc_sql_sees_warehouse_views(spark, sf_small):
 
 
 def test_csv_round_trip_keeps_text_exact(spark, odd_dir, scratch_dir):
-    from shoplake.functions.text import is_null_text
+    from shoplake.schema import NULL_TOKENS
     from shoplake.sources.raw import ingest_raw_files, write_raw_csv
 
     raw = read_raw_tables(spark, odd_dir)
@@ -97,7 +97,7 @@ def test_csv_round_trip_keeps_text_exact(spark, odd_dir, scratch_dir):
     back = ingest_raw_files(spark, f"{scratch_dir}/csv")
     for name, original in raw.as_dict().items():
         expected = original.select([
-            F.when(is_null_text(c), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+            F.when(~F.col(c).isin("", *NULL_TOKENS), F.col(c)).alias(c)
             if t == "string" else F.col(c) for c, t in original.dtypes])
         got = back.as_dict()[name]
         assert got.exceptAll(expected).count() == 0, name
