@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 LINE_BREAK = "<|br|>"
+# Tells attachments from text until the text is escaped.
+MARK = "\x01"
 
 # Tokens that one unit of an attachment expands to: an image tile, a second
 # of audio, a page of a document.
@@ -39,9 +41,23 @@ def text_part(text: Column) -> Column:
 
 
 def _visit(part: Column) -> Column:
+    """A part before escaping: its text with every MARK followed by a dot, or a MARK with the attachment's kind."""
     kind = F.coalesce(part["kind"], F.lit("text"))
-    return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(kind, "[^a-z]", ""), F.lit("|>")))
+    return F.when(kind == "text", F.replace(F.coalesce(part["text"], F.lit("")), F.lit(MARK), F.lit(f"{MARK}."))).otherwise(
+        F.concat(F.lit(f"{MARK}("), F.regexp_replace(kind, "[^a-z]", ""), F.lit(")")))
+
+
+def _body_pieces(body: Column, trained: Column) -> Column:
+    """The pieces of a message's visited parts: neighbouring texts escaped as one, placeholders never trained on."""
+    def pieces(run: Column) -> Column:
+        kind = F.regexp_extract(run, rf"^{MARK}\(([a-z]*)\)", 1)
+        attached = run.startswith(f"{MARK}(")
+        text = F.when(attached, F.substr(run, F.length(kind) + 4)).otherwise(run)
+        return F.array(F.struct(F.when(attached, F.concat(F.lit("<|"), kind, F.lit("|>"))).otherwise("").alias("text"),
+                                F.lit(False).alias("trained")),
+                       F.struct(F.replace(escape(text), F.lit(f"{MARK}."), F.lit(MARK)).alias("text"), trained.alias("trained")))
+
+    return F.filter(F.flatten(F.transform(F.split(body, rf"(?={MARK}\()"), pieces)), lambda p: p["text"] != "")
 
 
 def _part_tokens(part: Column) -> Column:
@@ -75,9 +91,9 @@ def format_conversations(messages: DataFrame, conv_col: str = "conv_id", turn_co
     def pieces(m: Column) -> Column:
         role = F.replace(escape(m["role"]), F.lit("\n"), F.lit(LINE_BREAK))
         piece = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
-        return F.array(piece(F.concat(F.lit(START), role, F.lit("\n")), F.lit(False)),
-                       piece(m["body"], m["role"] == trained_role),
-                       piece(F.lit(END), F.lit(False)))
+        return F.concat(F.array(piece(F.concat(F.lit(START), role, F.lit("\n")), F.lit(False))),
+                        _body_pieces(m["body"], m["role"] == trained_role),
+                        F.array(piece(F.lit(END), F.lit(False))))
 
     ordered = messages.select(F.col(conv_col), message.alias("m")).groupBy(conv_col).agg(
         F.sort_array(F.collect_list("m")).alias("messages"))
