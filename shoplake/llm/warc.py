@@ -28,6 +28,8 @@ CHUNK_BYTES = 1 << 18
 MIN_REVISIT_BYTES = 100
 # A reading task starts at a record boundary about every so many compressed bytes.
 SPLIT_BYTES = 32 << 20
+# The profile of revisits that repeat an earlier payload.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORDS = ("record_id string, record_type string, refers_to string, chunk_no long, data binary, "
            "n_bytes long, digest string, last boolean")
@@ -57,7 +59,7 @@ def _head(row, n_bytes: int, date: str) -> bytes:
     fields = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"), ("WARC-Date", date),
               ("WARC-Page-ID", row.record_id), ("WARC-Target-URI", row.url and quote(row.url, safe="%/:?#[]@!$&'()*+,;=~")),
               ("WARC-Payload-Digest", f"sha256:{row.digest}"), ("WARC-Payload-Length", n_bytes),
-              ("WARC-Refers-To-Page-ID", row.refers_to),
+              ("WARC-Refers-To-Page-ID", row.refers_to), ("WARC-Profile", PROFILE if kind == "revisit" else None),
               ("Content-Type", "application/http; msgtype=response"), ("Content-Length", stored)]
     lines = "".join(f"{k}: {v}\r\n" for k, v in fields if v is not None)
     return f"WARC/1.1\r\n{lines}\r\n".encode() + (HTTP_HEAD if kind == "response" else b"")
@@ -186,7 +188,9 @@ def read_archives(splits: DataFrame, with_data: bool = True) -> DataFrame:
                     if rows:
                         yield pd.DataFrame(rows, columns=names)
 
-    return splits.where("end > start").repartition("path", "start").mapInPandas(read, RECORDS)
+    # The splits are dealt out evenly from one partition; a given number keeps them from being merged again.
+    tasks = int(splits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return splits.where("end > start").coalesce(1).repartition(tasks).mapInPandas(read, RECORDS)
 
 
 def archive_round_trip(spark: SparkSession, pages: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from shoplake.llm import warc
 
 SCHEMA = "page_id long, url string, html string, digest string"
@@ -39,3 +41,12 @@ def test_repeated_pages_and_no_pages(spark):
     got = warc.archive_round_trip(spark, spark.createDataFrame(twice, SCHEMA)).collect()
     assert [r.record_type for r in got] == ["response"] * 2
     assert warc.archive_round_trip(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_every_split_has_its_own_reader(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "SPLIT_BYTES", 1)
+    rows = [(i, "u", f"page {i} " * 50, None) for i in range(6)]
+    splits = warc.write_archives(warc.plan_records(spark.createDataFrame(rows, SCHEMA).coalesce(1)), scratch_dir)
+    read = warc.read_archives(splits).select("record_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true" and splits.where("end > start").count() >= 6
+    assert len({r.task for r in read}) == 6
