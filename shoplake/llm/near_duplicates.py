@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrow_text import annotate_texts, hash_words, window_hashes
@@ -170,6 +170,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     id stay out of all links and get a null component. Rows that share an id
     count as separate documents of that id.
     """
+    return _components(docs, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def _text_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that share an id but not their text."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, key, n_shingles, root, component_id) for every row; ``root`` names the component, null without words."""
     def sketch(texts: list[bytes]) -> pa.StructArray:
         sets = [shingle_set(t) for t in texts]
         ids = [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
@@ -178,9 +188,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
             [pa.array(list(map(len, sets)), pa.int64()), pa.array(ids, pa.int64()),
              pa.array(keys, pa.list_(pa.int64()))], names=["n_shingles", "set_id", "bands"])
 
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _text_key(id_col, text_col).alias("key"))
     sketches = stored(annotate_texts(
-        named, "text", ["id"], "n_shingles long, set_id long, bands array<long>", sketch).select("row.id", "result.*"))
+        named, "text", ["id", "key"], "n_shingles long, set_id long, bands array<long>", sketch).select("row.*", "result.*"))
     # One document stands for all with an equal set.
     first = sketches.where("id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
@@ -219,9 +229,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     lowest = classes.select("set_id", "first_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
     components = lowest.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = broadcast_if_small(lowest.join(components, "root").select("set_id", "component_id"))
+    found = broadcast_if_small(lowest.join(components, "root").select("set_id", "root", "component_id"))
     return sketches.join(found, "set_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles",
+        "id", "key", "n_shingles", "root",
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
@@ -232,17 +242,17 @@ def _whole_sets(texts: list[bytes]) -> pa.StructArray:
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of every near-duplicate component, in one row.
+    """``docs`` with one row of every near-duplicate component: that with the smallest id.
 
-    Documents without words or without an id all stay.
+    Rows that share an id but not their text are separate documents, each kept
+    or dropped by its own component. Documents without words or without an id
+    all stay.
     """
-    found = stored(near_duplicate_components(docs, id_col, text_col)).select(
-        F.col(id_col).alias("found_id"), "n_shingles", "component_id")
-    copies = broadcast_if_small(found.where("n_shingles > 0").groupBy("found_id").agg(
-        F.min("component_id").alias("lowest"), F.count("*").alias("rows")).where("lowest < found_id OR rows > 1"))
-    packed = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.coalesce(
-        docs[text_col].rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("worded"))
-    joined = packed.join(copies, (F.col("id") == F.col("found_id")) & F.col("worded"), "left")
-    alone = joined.where("found_id IS NULL").select("row.*")
-    repeated = joined.where("lowest = found_id AND rows > 1").dropDuplicates(["id"]).select("row.*")
-    return alone.unionByName(repeated)
+    found = stored(_components(docs, id_col, text_col)).where("id IS NOT NULL AND root IS NOT NULL")
+    first = found.groupBy("root").agg(F.min(F.struct("id", "key"))["key"].alias("kept_key"), F.count("*").alias("members"))
+    copies = broadcast_if_small(found.join(first.where("members > 1"), "root").select(
+        F.col("key").alias("found_key"), (F.col("key") == F.col("kept_key")).alias("stays")).distinct())
+    packed = docs.select(F.struct("*").alias("row"), _text_key(id_col, text_col).alias("key"))
+    joined = packed.join(copies, F.col("key") == F.col("found_key"), "left")
+    alone = joined.where("found_key IS NULL").select("row.*")
+    return alone.unionByName(joined.where("stays").dropDuplicates(["key"]).select("row.*"))

@@ -8,7 +8,7 @@ import numpy as np
 
 from shoplake.llm import near_duplicates
 from shoplake.llm.components import connected_components
-from shoplake.llm.near_duplicates import SignatureTree, near_duplicate_components
+from shoplake.llm.near_duplicates import SignatureTree, keep_one_of_each_group, near_duplicate_components
 
 SCHEMA = "doc_id long, text string, id long, set_id string"
 
@@ -90,3 +90,11 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(20)] + [(7, 7), (300, 200)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(20)} | {200: 200, 300: 200}
+
+
+def test_one_id_on_different_texts_keeps_both(spark):
+    rows = [(1, "a b c", 1, ""), (5, "a b c", 1, ""), (5, "quite another text", 1, ""), (5, "and a third one", 1, ""),
+            (7, "and a third one", 2, ""), (8, "twice", 1, ""), (8, "twice", 1, ""), (9, "", 1, ""), (9, None, 1, ""), (None, "a b c", 1, "")]
+    got = [tuple(r)[:2] for r in keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got, key=str) == sorted([(1, "a b c"), (5, "quite another text"), (5, "and a third one"), (8, "twice"),
+                                           (9, ""), (9, None), (None, "a b c")], key=str)
