@@ -48,6 +48,8 @@ LONG_CONTEXT = 5
 # Numbers below this are told apart with a table of their range, larger ones by sorting.
 TABLE_SIZE = 1 << 26
 SLICE = 1 << 18
+# Texts are packed in groups of about this many bytes. Larger groups list the strings they share less often.
+PACKED_BYTES = 16 << 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -220,7 +222,7 @@ def _packed_groups(marked: DataFrame, id_col: str) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            for start, group in text_groups(batch.column("text")):
+            for start, group in text_groups(batch.column("text"), PACKED_BYTES):
                 ends = pa.array([0, len(group)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(ends, batch.column("row").slice(start, len(group))),
@@ -240,6 +242,16 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StructArray, list
         yield i, batch.column("rows")[i].values, [text[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
 
+def _packed_floats(values: np.ndarray) -> bytes:
+    """32-bit floats, compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.ZstdCompressor(level=3).compress(values.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked_floats(packed: bytes) -> np.ndarray:
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(data.reshape(4, -1).T).view(np.float32).ravel()
+
+
 def _by_partition(codes: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the codes by partition, and the partition of each code."""
     partition = (mix((codes >> 8 & 0xFFFFFF).astype(np.uint64)) % np.uint64(partitions)).astype(np.int64)
@@ -281,7 +293,7 @@ def long_context_values(groups: DataFrame, model: Broadcast, partitions: int) ->
             ends = np.cumsum([0, *map(len, codes)]).tolist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(owners, pa.int64()), pa.array(parts, pa.int64()),
-                 pa.array([values[number[a:b]].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
+                 pa.array([_packed_floats(values[number[a:b]]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
                 names=["group", "part", "values"])
 
     rated = groups.mapInArrow(list_strings, "group long, part long, codes binary, counts binary").repartition(
@@ -326,7 +338,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ends = np.cumsum([0, *map(len, rare)])
         codes, number, lengths = long_strings(texts)
         values = np.empty(len(codes), np.float32)
-        values[_by_partition(codes, partitions)[0]] = np.frombuffer(b"".join(parts), np.float32)
+        values[_by_partition(codes, partitions)[0]] = np.concatenate([*map(_unpacked_floats, parts), values[:0]])
         return pa.StructArray.from_arrays(
             [pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare))),
