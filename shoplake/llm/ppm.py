@@ -50,6 +50,7 @@ TABLE_SIZE = 1 << 26
 SLICE = 1 << 18
 # Texts are packed in groups of about this many bytes. Larger groups list the strings they share less often.
 PACKED_BYTES = 16 << 20
+COMPRESSION = 9
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -220,7 +221,7 @@ def _packed_groups(marked: DataFrame, id_col: str) -> DataFrame:
     source = marked.select(F.struct(id_col, "held_out").alias("row"), "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
+        packer = zstandard.ZstdCompressor(level=COMPRESSION)
         for batch in batches:
             for start, group in text_groups(batch.column("text"), PACKED_BYTES):
                 ends = pa.array([0, len(group)], pa.int32())
@@ -244,7 +245,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StructArray, list
 
 def _packed_floats(values: np.ndarray) -> bytes:
     """32-bit floats, compressed with their first bytes together, then their second ones, and so on."""
-    return zstandard.ZstdCompressor(level=3).compress(values.view(np.uint8).reshape(-1, 4).T.tobytes())
+    return zstandard.ZstdCompressor(level=COMPRESSION).compress(values.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpacked_floats(packed: bytes) -> np.ndarray:
@@ -264,7 +265,7 @@ def long_context_values(groups: DataFrame, model: Broadcast, partitions: int) ->
     Strings are counted in the documents that are not held out.
     """
     def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
+        packer = zstandard.ZstdCompressor(level=COMPRESSION)
         for batch in batches:
             for i, rows, texts in _unpacked(batch):
                 codes, number, lengths = long_strings(texts)
