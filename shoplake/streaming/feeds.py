@@ -30,6 +30,20 @@ def feed_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+def start_feed(spark: SparkSession, name: str, source: str, checkpoint: str,
+               handle: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None,
+               available_now: bool = True):
+    """Stream one raw feed from ``source`` (a folder or glob of Parquet files) into ``handle``, batch by batch."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (reader.parquet(source).writeStream.foreachBatch(handle)
+              .option("checkpointLocation", checkpoint)
+              .queryName(f"feed_{name}_{abs(hash(checkpoint)) % 10**8}"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 class FeedLog:
     """Append-only log of one raw feed's received rows, one folder per micro-batch."""
 
@@ -59,22 +73,13 @@ class FeedLog:
 
         Each batch is logged and handed to ``on_batch`` while ``turn`` is held.
         """
-        reader = self.spark.readStream.schema(RAW_SCHEMAS[self.name])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        src = reader.parquet(source)
-
         def handle(df: DataFrame, batch_id: int) -> None:
             with turn:
                 self.write_batch(df, batch_id)
                 if on_batch is not None:
                     on_batch(batch_id)
 
-        writer = (src.writeStream.foreachBatch(handle)
-                  .option("checkpointLocation", self.checkpoint)
-                  .queryName(f"feed_{self.name}_{abs(hash(self.root)) % 10**8}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        return start_feed(self.spark, self.name, source, self.checkpoint, handle, max_files_per_trigger, available_now)
 
 
 class FeedLogs:
