@@ -145,18 +145,19 @@ def flag_future_orders(orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_
 
 
 def shape_orders(latest: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
-                 keep_fix_flag: bool = False, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Parse customer ids and dates of newest order records into the cleaned layout."""
+                 keep_fix_flag: bool = False, date_formats: Sequence[str] = (),
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Parse customer ids and dates of newest order records into the cleaned layout, followed by columns to ``keep``."""
     # The steps of flag_missing_customer, repair_order_dates and flag_future_orders,
     # written as one projection so the plan stays small.
     parsed = latest.select("order_id", parse_integer_id("customer_id").alias("customer_id"),
-                           repair_order_date(F.col("order_date"), date_formats).alias("_date"), "status", "region_code")
+                           repair_order_date(F.col("order_date"), date_formats).alias("_date"), "status", "region_code", *keep)
     cols = [
         "order_id", "customer_id",
         F.col("customer_id").isNull().alias("customer_id_missing"),
         F.col("_date.ts").alias("order_date"),
         F.coalesce(F.col("_date.ts") > ts_literal(as_of), F.lit(False)).alias("is_future_dated"),
-        "status", "region_code",
+        "status", "region_code", *keep,
     ]
     if keep_fix_flag:
         cols.append(F.col("_date.fixed").alias("_date_fixed"))

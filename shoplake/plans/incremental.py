@@ -1,25 +1,26 @@
 """Incremental upkeep: merge arriving order records, refresh the warehouse from new rows only.
 
-Plain Parquet has no MERGE, so the keyed tables are copy-on-write: each run
-merges the stored newest records with the new ones (newest ``ingested_at``
-per key wins; an equal or older record changes nothing) and publishes the
-result as a new version of a :class:`~shoplake.sources.store.TableStore`.
-A run stopped midway publishes nothing and can simply run again; replaying
-a batch publishes identical tables.
+Each run merges the stored newest records with the new ones: the newest
+``ingested_at`` per key wins, and an equal or older record changes nothing.
+Merged orders are kept in parts by ``order_id``, of which a batch rewrites only
+those it names. The warehouse refresh publishes whole tables as a new version of
+a :class:`~shoplake.sources.store.TableStore`. A run stopped midway publishes
+nothing and can simply run again; replaying a batch changes no row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import ts_literal
 from shoplake.operators.cleaning import (CleanTables, clean_customers, clean_newest_lines,
-                                         clean_products, shape_orders)
+                                         clean_products, flag_future_orders, shape_orders)
 from shoplake.plans.warehouse import split_for_load
-from shoplake.schema import DEFAULT_AS_OF, ORDER_ITEMS_RAW, ORDERS_RAW, TABLES
+from shoplake.schema import CLEAN_SCHEMAS, DEFAULT_AS_OF, ORDER_ITEMS_RAW, ORDERS_RAW, TABLES
+from shoplake.sources.partitions import IDS_PER_PART, PartitionedStore, PartitionedTable, key_range
 from shoplake.sources.raw import RawTables
 from shoplake.session import reliable_checkpoint
 from shoplake.sources.store import TableStore
@@ -39,17 +40,33 @@ def _stored(store: TableStore, name: str, schema) -> DataFrame:
     return store.spark.createDataFrame([], schema)
 
 
-def merge_orders_batch(store: TableStore, batch: DataFrame,
+def orders_store(spark: SparkSession, root: str, ids_per_part: int = IDS_PER_PART) -> PartitionedStore:
+    """The folder in which :func:`merge_orders_batch` keeps the cleaned orders."""
+    return PartitionedStore(spark, root, {"orders": PartitionedTable(
+        "order_id bigint, customer_id bigint, order_date timestamp_ntz, status string, region_code string, "
+        "ingested_at timestamp_ntz", key_range("order_id", ids_per_part))})
+
+
+def current_orders(store: PartitionedStore, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The merged orders in the cleaned layout, with dates judged at ``as_of``."""
+    return (flag_future_orders(store.read("orders"), as_of)
+            .withColumn("customer_id_missing", F.col("customer_id").isNull())
+            .select([f.name for f in CLEAN_SCHEMAS["orders"].fields]))
+
+
+def merge_orders_batch(store: PartitionedStore, batch: DataFrame,
                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Upsert one batch of raw order records by ``order_id``; returns the cleaned target.
+    """Upsert one batch of raw order records by ``order_id``; returns the cleaned orders.
 
-    The target keeps the newest raw record per order (``orders_newest``)
-    and its cleaned form (``orders``), published together.
+    Only parts that hold an order of the batch are read and written again.
     """
-    current = _stored(store, "orders_newest", ORDERS_RAW)
-    merged = newest_per_key(current.unionByName(batch.select(current.columns)), "order_id")
-    store.publish({"orders_newest": merged, "orders": shape_orders(merged, as_of)})
-    return store.read("orders")
+    parts = store.parts_of("orders", batch)
+    stored = store.read("orders", parts)
+    arrived = shape_orders(batch, as_of, keep=["ingested_at"]).select(stored.columns)
+    change = store.change()
+    change.replace("orders", parts, newest_per_key(stored.unionByName(arrived), "order_id"))
+    change.commit()
+    return current_orders(store, as_of)
 
 
 def received_since(feed: DataFrame, stored: DataFrame) -> DataFrame:

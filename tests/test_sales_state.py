@@ -12,17 +12,12 @@ from shoplake.plans.warehouse import build_warehouse
 from shoplake.sources.partitions import PartitionedStore, PartitionedTable, key_range
 from shoplake.sources.raw import read_raw_tables
 from shoplake.streaming.sales_state import SalesState
+from tests.compare import files_of
 from tests.rows import raw_tables
 
 LATER = dt.datetime(2026, 2, 1)
 
 
-def files_of(root: str) -> dict[str, int]:
-    """Every data file under ``root`` with its time of change."""
-    return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns
-            for folder, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
-
-
 def revenue(state: SalesState) -> dict:
     return {r["year_month"]: r["revenue"] for r in state.monthly_revenue().collect()}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import clean_order_items, clean_orders, rejected_order_lines
 from shoplake.operators.revenue import monthly_revenue
-from shoplake.plans.incremental import incremental_warehouse_refresh, merge_orders_batch
+from shoplake.plans.incremental import incremental_warehouse_refresh, merge_orders_batch, orders_store
 from shoplake.plans.warehouse import build_warehouse, load_counts
 from shoplake.operators.cleaning import clean_tables
 from shoplake.sources.raw import RawTables, read_raw_tables
 from shoplake.sources.store import TableStore
 from shoplake.streaming.feeds import FeedLogs, feed_glob
 from shoplake.streaming.jobs import stream_clean_order_items, stream_monthly_revenue
+from tests.compare import files_of
+from tests.rows import raw_tables
 
 
 def _same(a, b) -> bool:
@@ -81,7 +84,7 @@ def test_stream_monthly_revenue(spark, sf_small, scratch_dir):
 
 def test_orders_merge_any_split_and_replay(spark, odd_dir, scratch_dir):
     raw = read_raw_tables(spark, odd_dir)
-    store = TableStore(spark, os.path.join(scratch_dir, "merge"))
+    store = orders_store(spark, os.path.join(scratch_dir, "merge"), ids_per_part=100)
     ordered = raw.orders.withColumn("_k", F.abs(F.xxhash64("order_id", "ingested_at")) % 3)
     batches = [ordered.filter(F.col("_k") == k).drop("_k") for k in (2, 0, 1)]
     for b in batches + [batches[0]]:
@@ -89,6 +92,19 @@ def test_orders_merge_any_split_and_replay(spark, odd_dir, scratch_dir):
     assert _same(merged, clean_orders(raw.orders))
 
 
+def test_orders_merge_rewrites_only_named_parts(spark, scratch_dir):
+    def order(order_id, region, day):
+        return (order_id, "7", "2026-01-05 10:00:00", "PLACED", region, dt.datetime(2026, 1, day))
+
+    store = orders_store(spark, scratch_dir, ids_per_part=100)
+    merge_orders_batch(store, raw_tables(spark, orders=[order(i, "NORTH", 6) for i in (1, 101, 102, 201)]).orders)
+    before = files_of(scratch_dir + "/orders")
+    merged = merge_orders_batch(store, raw_tables(spark, orders=[order(101, "SOUTH", 7), order(102, "SOUTH", 5)]).orders)
+    assert {r["order_id"]: r["region_code"] for r in merged.collect()} == {1: "NORTH", 101: "SOUTH", 102: "NORTH", 201: "NORTH"}
+    after = files_of(scratch_dir + "/orders")
+    assert before.items() <= after.items() and all("key_part=1/" in f for f in after.keys() - before.keys())
+
+
 def test_incremental_warehouse_equals_full_rebuild(spark, sf_small, scratch_dir):
     raw = read_raw_tables(spark, sf_small)
     store = TableStore(spark, os.path.join(scratch_dir, "inc"))
