@@ -227,20 +227,6 @@ def cap_discount(items: DataFrame, cap: float = DISCOUNT_CAP) -> DataFrame:
     return items.withColumn("discount_percent", F.when(d > cap, F.lit(float(cap))).otherwise(d))
 
 
-def clean_newest_lines(newest: DataFrame, known_orders: DataFrame, known_products: DataFrame) -> DataFrame:
-    """Cleaning steps 2-6 on the newest record of each line.
-
-    ``known_orders`` and ``known_products`` hold the ``order_id`` and
-    ``product_id`` values that exist.
-    """
-    parsed = newest.select("item_id", "order_id", "product_id",
-                           parse_number("quantity").alias("quantity"), "unit_price",
-                           parse_percent("discount_percent").alias("discount_percent"))
-    kept = drop_orphan_items(drop_unknown_products(drop_unparseable(parsed), known_products), known_orders)
-    return cap_discount(kept).select("item_id", "order_id", "product_id", "quantity", "unit_price",
-                                     "discount_percent")
-
-
 def newest_parsed_lines(raw_items: DataFrame) -> DataFrame:
     """The newest record of each line, with quantity and discount already parsed.
 

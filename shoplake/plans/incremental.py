@@ -2,10 +2,9 @@
 
 Each run merges the stored newest records with the new ones: the newest
 ``ingested_at`` per key wins, and an equal or older record changes nothing.
-Merged orders are kept in parts by ``order_id``, of which a batch rewrites only
-those it names. The warehouse refresh publishes whole tables as a new version of
-a :class:`~shoplake.sources.store.TableStore`. A run stopped midway publishes
-nothing and can simply run again; replaying a batch changes no row.
+Records are kept in parts by key, of which a run rewrites only those it
+touches. A run stopped midway publishes nothing and can simply run again;
+replaying a batch changes no row.
 """
 
 from __future__ import annotations
@@ -16,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import ts_literal
-from shoplake.operators.cleaning import (CleanTables, clean_customers, clean_newest_lines,
-                                         clean_products, flag_future_orders, shape_orders)
-from shoplake.plans.warehouse import split_for_load
-from shoplake.schema import CLEAN_SCHEMAS, DEFAULT_AS_OF, ORDER_ITEMS_RAW, ORDERS_RAW, TABLES
-from shoplake.sources.partitions import IDS_PER_PART, PartitionedStore, PartitionedTable, key_range
-from shoplake.sources.raw import RawTables
+from shoplake.operators.cleaning import (CleanTables, cap_discount, clean_customers, clean_products,
+                                         coerce_numerics, drop_unparseable, flag_future_orders, shape_orders)
+from shoplake.plans.warehouse import load_counts
+from shoplake.schema import CLEAN_SCHEMAS, DEFAULT_AS_OF
 from shoplake.session import reliable_checkpoint
-from shoplake.sources.store import TableStore
+from shoplake.sources.partitions import (IDS_PER_PART, Change, PartitionedStore, PartitionedTable,
+                                         key_range)
+from shoplake.sources.raw import RawTables
 
 
 def newest_per_key(records: DataFrame, key: str) -> DataFrame:
@@ -34,17 +33,15 @@ def newest_per_key(records: DataFrame, key: str) -> DataFrame:
             .select(key, *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def _stored(store: TableStore, name: str, schema) -> DataFrame:
-    if store.has(name):
-        return store.read(name)
-    return store.spark.createDataFrame([], schema)
+def _orders_table(ids_per_part: int) -> PartitionedTable:
+    return PartitionedTable(
+        "order_id bigint, customer_id bigint, order_date timestamp_ntz, status string, region_code string, "
+        "ingested_at timestamp_ntz", key_range("order_id", ids_per_part))
 
 
 def orders_store(spark: SparkSession, root: str, ids_per_part: int = IDS_PER_PART) -> PartitionedStore:
     """The folder in which :func:`merge_orders_batch` keeps the cleaned orders."""
-    return PartitionedStore(spark, root, {"orders": PartitionedTable(
-        "order_id bigint, customer_id bigint, order_date timestamp_ntz, status string, region_code string, "
-        "ingested_at timestamp_ntz", key_range("order_id", ids_per_part))})
+    return PartitionedStore(spark, root, {"orders": _orders_table(ids_per_part)})
 
 
 def current_orders(store: PartitionedStore, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -54,17 +51,21 @@ def current_orders(store: PartitionedStore, as_of: dt.datetime = DEFAULT_AS_OF)
             .select([f.name for f in CLEAN_SCHEMAS["orders"].fields]))
 
 
+def _merge_orders(store: PartitionedStore, change: Change, batch: DataFrame) -> None:
+    parts = store.parts_of("orders", batch)
+    stored = store.read("orders", parts)
+    arrived = shape_orders(batch, keep=["ingested_at"]).select(stored.columns)
+    change.replace("orders", parts, newest_per_key(stored.unionByName(arrived), "order_id"))
+
+
 def merge_orders_batch(store: PartitionedStore, batch: DataFrame,
                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Upsert one batch of raw order records by ``order_id``; returns the cleaned orders.
 
     Only parts that hold an order of the batch are read and written again.
     """
-    parts = store.parts_of("orders", batch)
-    stored = store.read("orders", parts)
-    arrived = shape_orders(batch, as_of, keep=["ingested_at"]).select(stored.columns)
     change = store.change()
-    change.replace("orders", parts, newest_per_key(stored.unionByName(arrived), "order_id"))
+    _merge_orders(store, change, batch)
     change.commit()
     return current_orders(store, as_of)
 
@@ -79,39 +80,69 @@ def received_since(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return feed if mark is None else feed.filter(F.col("ingested_at") > ts_literal(mark.isoformat(sep=" ")))
 
 
-def incremental_warehouse_refresh(raw: RawTables, store: TableStore,
+def warehouse_store(spark: SparkSession, root: str, ids_per_part: int = IDS_PER_PART) -> PartitionedStore:
+    """The folder in which :func:`incremental_warehouse_refresh` keeps its records."""
+    def whole(table: str) -> PartitionedTable:
+        columns = CLEAN_SCHEMAS[table].fields
+        return PartitionedTable(", ".join(f"{c.name} {c.dataType.simpleString()}" for c in columns), "0L")
+
+    return PartitionedStore(spark, root, {
+        "customers": whole("customers"),
+        "products": whole("products"),
+        "orders": _orders_table(ids_per_part),
+        "lines": PartitionedTable(
+            "item_id bigint, order_id bigint, product_id bigint, quantity double, unit_price double, "
+            "discount_percent double, ingested_at timestamp_ntz, order_known boolean, product_known boolean",
+            key_range("item_id", ids_per_part)),
+    })
+
+
+def stored_tables(store: PartitionedStore, as_of: dt.datetime = DEFAULT_AS_OF) -> CleanTables:
+    """The four cleaned tables as of the last refresh; the lenient load of these is the warehouse."""
+    lines = drop_unparseable(store.read("lines").filter("order_known and product_known"))
+    return CleanTables(customers=store.read("customers"), products=store.read("products"),
+                       orders=current_orders(store, as_of),
+                       order_items=lines.drop("ingested_at", "order_known", "product_known"),
+                       unique_keys=("orders", "order_items"))
+
+
+def _lines_to_judge_again(store: PartitionedStore, new_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Stored lines whose order has arrived, or whose product came into or left the catalog."""
+    lines = store.read("lines")
+    found = lines.filter("not order_known").join(new_orders.select("order_id"), "order_id", "left_semi")
+    before = store.read("products").select("product_id").distinct()
+    moved = reliable_checkpoint(products.exceptAll(before).unionByName(before.exceptAll(products)))
+    if not moved.isEmpty():
+        found = found.unionByName(lines.join(moved, "product_id", "left_semi"), allowMissingColumns=True)
+    return found
+
+
+def incremental_warehouse_refresh(raw: RawTables, store: PartitionedStore,
                                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the warehouse from order and line rows received since the last run.
 
-    Orders and lines newer than the stored marks are merged into the stored
-    newest records; customers and products are taken whole from the current
-    feeds. The warehouse is then the lenient load of the cleaned tables,
-    identical to a full rebuild. Returns loaded and rejected rows per table.
+    Only parts that hold a new order or line, or a line whose order or product
+    has come or gone, are written again; customers and products are taken whole
+    from the current feeds. :func:`stored_tables` then gives the same warehouse
+    as a full rebuild. Returns loaded and rejected rows per table.
     """
-    orders_now = _stored(store, "orders_newest", ORDERS_RAW)
-    lines_now = _stored(store, "lines_newest", ORDER_ITEMS_RAW)
-    new_orders = received_since(raw.orders, orders_now)
-    new_lines = received_since(raw.order_items, lines_now)
-    # Each merged snapshot feeds several published tables; materialise it once.
-    orders_newest = reliable_checkpoint(newest_per_key(orders_now.unionByName(new_orders), "order_id"))
-    lines_newest = reliable_checkpoint(newest_per_key(lines_now.unionByName(new_lines), "item_id"))
-
-    items = clean_newest_lines(lines_newest, orders_newest.select("order_id"),
-                               raw.products.select("product_id").distinct())
-    clean = CleanTables(customers=clean_customers(raw.customers), products=clean_products(raw.products),
-                        orders=shape_orders(orders_newest, as_of), order_items=items,
-                        unique_keys=("orders", "order_items"))
-    wh, rejected = split_for_load(clean)
-    tables = dict(wh.as_dict())
-    tables.update({"rejected_rows": rejected, "orders_newest": orders_newest, "lines_newest": lines_newest})
-    store.publish(tables)
-    version = store.current_version()
-    counts = None
-    rej = store.read("rejected_rows", version).groupBy("table").agg(F.count("*").alias("rejected_rows"))
-    for t in TABLES:
-        part = (store.read(t, version).agg(F.count("*").cast("bigint").alias("loaded_rows"))
-                .select(F.lit(t).alias("table"), "loaded_rows"))
-        counts = part if counts is None else counts.unionByName(part)
-    return (counts.join(rej, "table", "left")
-            .select("table", "loaded_rows",
-                    F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows")))
+    new_orders = received_since(raw.orders, store.read("orders"))
+    new_lines = received_since(raw.order_items, store.read("lines"))
+    products = raw.products.select("product_id").distinct()
+    change = store.change()
+    _merge_orders(store, change, new_orders)
+
+    parts = store.parts_of("lines", new_lines) | store.parts_of(
+        "lines", _lines_to_judge_again(store, new_orders, products))
+    stored = store.read("lines", parts).drop("order_known", "product_known")
+    arrived = cap_discount(coerce_numerics(new_lines)).select(stored.columns)
+    lines = newest_per_key(stored.unionByName(arrived), "item_id")
+    orders = change.read("orders", store.parts_of("orders", lines)).select("order_id", F.lit(True).alias("_order"))
+    judged = (lines.join(products.withColumn("_product", F.lit(True)), "product_id", "left")
+              .join(orders, "order_id", "left")
+              .withColumns({"order_known": F.col("_order").isNotNull(), "product_known": F.col("_product").isNotNull()}))
+    change.replace("lines", parts, judged)
+    change.replace("customers", {0}, clean_customers(raw.customers))
+    change.replace("products", {0}, clean_products(raw.products))
+    change.commit()
+    return load_counts(stored_tables(store, as_of))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import clean_order_items, clean_orders, rejected_order_lines
 from shoplake.operators.revenue import monthly_revenue
-from shoplake.plans.incremental import incremental_warehouse_refresh, merge_orders_batch, orders_store
-from shoplake.plans.warehouse import build_warehouse, load_counts
+from shoplake.plans.incremental import (incremental_warehouse_refresh, merge_orders_batch, orders_store,
+                                        stored_tables, warehouse_store)
+from shoplake.plans.warehouse import build_warehouse, lenient_warehouse, load_counts
 from shoplake.operators.cleaning import clean_tables
 from shoplake.sources.raw import RawTables, read_raw_tables
 from shoplake.sources.store import TableStore
@@ -107,17 +108,43 @@ def test_orders_merge_rewrites_only_named_parts(spark, scratch_dir):
 
 def test_incremental_warehouse_equals_full_rebuild(spark, sf_small, scratch_dir):
     raw = read_raw_tables(spark, sf_small)
-    store = TableStore(spark, os.path.join(scratch_dir, "inc"))
+    store = warehouse_store(spark, os.path.join(scratch_dir, "inc"), ids_per_part=1000)
     cut = raw.order_items.agg(F.percentile_approx("ingested_at", 0.5)).collect()[0][0]
-    early = RawTables(raw.customers, raw.products, raw.orders.filter(F.col("ingested_at") <= cut),
+    early = RawTables(raw.customers, raw.products.filter("product_id % 7 != 0"), raw.orders.filter(F.col("ingested_at") <= cut),
                       raw.order_items.filter(F.col("ingested_at") <= cut))
-    incremental_warehouse_refresh(early, store)
-    counts = incremental_warehouse_refresh(raw, store)
-    full = load_counts(clean_tables(raw))
-    assert _same(counts, full)
-    wh = build_warehouse(raw)
-    assert _same(store.read("order_items"), wh.order_items)
-    assert _same(store.read("orders"), wh.orders)
+    late = RawTables(raw.customers, raw.products.filter("product_id % 5 != 0"), raw.orders, raw.order_items)
+    for received in (early, late):
+        counts = incremental_warehouse_refresh(received, store)
+        assert _same(counts, load_counts(clean_tables(received)))
+    got, want = lenient_warehouse(stored_tables(store)), build_warehouse(late)
+    assert _same(got.order_items, want.order_items)
+    assert _same(got.orders, want.orders)
+
+
+def test_warehouse_refresh_rewrites_only_touched_parts(spark, scratch_dir):
+    def item(item_id, order_id, product_id, day):
+        return (item_id, order_id, product_id, "1", 10.0, "0", dt.datetime(2026, 1, day))
+
+    lamp, desk = (1, "Lamp", "Home", "Light", 5.0), (2, "Desk", "Home", "Office", 50.0)
+    orders = [(i, "7", "2026-01-05 10:00:00", "PLACED", "NORTH", dt.datetime(2026, 1, day)) for i, day in ((1, 5), (2, 8))]
+    items = [item(1, 1, 1, 5), item(101, 2, 1, 5), item(201, 1, 2, 5), item(301, 1, 1, 5)]
+    store = warehouse_store(spark, scratch_dir, ids_per_part=100)
+    folder = scratch_dir + "/lines"
+
+    def refresh(products, orders, items) -> tuple[set[int], set[str]]:
+        """Ids of the loaded lines, and the parts of lines that were written."""
+        before = files_of(folder)
+        incremental_warehouse_refresh(raw_tables(spark, products=products, orders=orders, items=items), store)
+        after = files_of(folder)
+        assert before.items() <= after.items()
+        ids = {r["item_id"] for r in stored_tables(store).order_items.collect()}
+        return ids, {f.split("key_part=")[1].split("/")[0] for f in after.keys() - before.keys()}
+
+    assert refresh([lamp], orders[:1], items) == ({1, 301}, {"0", "1", "2", "3"})
+    assert refresh([lamp], orders, items) == ({1, 101, 301}, {"1"})
+    assert refresh([lamp, desk], orders, items) == ({1, 101, 201, 301}, {"2"})
+    assert refresh([lamp], orders, items + [item(302, 1, 1, 9)]) == ({1, 101, 301, 302}, {"2", "3"})
+    assert refresh([lamp], orders, items + [item(302, 1, 1, 9)]) == ({1, 101, 301, 302}, set())
 
 
 def test_batches_of_several_feeds_take_turns(spark, sf_small, scratch_dir):
