@@ -71,10 +71,11 @@ class GradeModel:
 
 def _telling_features(features: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
     """Which features go with higher or lower grades beyond chance; the others would only fit noise."""
-    flat = np.concatenate([*features, np.zeros(0, np.int32)]).astype(np.int64)
-    lengths = [len(x) for x in features]
-    count = np.bincount(flat, minlength=1 << FEATURE_BITS)
-    total = np.bincount(flat, np.repeat(grades, lengths), 1 << FEATURE_BITS)
+    count, total = np.zeros(1 << FEATURE_BITS, np.int64), np.zeros(1 << FEATURE_BITS)
+    # Text by text, as one array of all features would take many times their own memory.
+    for distinct, grade in zip(features, grades, strict=True):
+        count[distinct] += 1
+        total[distinct] += grade
     spread = (grades.std() if len(grades) else 0) + 1e-9
     return np.abs(total - count * grades.mean() if len(grades) else total) > MIN_DEVIATION * spread * np.sqrt(count)
 
@@ -132,11 +133,11 @@ def train_grade_model(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col
         return pa.StructArray.from_arrays(
             [pa.array([text_features(t).tobytes() for t in group], pa.binary())], names=["features"])
 
-    rows = annotate_texts(texts, "text", ["grade"], "features binary", compute).select(
-        "row.grade", "result.features").collect()
-    rows.sort(key=lambda r: (bytes(r.features), r.grade))
-    return fit_grades([np.frombuffer(r.features, np.int32) for r in rows],
-                      np.array([r.grade for r in rows], np.int64), n_grades)
+    table = annotate_texts(texts, "text", ["grade"], "features binary", compute).select(
+        "result.features", "row.grade").toArrow()
+    rows = sorted(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return fit_grades([np.frombuffer(features, np.int32) for features, _ in rows],
+                      np.array([grade for _, grade in rows], np.int64), n_grades)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, keep: list[str] | None = None,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
-from shoplake.llm.ordinal import fit_grades, grade_documents, select_by_grade, text_features, train_grade_model
+from shoplake.llm.ordinal import _telling_features, fit_grades, grade_documents, select_by_grade, text_features, train_grade_model
 
 SCHEMA = "doc_id long, text string, grade string, row string"
 
@@ -40,3 +42,14 @@ def test_fit_without_rows_is_even():
     tails = fit_grades([], np.zeros(0, np.int64), 4).tail_probabilities(np.zeros(1))
     assert np.allclose(tails, [[0.75, 0.5, 0.25]])
     assert len(text_features(b"")) > 0
+
+
+def test_choosing_features_takes_no_memory_per_text():
+    features = [np.arange(1000, dtype=np.int32)] * 10_000
+    tracemalloc.start()
+    try:
+        telling = _telling_features(features, np.arange(10_000) % 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert not telling.any() and peak < 40e6
