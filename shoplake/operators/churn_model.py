@@ -40,6 +40,15 @@ def _features(habits: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(named)
 
 
+def _past_habits(dated: DataFrame, cutoff: Column, days: int) -> DataFrame:
+    """Customers counted by equal habits ``days`` before the cutoff, in one partition and fixed order."""
+    past = _habits(dated.where(F.col("order_day") < cutoff), F.date_sub(cutoff, days), days)
+    habits = past.groupBy("orders", "recent", "steps", F.col("churned").cast("double").alias("label")).agg(
+        F.count("*").cast("double").alias("weight"))
+    # An exchange of its own: coalesce(1) would run every partition's aggregate inside one task.
+    return habits.repartition(1).sortWithinPartitions("orders", "recent", "steps", "label")
+
+
 def churn_risk(orders: DataFrame, cutoff: dt.date, days: int = CHURN_DAYS) -> DataFrame:
     """(customer_id, churn_probability, churned) for customers with an order in the ``days`` before ``cutoff``.
 
@@ -51,10 +60,7 @@ def churn_risk(orders: DataFrame, cutoff: dt.date, days: int = CHURN_DAYS) -> Da
     """
     dated = known_orders(orders).where("order_day IS NOT NULL").select("customer_id", "order_day")
     cutoff_day = F.lit(cutoff.isoformat()).cast("date")
-    past = _habits(dated.where(F.col("order_day") < cutoff_day), F.date_sub(cutoff_day, days), days)
-    habits = past.groupBy("orders", "recent", "steps", F.col("churned").cast("double").alias("label")).agg(
-        F.count("*").cast("double").alias("weight"))
-    training = habits.coalesce(1).sortWithinPartitions("orders", "recent", "steps", "label").persist()
+    training = _past_habits(dated, cutoff_day, days).persist()
     now = _habits(dated, cutoff_day, days)
     try:
         weights = {r.label: r.n for r in training.groupBy("label").agg(F.sum("weight").alias("n")).collect()}

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shoplake.operators.churn_model import churn_risk
+from shoplake.operators.churn_model import _past_habits, churn_risk
 from shoplake.operators.cleaning import clean_customers
 from shoplake.operators.people import linked_accounts
 from shoplake.plans.warehouse import build_warehouse
@@ -78,3 +78,9 @@ def test_without_a_past_the_share_is_used(spark):
     orders = build_warehouse(raw_tables(spark, orders=[(1, "5", "2025-06-01 00:00:00", "PLACED", "NORTH")])).orders
     assert [tuple(r) for r in churn_risk(orders, dt.date(2025, 7, 1)).collect()] == [(5, 0.5, True)]
     assert churn_risk(orders.where(F.lit(False)), dt.date(2025, 7, 1)).count() == 0
+
+
+def test_habits_are_counted_in_more_than_one_task(spark):
+    dated = spark.createDataFrame([(1, dt.date(2025, 1, 1))], "customer_id long, order_day date")
+    plan = _past_habits(dated, F.lit("2025-07-01").cast("date"), 180)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange SinglePartition" in plan and "Coalesce" not in plan
