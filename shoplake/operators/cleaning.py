@@ -11,6 +11,10 @@ count every fix so the log accounts for each removed row.
   with unusable numbers, an unknown order or an unknown product dropped;
   discounts above 100 capped.
 
+Jobs that write whole tables clean them ``in_place``: repeated keys and unknown
+references, which are few in a sound shop, are looked up first in narrow jobs of
+their own, and the wide rows are then filtered without a shuffle.
+
 "Newest record" is a per-key aggregate (``max_by`` on ``ingested_at``), which
 Spark pre-aggregates on the map side, so a key with many records never lands
 whole in one task.
@@ -29,6 +33,7 @@ from shoplake.functions.dates import parse_iso_timestamp, repair_order_date, ts_
 from shoplake.functions.text import (email_is_valid, parse_integer_id, parse_number,
                                      parse_percent, strip, title_case)
 from shoplake.schema import DEFAULT_AS_OF
+from shoplake.session import small_side
 from shoplake.sources.raw import RawTables
 
 # Reasons an order line is set aside, in the order the cleaning steps apply.
@@ -46,7 +51,8 @@ class CleanTables:
 
     ``unique_keys`` names the tables known to hold one row per key (cleaning
     keeps only the newest record of each order and line), so loads need not
-    search them for repeated keys.
+    search them for repeated keys. ``order_totals`` may hold the result of
+    :func:`shoplake.operators.sales.exact_order_totals` for several uses.
     """
 
     customers: DataFrame
@@ -54,6 +60,7 @@ class CleanTables:
     orders: DataFrame
     order_items: DataFrame
     unique_keys: tuple[str, ...] = ()
+    order_totals: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -113,6 +120,37 @@ def _products_with_change_flag(raw_products: DataFrame) -> DataFrame:
                     normalize_product_name("product_name").alias("_normalized")))
 
 
+# ----------------------------------------------------------- newest records
+
+def flag_newest(records: DataFrame, key: str) -> DataFrame:
+    """Adds ``_newest``: true for one record per ``key``, the first of those with the latest ``ingested_at``.
+
+    Rows get a number from the scan's split and position, which a recomputed
+    task reproduces; ``records`` must therefore be a file scan (as
+    :func:`shoplake.sources.raw.read_raw_table` returns), not the output of a
+    shuffle. Only the keys are counted over all rows; the newest record is
+    searched among those of repeated keys, with aggregates that combine on the
+    map side, so a key with a huge number of copies is spread over many tasks.
+    """
+    rows = records.withColumn("_row", F.monotonically_increasing_id())
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    repeated = small_side(rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n"))
+                          .filter("_n > 1").select("_key"))
+    newest = small_side(rows.join(repeated, same_key, "left_semi").groupBy(F.col(key).alias("_key"))
+                        .agg(F.max_by("_row", F.struct(F.col("ingested_at"), -F.col("_row"))).alias("_newest_row")))
+    return (rows.join(newest, same_key, "left")
+            .withColumn("_newest", F.coalesce(F.col("_row") == F.col("_newest_row"), F.lit(True)))
+            .drop("_row", "_key", "_newest_row"))
+
+
+def flag_unknown(rows: DataFrame, key: str, known: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``: whether ``key`` is null or missing from ``known``; the unknown ids are looked up first."""
+    unknown = small_side(rows.select(key).filter(F.col(key).isNotNull()).distinct()
+                         .join(known.select(key), key, "left_anti"))
+    return (rows.join(unknown.withColumn("_unknown", F.lit(True)), key, "left")
+            .withColumn(name, F.col(key).isNull() | F.col("_unknown").isNotNull()).drop("_unknown"))
+
+
 # ------------------------------------------------------------------- orders
 
 def latest_orders(raw_orders: DataFrame) -> DataFrame:
@@ -165,9 +203,10 @@ def shape_orders(latest: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
 
 
 def clean_orders(raw_orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF,
-                 date_formats: Sequence[str] = ()) -> DataFrame:
+                 date_formats: Sequence[str] = (), in_place: bool = False) -> DataFrame:
     """One row per order: newest record, parsed customer id, repaired date, flags."""
-    return shape_orders(latest_orders(raw_orders), as_of, date_formats=date_formats)
+    latest = flag_newest(raw_orders, "order_id").filter("_newest") if in_place else latest_orders(raw_orders)
+    return shape_orders(latest, as_of, date_formats=date_formats)
 
 
 # -------------------------------------------------------------- order lines
@@ -244,8 +283,10 @@ def newest_parsed_lines(raw_items: DataFrame) -> DataFrame:
 
 
 def clean_order_items(raw_items: DataFrame, raw_orders: DataFrame,
-                      raw_products: DataFrame) -> DataFrame:
+                      raw_products: DataFrame, in_place: bool = False) -> DataFrame:
     """One row per surviving line: newest record, parsed numbers, known order and product."""
+    if in_place:
+        return cleaned_from_fates(line_fates(raw_items, raw_orders, raw_products))
     newest = newest_parsed_lines(raw_items)
     # Both existence filters keep the same lines in either order; checking
     # products first leaves the lines partitioned by order_id, which the
@@ -259,28 +300,19 @@ def clean_order_items(raw_items: DataFrame, raw_orders: DataFrame,
 def line_fates(raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Every raw line with ``reason``: null when it becomes a cleaned line, else the first step removing it.
 
-    Raw rows get a row number at the scan so that, among identical copies of
-    the newest record, exactly one is kept and the rest are ``superseded``.
-    The number comes from the scan's split and position, which a recomputed
-    task reproduces; ``raw_items`` must therefore be a file scan (as
-    :func:`shoplake.sources.raw.read_raw_table` returns), not the output of a
-    shuffle. The kept row is found with aggregates and joins only, so a key
-    with a huge number of copies is still spread over many tasks.
+    Among identical copies of the newest record exactly one is kept and the
+    rest are ``superseded``; ``raw_items`` must be a file scan (see
+    :func:`flag_newest`). Lines are not shuffled unless repeated keys or
+    unknown references are many.
     """
-    rows = raw_items.withColumn("_row", F.monotonically_increasing_id())
-    keep = (rows.groupBy("item_id")
-            .agg(F.max_by("_row", F.struct(F.col("ingested_at"), -F.col("_row"))).alias("_kept_row")))
-    ranked = rows.join(keep, "item_id")
-    parsed = parse_line_numbers(ranked)
-    with_orders = parsed.join(order_ids(raw_orders).withColumn("_order_ok", F.lit(True)),
-                              "order_id", "left")
-    with_products = with_orders.join(product_ids(raw_products).withColumn("_product_ok", F.lit(True)),
-                                     "product_id", "left")
-    reason = (F.when(F.col("_row") != F.col("_kept_row"), F.lit(SUPERSEDED))
+    lines = flag_newest(raw_items, "item_id").filter(F.col("item_id").isNotNull())
+    lines = flag_unknown(lines, "order_id", order_ids(raw_orders), "_orphaned")
+    lines = flag_unknown(lines, "product_id", product_ids(raw_products), "_unknown_product")
+    reason = (F.when(~F.col("_newest"), F.lit(SUPERSEDED))
               .when(F.col("_quantity").isNull() | F.col("_discount").isNull(), F.lit(UNPARSEABLE))
-              .when(F.col("_order_ok").isNull(), F.lit(ORPHANED_ORDER))
-              .when(F.col("_product_ok").isNull(), F.lit(UNKNOWN_PRODUCT)))
-    return with_products.withColumn("reason", reason)
+              .when(F.col("_orphaned"), F.lit(ORPHANED_ORDER))
+              .when(F.col("_unknown_product"), F.lit(UNKNOWN_PRODUCT)))
+    return parse_line_numbers(lines).withColumn("reason", reason)
 
 
 def rejected_order_lines(raw_items: DataFrame, raw_orders: DataFrame,
@@ -301,13 +333,13 @@ def cleaned_from_fates(fates: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- all tables
 
-def clean_tables(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> CleanTables:
-    """All four cleaned tables (lazy plans)."""
+def clean_tables(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF, in_place: bool = False) -> CleanTables:
+    """All four cleaned tables (lazy plans, apart from the look-ups of ``in_place``)."""
     return CleanTables(
         customers=clean_customers(raw.customers),
         products=clean_products(raw.products),
-        orders=clean_orders(raw.orders, as_of),
-        order_items=clean_order_items(raw.order_items, raw.orders, raw.products),
+        orders=clean_orders(raw.orders, as_of, in_place=in_place),
+        order_items=clean_order_items(raw.order_items, raw.orders, raw.products, in_place),
         unique_keys=("orders", "order_items"),
     )
 

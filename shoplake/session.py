@@ -13,6 +13,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.schema import DEFAULT_AS_OF
 
@@ -21,6 +22,9 @@ OUTPUT_DIR_CONF = "spark.shoplake.output.dir"
 # Session option with the ISO time after which order dates count as future-dated.
 AS_OF_CONF = "spark.shoplake.as.of"
 
+# Narrow rows that small_side broadcasts at most: some ten MB.
+SMALL_ROWS = 1_000_000
+
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -80,6 +84,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_side(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """Materialise a table of a few numbers per row, marked for broadcast if it has at most ``max_rows`` rows.
+
+    Joined with such a table, a large one stays where it is. More rows come
+    back unmarked, and the join shuffles both sides.
+    """
+    table = reliable_checkpoint(df)
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def as_of(spark: SparkSession) -> dt.datetime:
     """The time that jobs take as now: ``spark.shoplake.as.of`` if set, else the default."""
     configured = spark.conf.get(AS_OF_CONF, None)

@@ -75,3 +75,24 @@ def test_session_names_the_time_after_which_orders_are_future_dated(spark, sf_sm
     finally:
         spark.conf.unset(AS_OF_CONF)
     assert jobs.clean_orders(spark, sf_small).filter("not is_future_dated").count() > 0
+
+
+def _raw(spark, folder):
+    from shoplake.sources.raw import read_raw_tables
+    return read_raw_tables(spark, folder)
+
+
+def test_lines_are_judged_without_a_shuffle(spark, sf_small):
+    from shoplake.operators.cleaning import line_fates
+
+    raw = _raw(spark, sf_small)
+    assert "hashpartitioning" not in _plan(line_fates(raw.order_items, raw.orders, raw.products))
+
+
+def test_look_ups_change_no_cleaned_row(spark, odd_dir):
+    from shoplake.operators.cleaning import clean_tables
+
+    raw = _raw(spark, odd_dir)
+    plain, in_place = clean_tables(raw), clean_tables(raw, in_place=True)
+    for a, b in ((plain.orders, in_place.orders), (plain.order_items, in_place.order_items)):
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
