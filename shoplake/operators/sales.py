@@ -40,6 +40,8 @@ def order_sales(order_items: DataFrame) -> DataFrame:
 
 def exact_order_totals(wh: Warehouse) -> DataFrame:
     """Sales orders: id, customer, date, status, region, calendar keys, line counts and exact total in cents."""
+    if wh.order_totals is not None:
+        return wh.order_totals
     orders = wh.orders.select("order_id", "customer_id", "order_date", "status", "region_code")
     return (order_sales(wh.order_items).join(orders, "order_id")
             .withColumn("order_day", F.to_date("order_date"))

@@ -53,9 +53,9 @@ def lenient_warehouse(clean: CleanTables) -> Warehouse:
     return Warehouse(**loaded, unique_keys=clean.unique_keys)
 
 
-def build_warehouse(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> Warehouse:
-    """Raw feeds to warehouse tables in one lazy plan: clean, then the lenient load."""
-    return lenient_warehouse(clean_tables(raw, as_of))
+def build_warehouse(raw: RawTables, as_of: dt.datetime | Column = DEFAULT_AS_OF, in_place: bool = False) -> Warehouse:
+    """Raw feeds to warehouse tables in one plan: clean (see there for ``in_place``), then the lenient load."""
+    return lenient_warehouse(clean_tables(raw, as_of, in_place))
 
 
 def load_counts(clean: CleanTables) -> DataFrame:
