@@ -79,7 +79,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, days: int = history.
 
 def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide sales table."""
-    return _published(spark, data_dir, "sales_mart", revenue.sales_mart(_wh(spark, data_dir)))
+    return _published(spark, data_dir, "sales_mart", revenue.sales_mart(_wh(spark, data_dir, in_place=True)))
 
 
 def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:

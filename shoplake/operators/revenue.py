@@ -88,12 +88,16 @@ def product_margins(wh: Warehouse) -> DataFrame:
 
 
 def sales_mart(wh: Warehouse) -> DataFrame:
-    """One row per sale with its order, customer, product and unrounded revenue, for analysts and dashboards."""
+    """One row per sale with its order, customer, product and unrounded revenue, for analysts and dashboards.
+
+    Customers join the orders, which are fewer than the lines, and products the
+    lines while these are narrow.
+    """
     orders = wh.orders.select("order_id", "order_date", "status", "region_code", "customer_id")
     customers = wh.customers.select("customer_id", "customer_name", "customer_type")
     products = wh.products.select("product_id", "product_name", "category")
-    return (purchases(wh.order_items).join(orders, "order_id")
-            .join(products, "product_id", "left").join(customers, "customer_id", "left")
+    return (purchases(wh.order_items).join(products, "product_id", "left")
+            .join(orders.join(customers, "customer_id", "left"), "order_id")
             .select("item_id", "order_id", "order_date", year_month(F.col("order_date")).alias("year_month"),
                     "status", "region_code", "customer_id", "customer_name", "customer_type",
                     "product_id", "product_name", "category", "quantity", "unit_price", "discount_percent",

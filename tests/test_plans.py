@@ -96,3 +96,12 @@ def test_look_ups_change_no_cleaned_row(spark, odd_dir):
     plain, in_place = clean_tables(raw), clean_tables(raw, in_place=True)
     for a, b in ((plain.orders, in_place.orders), (plain.order_items, in_place.order_items)):
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_sales_mart_joins_customers_to_orders_and_not_to_lines(spark, sf_small):
+    from shoplake.operators.revenue import sales_mart
+    from shoplake.plans.warehouse import build_warehouse
+
+    plan = sales_mart(build_warehouse(_raw(spark, sf_small)))._jdf.queryExecution().optimizedPlan().toString()
+    depth = {kind: min(line.index("Join") for line in plan.split("\n") if kind in line) for kind in ("Join Inner", "Join LeftOuter")}
+    assert depth["Join Inner"] < depth["Join LeftOuter"]
