@@ -322,7 +322,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage the warehouse tables with known defects and report what validation finds."""
     from shoplake.operators.defects import inject_defects as _inject
-    return validation.validate_raw_tables(_inject(_wh(spark, data_dir), as_of(spark)), as_of(spark))
+    return validation.validate_raw_tables(_inject(_wh(spark, data_dir, in_place=True), as_of(spark)), as_of(spark))
 
 
 # Default statement of the ad hoc SQL job: orders and revenue per order status.

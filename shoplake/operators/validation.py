@@ -51,6 +51,13 @@ def _duplicates() -> Column:
     return F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_rows")
 
 
+def _without_parent(rows: DataFrame, key: str, parents: DataFrame, name: str) -> DataFrame:
+    """One row: how many ``rows`` have a ``key`` that no parent has; they are counted per key before any join."""
+    per_key = rows.groupBy(key).agg(F.count("*").alias("_n"))
+    return (per_key.join(parents.select(key).distinct(), key, "left_anti")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(name)))
+
+
 def check_customers(customers: DataFrame) -> DataFrame:
     counts = _distinct_rows(customers).agg(
         _duplicates(),
@@ -88,21 +95,17 @@ def check_orders(orders: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF)
 
 
 def check_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    order_ok = orders.select("order_id").distinct().withColumn("_order_ok", F.lit(True))
-    product_ok = products.select("product_id").distinct().withColumn("_product_ok", F.lit(True))
     qty_text = null_if_token("quantity")
     qty = parse_number(qty_text)
     disc = parse_percent(null_if_token("discount_percent"))
-    flagged = (_distinct_rows(items).join(order_ok, "order_id", "left")
-               .join(product_ok, "product_id", "left"))
-    counts = flagged.agg(
+    counts = _distinct_rows(items).agg(
         _duplicates(),
-        _weighted(F.col("_order_ok").isNull()).alias("orphaned_order_id"),
-        _weighted(F.col("_product_ok").isNull()).alias("invalid_product_id"),
         _weighted(qty < 0).alias("negative_quantity"),
         _weighted(qty == 0).alias("zero_quantity"),
         _weighted(qty_text.isNotNull() & qty.isNull()).alias("quantity_stored_as_text"),
         _weighted(disc > 100).alias("discount_over_100"))
+    counts = (counts.crossJoin(_without_parent(items, "order_id", orders, "orphaned_order_id"))
+              .crossJoin(_without_parent(items, "product_id", products, "invalid_product_id")))
     return _rows("order_items", counts,
                  ["duplicate_rows", "orphaned_order_id", "invalid_product_id", "negative_quantity",
                   "zero_quantity", "quantity_stored_as_text", "discount_over_100"])

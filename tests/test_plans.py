@@ -105,3 +105,10 @@ def test_sales_mart_joins_customers_to_orders_and_not_to_lines(spark, sf_small):
     plan = sales_mart(build_warehouse(_raw(spark, sf_small)))._jdf.queryExecution().optimizedPlan().toString()
     depth = {kind: min(line.index("Join") for line in plan.split("\n") if kind in line) for kind in ("Join Inner", "Join LeftOuter")}
     assert depth["Join Inner"] < depth["Join LeftOuter"]
+
+
+def test_validation_joins_no_whole_lines(spark, sf_small):
+    from shoplake.operators.validation import check_order_items
+
+    raw = _raw(spark, sf_small)
+    assert "LeftOuter" not in _plan(check_order_items(raw.order_items, raw.orders, raw.products))
