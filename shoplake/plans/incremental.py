@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.dates import ts_literal
 from shoplake.operators.cleaning import (CleanTables, cap_discount, clean_customers, clean_products,
-                                         coerce_numerics, drop_unparseable, flag_future_orders, shape_orders)
+                                         coerce_numerics, drop_unparseable, flag_future_orders, flag_newest,
+                                         flag_unknown, shape_orders)
 from shoplake.plans.warehouse import load_counts
 from shoplake.schema import CLEAN_SCHEMAS, DEFAULT_AS_OF
 from shoplake.session import reliable_checkpoint
@@ -124,7 +125,8 @@ def incremental_warehouse_refresh(raw: RawTables, store: PartitionedStore,
     Only parts that hold a new order or line, or a line whose order or product
     has come or gone, are written again; customers and products are taken whole
     from the current feeds. :func:`stored_tables` then gives the same warehouse
-    as a full rebuild. Returns loaded and rejected rows per table.
+    as a full rebuild. Returns loaded and rejected rows per table. The feeds must
+    be file scans (see :func:`shoplake.operators.cleaning.flag_newest`).
     """
     new_orders = received_since(raw.orders, store.read("orders"))
     new_lines = received_since(raw.order_items, store.read("lines"))
@@ -136,12 +138,13 @@ def incremental_warehouse_refresh(raw: RawTables, store: PartitionedStore,
         "lines", _lines_to_judge_again(store, new_orders, products))
     stored = store.read("lines", parts).drop("order_known", "product_known")
     arrived = cap_discount(coerce_numerics(new_lines)).select(stored.columns)
-    lines = newest_per_key(stored.unionByName(arrived), "item_id")
-    orders = change.read("orders", store.parts_of("orders", lines)).select("order_id", F.lit(True).alias("_order"))
-    judged = (lines.join(products.withColumn("_product", F.lit(True)), "product_id", "left")
-              .join(orders, "order_id", "left")
-              .withColumns({"order_known": F.col("_order").isNotNull(), "product_known": F.col("_product").isNotNull()}))
-    change.replace("lines", parts, judged)
+    records = stored.unionByName(arrived)
+    orders = change.read("orders", store.parts_of("orders", records))
+    # Judged where they are: only writing the parts shuffles the lines.
+    judged = flag_unknown(flag_newest(records, "item_id").filter("_newest"), "order_id", orders, "_no_order")
+    judged = flag_unknown(judged, "product_id", products, "_no_product")
+    change.replace("lines", parts, judged.withColumns(
+        {"order_known": ~F.col("_no_order"), "product_known": ~F.col("_no_product")}))
     change.replace("customers", {0}, clean_customers(raw.customers))
     change.replace("products", {0}, clean_products(raw.products))
     change.commit()

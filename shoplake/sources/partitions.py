@@ -92,7 +92,7 @@ class Change:
         columns = self.store.spark.createDataFrame([], table.schema).columns
         # Rebalancing gives small parts one file and spreads large ones over several tasks.
         (rows.select(*columns, F.expr(table.part).alias("key_part")).hint("rebalance", "key_part")
-         .write.partitionBy("key_part").parquet(folder))
+         .write.partitionBy("key_part").option("compression", "zstd").parquet(folder))
         files = self.store.spark.read.schema(f"{table.schema}, key_part bigint").parquet(folder).inputFiles()
         written = {int(re.search(r"/key_part=(-?\d+)/", file)[1]) for file in files}
         kept = {part: version for part, version in self.versions[name].items() if part not in parts}

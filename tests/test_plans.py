@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from shoplake import jobs
+from tests.rows import T0, raw_tables
 
 ANALYTICS = ["monthly_revenue", "revenue_by_customer", "customer_order_stats", "category_monthly_revenue",
              "cohort_retention", "rfm_scores", "ltv_quartiles", "order_sequence", "validate_raw_tables",
@@ -32,8 +35,6 @@ def test_only_needed_tables_and_columns_are_read(spark, sf_small):
 
 
 def test_limit_and_anchor_options(spark, sf_small):
-    import datetime as dt
-
     from shoplake.operators import cohorts, segments, trends
     from shoplake.plans.warehouse import build_warehouse
     from shoplake.sources.raw import read_raw_tables
@@ -77,38 +78,74 @@ def test_session_names_the_time_after_which_orders_are_future_dated(spark, sf_sm
     assert jobs.clean_orders(spark, sf_small).filter("not is_future_dated").count() > 0
 
 
-def _raw(spark, folder):
-    from shoplake.sources.raw import read_raw_tables
-    return read_raw_tables(spark, folder)
+def _made_up(spark):
+    """Made-up records with repeated keys, copies and references to nothing."""
+    later = T0 + dt.timedelta(days=1)
+    orders = [(i, str(i % 3), "2025-03-01 10:00:00", "PLACED", "NORTH") for i in range(6)]
+    items = [(i, i % 8, i % 5, "2", 3.0, "10%") for i in range(20)] + [(20, 1, 1, "two", 3.0, "0")]
+    return raw_tables(
+        spark, customers=[(i, "Ann", "ann@shop.example", None, "VIP") for i in range(3)],
+        products=[(i, f"thing {i}", "toys", None, 1.0) for i in range(4)],
+        orders=orders + [orders[0], (1, "2", "2025-04-01 10:00:00", "SHIPPED", "EAST", later)],
+        items=items + [items[1], (2, 2, 2, "7", 3.0, "0", later), (2, 2, 2, "7", 3.0, "0", later)])
 
 
-def test_lines_are_judged_without_a_shuffle(spark, sf_small):
+def test_lines_are_judged_without_a_shuffle(spark):
     from shoplake.operators.cleaning import line_fates
 
-    raw = _raw(spark, sf_small)
+    raw = _made_up(spark)
     assert "hashpartitioning" not in _plan(line_fates(raw.order_items, raw.orders, raw.products))
 
 
-def test_look_ups_change_no_cleaned_row(spark, odd_dir):
+def test_look_ups_change_no_cleaned_row(spark):
     from shoplake.operators.cleaning import clean_tables
 
-    raw = _raw(spark, odd_dir)
+    raw = _made_up(spark)
     plain, in_place = clean_tables(raw), clean_tables(raw, in_place=True)
     for a, b in ((plain.orders, in_place.orders), (plain.order_items, in_place.order_items)):
-        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+        assert a.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_sales_mart_joins_customers_to_orders_and_not_to_lines(spark, sf_small):
+def test_sales_mart_joins_customers_to_orders_and_not_to_lines(spark):
     from shoplake.operators.revenue import sales_mart
     from shoplake.plans.warehouse import build_warehouse
 
-    plan = sales_mart(build_warehouse(_raw(spark, sf_small)))._jdf.queryExecution().optimizedPlan().toString()
+    plan = sales_mart(build_warehouse(_made_up(spark)))._jdf.queryExecution().optimizedPlan().toString()
     depth = {kind: min(line.index("Join") for line in plan.split("\n") if kind in line) for kind in ("Join Inner", "Join LeftOuter")}
     assert depth["Join Inner"] < depth["Join LeftOuter"]
 
 
-def test_validation_joins_no_whole_lines(spark, sf_small):
+def test_validation_joins_no_whole_lines(spark):
     from shoplake.operators.validation import check_order_items
 
-    raw = _raw(spark, sf_small)
+    raw = _made_up(spark)
     assert "LeftOuter" not in _plan(check_order_items(raw.order_items, raw.orders, raw.products))
+
+
+def test_refresh_trusts_cleaned_keys_and_shares_order_totals(spark, scratch_dir):
+    from dataclasses import replace
+
+    from shoplake.operators.sales import exact_order_totals
+    from shoplake.plans.refresh import clean_all_tables, read_clean
+    from shoplake.plans.warehouse import split_for_load
+    from shoplake.sources.store import TableStore
+
+    store = TableStore(spark, scratch_dir)
+    clean_all_tables(_made_up(spark), store)
+    wh, _ = split_for_load(read_clean(store))
+    assert "Join" not in _plan(wh.orders) + _plan(wh.order_items)
+    totals = exact_order_totals(wh)
+    assert exact_order_totals(replace(wh, order_totals=totals)) is totals
+
+
+def test_incremental_refresh_shuffles_lines_only_to_write_them(spark, scratch_dir, monkeypatch):
+    from shoplake.plans.incremental import incremental_warehouse_refresh, warehouse_store
+    from shoplake.sources.partitions import Change
+
+    plans = {}
+    replace = Change.replace
+    monkeypatch.setattr(Change, "replace", lambda self, name, parts, rows: (
+        plans.setdefault(name, _plan(rows)), replace(self, name, parts, rows))[1])
+    counts = incremental_warehouse_refresh(_made_up(spark), warehouse_store(spark, scratch_dir)).collect()
+    assert {r.table: r.loaded_rows for r in counts}["order_items"] == 13
+    assert "hashpartitioning" not in plans["lines"]
