@@ -26,6 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from shoplake.llm.perfect_hash import PerfectHash
 
 # How a byte-level BPE cuts a text before it merges bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts are aligned together in groups of about this many bytes of packed ids.
+# Texts are encoded and aligned together in groups of about this many bytes of text or packed ids.
 GROUP_BYTES = 1 << 20
 SHARDS, BRANCHES = 64, 16
 # So many pairs (some 9 bytes each) are looked up in one pass over the texts; more take further passes.
@@ -46,6 +47,12 @@ MERGE_PAIRS = 4_000_000
 RESULT = "groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting: ``np.unique`` hashes them, which takes many times as long."""
+    values = np.sort(values)
+    return values[np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]])]
+
+
 def byte_symbols() -> dict[str, int]:
     """The character that stands for each byte in a byte-level BPE file.
 
@@ -80,31 +87,32 @@ class Aligner:
         first = tiktoken.Encoding("bytes", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
         second = SentencePieceProcessor(model_proto=self.files[1])
         pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
-        self.tokens = (sorted(ranks, key=ranks.get), [
-            bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
-        self.lengths = [np.array(list(map(len, t))) for t in self.tokens]
-        self.id_type = np.min_scalar_type(max(map(len, self.tokens)))
-        # The decimal digits of every id and one place for what follows it; 0 where an id is shorter.
-        n = max(map(len, self.tokens))
-        width = len(str(n))
-        digits = np.arange(n)[:, None] // 10 ** np.arange(width)[::-1]
-        shown = digits > 0
-        shown[:, -1] = True
-        self.digits = np.concatenate([np.where(shown, digits % 10 + ord("0"), 0), np.zeros((n, 1))], axis=1).astype(np.uint8)
+        tokens = sorted(ranks, key=ranks.get), [
+            bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.tokens = [pa.array(t, pa.large_binary()) for t in tokens]
+        self.lengths = [np.array(list(map(len, t))) for t in tokens]
+        self.size = max(map(len, tokens))
+        self.id_type = np.min_scalar_type(self.size)
+        # Every id as text with each character that may follow it.
+        self.shown = pa.array([f"{i}{c}" for c in ",|;" for i in range(self.size)])
         self.encoders = first, second
 
     def encode(self, texts: list[bytes]) -> pa.StructArray:
         """The ids of both tokenizers for each text after a blank, packed; empty unless both give all its bytes back."""
         self.load()
         given = [t.decode(errors="replace") for t in texts]
-        pairs = zip(texts, [self.encoders[0].encode_ordinary(" " + t) for t in given],
-                    self.encoders[1].encode(given, num_threads=1), strict=True)
-        packed = [np.uint32(len(a)).tobytes() + np.array(a + b, self.id_type).tobytes()
-                  if text and b" " + text == self._joined(0, a) == self._joined(1, b) else b"" for text, a, b in pairs]
+        first = [np.array(self.encoders[0].encode_ordinary(" " + t), self.id_type) for t in given]
+        second = [np.array(ids, self.id_type) for ids in self.encoders[1].encode(given, num_threads=1)]
+        wanted = pa.array([b" " + t for t in texts], pa.large_binary())
+        same = pc.and_(*[pc.equal(self._joined(kind, ids), wanted) for kind, ids in enumerate((first, second))]).to_pylist()
+        packed = [np.uint32(len(a)).tobytes() + a.tobytes() + b.tobytes() if text and ok else b""
+                  for text, a, b, ok in zip(texts, first, second, same, strict=True)]
         return pa.StructArray.from_arrays([pa.array(packed, pa.binary())], names=["ids"])
 
-    def _joined(self, kind: int, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens[kind].__getitem__, ids))
+    def _joined(self, kind: int, ids: list[np.ndarray]) -> pa.Array:
+        """The bytes of all tokens of every text."""
+        tokens = self.tokens[kind].take(pa.array(np.concatenate(ids)))
+        return pc.binary_join(pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]), tokens), pa.scalar(b"", tokens.type))
 
 
 class Alignment:
@@ -112,34 +120,48 @@ class Alignment:
 
     def __init__(self, aligner: Aligner, packed: list[bytes]):
         aligner.load()
-        self.digits = aligner.digits
+        self.aligner = aligner
         first = [int.from_bytes(p[:4], "little") for p in packed]
-        every = [np.frombuffer(p, aligner.id_type, offset=min(4, len(p))).astype(np.int64) for p in packed]
+        every = [np.frombuffer(p, aligner.id_type, offset=min(4, len(p))) for p in packed]
         both = [e[:n] for e, n in zip(every, first, strict=True)], [e[n:] for e, n in zip(every, first, strict=True)]
-        self.ids = [np.concatenate([np.empty(0, np.int64), *b]) for b in both]
+        self.ids = [np.concatenate(b).astype(np.int64) for b in both]
         self.n_tokens = [np.array(list(map(len, b))) for b in both]
-        self.ends = [np.cumsum(length[i]) for length, i in zip(aligner.lengths, self.ids, strict=True)]
+        ends = [np.cumsum(length[i]) for length, i in zip(aligner.lengths, self.ids, strict=True)]
         # Between two places where a token of either kind ends lies one link.
-        cuts = np.union1d(*self.ends)
-        a, b = (i[np.searchsorted(e, cuts)].astype(np.uint64) for i, e in zip(self.ids, self.ends, strict=True))
-        self.links = a << np.uint64(32) | b
-        self.cuts = np.intersect1d(*self.ends, assume_unique=True)
-        last = np.concatenate([[0], self.ends[0]])[np.cumsum([0, *self.n_tokens[0]])]
+        marks = np.zeros((2, 1 + max(e[-1] if len(e) else 0 for e in ends)), bool)
+        for mark, e in zip(marks, ends, strict=True):
+            mark[e] = True
+        cuts = np.flatnonzero(marks[0] | marks[1])
+        self.ending = marks[:, cuts]
+        a, b = (i[np.cumsum(here) - here].astype(np.uint64) for i, here in zip(self.ids, self.ending, strict=True))
+        links = pa.array(a << np.uint64(32) | b).dictionary_encode()
+        # The distinct pairs of ids, and which of them every link is.
+        self.pairs, self.links = links.dictionary.to_numpy(), links.indices.to_numpy()
+        last = np.concatenate([[0], ends[0]])[np.cumsum([0, *self.n_tokens[0]])]
         self.text_links = np.searchsorted(cuts, last, side="right")
-        self.n_groups = np.diff(np.searchsorted(self.cuts, last, side="right"))
+        # A group ends where tokens of both kinds do.
+        self.closing = self.ending[0] & self.ending[1]
+        self.n_groups = np.diff(np.concatenate([[0], np.cumsum(self.closing)])[self.text_links])
+
+    def documents(self) -> np.ndarray:
+        """In how many of the texts every distinct pair is linked."""
+        text = np.repeat(np.arange(len(self.n_groups)), np.diff(self.text_links))
+        held = sorted_distinct(text * len(self.pairs) + self.links)
+        return np.bincount(held % max(len(self.pairs), 1), minlength=len(self.pairs))
 
-    def groups(self) -> list[str]:
+    def groups(self) -> pa.Array:
         """The aligned ids of every text."""
-        group = [np.searchsorted(self.cuts, e) for e in self.ends]
-        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-        shown = np.concatenate([self.digits[i] for i in self.ids])
-        after = [np.where(self.cuts[g] == e, ord(c), ord(",")) for g, e, c in zip(group, self.ends, "|;", strict=True)]
-        shown[:, -1] = np.concatenate(after)
-        shown = shown[order]
-        ends = np.cumsum(np.count_nonzero(shown, axis=1))
-        text = shown[shown > 0].tobytes().decode()
-        places = np.concatenate([[0], ends])[np.cumsum([0, *(self.n_tokens[0] + self.n_tokens[1])])].tolist()
-        return [text[i:max(i, j - 1)] for i, j in zip(places, places[1:])]
+        group = np.cumsum(self.closing) - self.closing
+        # How many tokens of each kind end before every group, and in all.
+        done = [np.concatenate([[0], np.cumsum(here)[self.closing]]) for here in self.ending]
+        shown = np.empty(sum(map(len, self.ids)), np.int64)
+        for kind, (ids, here) in enumerate(zip(self.ids, self.ending, strict=True)):
+            # A group shows its tokens of the first kind, then those of the second.
+            place = np.arange(len(ids)) + done[1 - kind][group[here] + kind]
+            shown[place] = ids + self.aligner.size * (1 + kind) * self.closing[here]
+        ends = np.cumsum([0, *(self.n_tokens[0] + self.n_tokens[1])])
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(ends, self.aligner.shown.take(pa.array(shown))), "")
+        return pc.ascii_rtrim(texts, ";")
 
 
 def shard_of(pairs: np.ndarray) -> np.ndarray:
@@ -149,10 +171,9 @@ def shard_of(pairs: np.ndarray) -> np.ndarray:
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with the sum of their counts."""
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, at, np.concatenate(counts))
-    return distinct, total
+    every = pa.table({"key": np.concatenate(keys), "n": np.concatenate(counts)})
+    total = every.group_by("key", use_threads=False).aggregate([("n", "sum")])
+    return total["key"].to_numpy(), total["n_sum"].to_numpy()
 
 
 def _pairs_of_tasks(encoded: DataFrame, aligner) -> DataFrame:
@@ -162,10 +183,9 @@ def _pairs_of_tasks(encoded: DataFrame, aligner) -> DataFrame:
         for batch in batches:
             for _, packed in text_groups(batch.column(0), GROUP_BYTES):
                 found = Alignment(aligner.value, packed)
-                own = np.concatenate([np.unique(found.links[i:j]) for i, j in zip(found.text_links, found.text_links[1:])])
-                keys.append(own)
-                counts.append(np.ones(len(own), np.int64))
-                size += len(own)
+                keys.append(found.pairs)
+                counts.append(found.documents())
+                size += len(found.pairs)
                 if size > MERGE_PAIRS + len(keys[0]):
                     keys, counts = ([x] for x in _summed(keys, counts))
                     size = len(keys[0])
@@ -196,7 +216,7 @@ def _folded(df: DataFrame, keys: list[str], schema: str, fold) -> DataFrame:
 def _distinct(_: int, rows: Iterator[tuple]) -> tuple[bytes]:
     keys = np.empty(0, np.uint64)
     for pairs, *_ in rows:
-        keys = np.union1d(keys, np.frombuffer(pairs, np.uint64))
+        keys = sorted_distinct(np.concatenate([keys, np.frombuffer(pairs, np.uint64)]))
     return (keys.tobytes(),)
 
 
@@ -266,10 +286,10 @@ def _look_up(aligner, table):
     """The function that aligns the ids of some texts and sums the counts of their links."""
     def compute(packed: list[bytes]) -> pa.StructArray:
         found = Alignment(aligner.value, packed)
-        distinct, at = np.unique(found.links, return_inverse=True)
-        counts, best = (np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[found.text_links] for x in table.value.look_up(distinct))
+        counts, best = (np.concatenate([[0], np.cumsum(x[found.links], dtype=np.int64)])[found.text_links]
+                        for x in table.value.look_up(found.pairs))
         numbers = *found.n_tokens, found.n_groups, np.diff(found.text_links), np.diff(best), np.diff(counts)
-        return pa.StructArray.from_arrays([pa.array(found.groups(), pa.string()), *(pa.array(x, pa.int64()) for x in numbers)],
+        return pa.StructArray.from_arrays([found.groups(), *(pa.array(x, pa.int64()) for x in numbers)],
                                           names=[f.split()[0] for f in RESULT.split(", ")])
 
     return compute
@@ -291,7 +311,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, keep: list[str]
     """
     with open(byte_bpe, encoding="utf-8") as first, open(piece_bpe, "rb") as second:
         aligner = docs.sparkSession.sparkContext.broadcast(Aligner(json.dumps(json.load(first)), second.read()))
-    encoded = stored(annotate_texts(docs, text_col, keep, "ids binary", lambda texts: aligner.value.encode(texts)).select(
+    encoded = stored(annotate_texts(docs, text_col, keep, "ids binary", lambda texts: aligner.value.encode(texts), GROUP_BYTES).select(
         "row", "result.ids"))
     counted = count_pairs(encoded, aligner)
     passes: list[list[int]] = [[]]

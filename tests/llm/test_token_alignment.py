@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -91,6 +92,28 @@ def test_many_passes_give_the_same(spark, encoders, monkeypatch):
     assert got[0].row.asDict().keys() == {"doc_id", "text", "row", "groups"}
 
 
+def test_lining_up_is_cheap_next_to_encoding(encoders):
+    # Made-up words with punctuation, so that pairs and groups of all sizes occur.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 12))) + rng.choice(["", "", "", ",", "."]) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=400)).encode() for _ in range(500)]
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        aligner = token_alignment.Aligner(first.read(), second.read())
+    aligner.load()
+    given = [t.decode() for t in texts]
+
+    def seconds(work):
+        def once():
+            start = time.process_time()
+            work()
+            return time.process_time() - start
+        return min(once() for _ in range(5))
+
+    packed = aligner.encode(texts).field(0).to_pylist()
+    encoding = seconds(lambda: ([aligner.encoders[0].encode_ordinary(t) for t in given], aligner.encoders[1].encode(given, num_threads=1)))
+    assert seconds(lambda: token_alignment.Alignment(aligner, packed).groups()) < encoding / 2
+
+
 def test_empty_table(spark):
     assert alignment_report(spark.createDataFrame([], SCHEMA), FOLDER).count() == 0
 
